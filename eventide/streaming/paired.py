@@ -1,0 +1,121 @@
+"""Pairing start and end markers on a stream, with an event-time timeout.
+
+Markers of one user can arrive out of order, so they are buffered per user
+in Spark's state store and a start is judged only once the watermark has
+passed ``start + timeout``: by then every marker that could be its
+successor within the timeout has arrived (later arrivals are behind the
+watermark and dropped by Spark). The rule is the batch one in
+``eventide.operators.sessions.paired_sessions``; the state per user holds
+only the markers of the last ``timeout`` plus the unresolved starts.
+
+Grouping is by user, so a hot user's markers are handled in one task per
+micro-batch; the buffer is bounded by that user's markers within one
+timeout, not by the user's whole history.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventide.functions.events import SESSION_START
+from eventide.operators.sessions import duration_micros, markers
+
+# The pairing code travels to executors by value, so Python workers need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = "user_id string, start_time timestamp, end_time timestamp, status string, duration_seconds bigint"
+STATE_SCHEMA = "times array<bigint>, kinds array<int>"
+
+
+def _micros(series: pd.Series) -> np.ndarray:
+    return series.values.astype("datetime64[us]").astype("int64")
+
+
+def _judge(user: str, buffered: set[tuple[int, int]], watermark_us: int, timeout_us: int):
+    """Resolve the starts the watermark has passed; return rows and what to keep."""
+    ordered = sorted(buffered)
+    rows = []
+    unresolved = None
+    for i, (t, kind) in enumerate(ordered):
+        if kind != 0:
+            continue
+        if t + timeout_us >= watermark_us:
+            unresolved = t if unresolved is None else min(unresolved, t)
+            continue
+        nxt = ordered[i + 1] if i + 1 < len(ordered) else None
+        within = nxt is not None and nxt[0] - t <= timeout_us
+        if within and nxt[1] == 1:
+            rows.append((user, t, nxt[0], "completed", nxt[0] // 1_000_000 - t // 1_000_000))
+        elif within:
+            rows.append((user, t, None, "restarted", None))
+        else:
+            rows.append((user, t, None, "timed_out", None))
+    threshold = watermark_us - timeout_us
+    if unresolved is not None:
+        threshold = min(threshold, unresolved)
+    keep = {m for m in buffered if m[0] >= threshold}
+    return rows, keep, unresolved
+
+
+def _rows_frame(rows) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["user_id", "start_time", "end_time", "status", "duration_seconds"])
+    frame["start_time"] = pd.to_datetime(frame["start_time"], unit="us", utc=True)
+    frame["end_time"] = pd.to_datetime(frame["end_time"].astype("float64"), unit="us", utc=True)
+    frame["duration_seconds"] = frame["duration_seconds"].astype("Int64")
+    return frame
+
+
+def pairing_function(timeout_us: int):
+    def pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        buffered: set[tuple[int, int]] = set()
+        if state.exists:
+            times, kinds = state.get
+            buffered = set(zip((int(t) for t in times), (int(k) for k in kinds)))
+        if not state.hasTimedOut:
+            for pdf in batches:
+                kinds = np.where(pdf["event_type"].values == SESSION_START, 0, 1)
+                buffered.update(zip(_micros(pdf["event_time"]).tolist(), kinds.tolist()))
+        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
+        rows, keep, unresolved = _judge(user, buffered, watermark_us, timeout_us)
+        if keep:
+            ordered = sorted(keep)
+            state.update(([t for t, _ in ordered], [k for _, k in ordered]))
+            wake = (unresolved if unresolved is not None else ordered[-1][0]) + timeout_us
+            state.setTimeoutTimestamp(wake // 1000 + 1)
+        else:
+            state.remove()
+        if rows:
+            yield _rows_frame(rows)
+
+    return pair
+
+
+def paired_session_stream(events: DataFrame, timeout: str = "15 minutes") -> DataFrame:
+    """Each start marker's outcome, emitted once the watermark passes it.
+
+    The watermark delay equals the timeout; markers without a user are left
+    out. Append mode: every start is emitted exactly once.
+    """
+    timeout_us = duration_micros(timeout)
+    m = (
+        markers(events).where(F.col("user_id").isNotNull())
+        .select("user_id", "event_time", "event_type")
+        .withWatermark("event_time", timeout)
+    )
+    return m.groupBy("user_id").applyInPandasWithState(
+        pairing_function(timeout_us),
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
