@@ -19,6 +19,19 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def restart_stable_watermarks(spark: SparkSession) -> None:
+    """Make late-row drops independent of where a stream was stopped.
+
+    By default a micro-batch drops late rows against the previous batch's
+    watermark, but the first batch after a restart uses the current one, so
+    a stopped and restarted query can drop rows an uninterrupted run keeps.
+    Using the current watermark in every batch gives the same drops either
+    way. (It rules out chaining several stateful operators in one query,
+    which no job here does.)
+    """
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

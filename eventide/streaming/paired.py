@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.events import SESSION_START
 from eventide.operators.sessions import duration_micros, markers
+from eventide.session import restart_stable_watermarks
 
 # The pairing code travels to executors by value, so Python workers need
 # not have this package installed.
@@ -106,6 +107,7 @@ def paired_session_stream(events: DataFrame, timeout: str = "15 minutes") -> Dat
     The watermark delay equals the timeout; markers without a user are left
     out. Append mode: every start is emitted exactly once.
     """
+    restart_stable_watermarks(events.sparkSession)
     timeout_us = duration_micros(timeout)
     m = (
         markers(events).where(F.col("user_id").isNotNull())
