@@ -32,6 +32,9 @@ PAGE_VIEW = "page_view"
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
 
+CORRUPT = "_corrupt_record"
+
+
 def string_schema(fields: tuple[str, ...]) -> T.StructType:
     """A struct of nullable strings, the fixed read schema of a payload."""
     return T.StructType([T.StructField(name, T.StringType(), True) for name in fields])
@@ -42,20 +45,30 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
-
-
-def decode_object(text: Column, fields: tuple[str, ...]) -> Column:
-    """Read named fields of a JSON object as strings.
+def parse_object(text: Column, fields: tuple[str, ...]) -> Column:
+    """Parse text as a JSON object with string fields, flagging non-objects.
 
     A JSON string gives its text with escapes resolved; any other non-null
     JSON value gives its JSON text (``7`` gives ``'7'``); null or absent
-    gives null. Text that is not one JSON object gives a null struct, so
-    every field reads as null.
+    gives null. Text that is not one JSON object (invalid, truncated, an
+    array, a scalar) has its corrupt-record field set; empty or null text
+    gives a null struct. Select the result as a column of its own and read
+    it with ``object_fields``: the parse then runs once per record, since
+    Spark does not inline a costly expression that is used several times.
     """
-    return F.when(is_json_object(text), F.from_json(text, string_schema(fields)))
+    schema = string_schema(tuple(fields) + (CORRUPT,))
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_object(parsed: Column) -> Column:
+    """True when ``parse_object`` read one JSON object (``{}`` included)."""
+    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+
+
+def object_fields(parsed: Column, fields: tuple[str, ...]) -> list[Column]:
+    """The fields of a parsed object, all null when the text was not one."""
+    ok = is_object(parsed)
+    return [F.when(ok, parsed.getField(f)).alias(f) for f in fields]
 
 
 def parse_instant(text: Column) -> Column:

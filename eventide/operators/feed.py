@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.events import FEED_FIELDS, decode_object, parse_instant, payload_text
+from eventide.functions.events import FEED_FIELDS, object_fields, parse_instant, parse_object, payload_text
 
 # Time format of feed records: UTC, microseconds, zone as 'Z'.
 FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -42,14 +42,15 @@ def encode_feed(enriched: DataFrame, keep_fields: bool = False) -> DataFrame:
 
 def decode_feed(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed fields of feed records; absent fields and bad times give null."""
-    e = decode_object(payload_text(F.col("value")), FEED_FIELDS)
-    return records.select(*carry, e.alias("_e")).select(
+    parsed = records.select(*carry, parse_object(payload_text(F.col("value")), FEED_FIELDS).alias("_j"))
+    fields = parsed.select(*carry, *object_fields(F.col("_j"), FEED_FIELDS))
+    return fields.select(
         *carry,
-        parse_instant(F.col("_e.event_time")).alias("event_time"),
-        F.col("_e.user_id").alias("user_id"),
-        F.col("_e.page_url").alias("page_url"),
-        F.col("_e.event_type").alias("event_type"),
-        parse_instant(F.col("_e.processing_time")).alias("processing_time"),
+        parse_instant(F.col("event_time")).alias("event_time"),
+        "user_id",
+        "page_url",
+        "event_type",
+        parse_instant(F.col("processing_time")).alias("processing_time"),
     )
 
 

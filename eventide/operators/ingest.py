@@ -19,9 +19,10 @@ from eventide.functions.events import (
     EVENT_FIELDS,
     KNOWN_EVENT_TYPES,
     PAGE_VIEW,
-    decode_object,
-    is_json_object,
+    is_object,
+    object_fields,
     parse_instant,
+    parse_object,
     payload_text,
 )
 
@@ -32,21 +33,25 @@ REJECT_REASONS = ("malformed_json", "bad_time", "missing_user", "unknown_type",
 
 
 def _decoded(raw: DataFrame, carry: Sequence[str], with_text: bool) -> DataFrame:
+    """Parse each payload once (``_j``), then read its fields from that column."""
     text = payload_text(F.col("value"))
-    cols: list[Column] = [F.col(c) for c in carry]
-    cols.append(decode_object(text, EVENT_FIELDS).alias("_e"))
-    if with_text:
-        cols.append(text.alias("_payload"))
-    return raw.select(*cols)
+    extra = [text.alias("_payload")] if with_text else []
+    parsed = raw.select(*[F.col(c) for c in carry], parse_object(text, EVENT_FIELDS).alias("_j"), *extra)
+    malformed = [(~is_object(F.col("_j"))).alias("_malformed")] if with_text else []
+    return parsed.select(
+        *[F.col(c) for c in carry], *malformed, *object_fields(F.col("_j"), EVENT_FIELDS),
+        *(["_payload"] if with_text else []),
+    )
 
 
 def _typed(decoded: DataFrame, carry: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     return decoded.select(
         *[F.col(c) for c in carry],
-        parse_instant(F.col("_e.event_time")).alias("event_time"),
-        F.col("_e.user_id").alias("user_id"),
-        F.col("_e.page_url").alias("page_url"),
-        F.col("_e.event_type").alias("event_type"),
+        *(["_malformed"] if extra else []),
+        parse_instant(F.col("event_time")).alias("event_time"),
+        "user_id",
+        "page_url",
+        "event_type",
         *[F.col(c) for c in extra],
     )
 
@@ -66,13 +71,16 @@ def parse_events(raw: DataFrame, carry: Sequence[str] = (), with_date: bool = Tr
     return with_event_date(events) if with_date else events
 
 
-def reject_reason(payload: Column, events_cols: dict[str, Column]) -> Column:
-    """The first quarantine reason that applies to a record, or null."""
+def reject_reason(malformed: Column, events_cols: dict[str, Column]) -> Column:
+    """The first quarantine reason that applies to a record, or null.
+
+    ``malformed`` is true when the payload is not one JSON object.
+    """
     user = events_cols["user_id"]
     etype = events_cols["event_type"]
     url = events_cols["page_url"]
     return (
-        F.when(payload.isNull() | ~is_json_object(payload), F.lit("malformed_json"))
+        F.when(malformed, F.lit("malformed_json"))
         .when(events_cols["event_time"].isNull(), F.lit("bad_time"))
         .when(user.isNull() | (user == F.lit("")), F.lit("missing_user"))
         .when(etype.isNull() | ~etype.isin(*KNOWN_EVENT_TYPES), F.lit("unknown_type"))
@@ -88,9 +96,11 @@ def judge(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> Dat
     """
     typed = _typed(_decoded(raw, carry, with_text=True), carry, extra=("_payload",))
     cols = {c: F.col(c) for c in EVENT_FIELDS}
-    judged = typed.select(
-        "*", reject_reason(F.col("_payload"), cols).alias("reason")
-    ).withColumnRenamed("_payload", "payload")
+    judged = (
+        typed.select("*", reject_reason(F.col("_malformed"), cols).alias("reason"))
+        .drop("_malformed")
+        .withColumnRenamed("_payload", "payload")
+    )
     return with_event_date(judged)
 
 
