@@ -42,7 +42,9 @@ def encode_feed(enriched: DataFrame, keep_fields: bool = False) -> DataFrame:
 
 def decode_feed(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed fields of feed records; absent fields and bad times give null."""
-    parsed = records.select(*carry, parse_object(payload_text(F.col("value")), FEED_FIELDS).alias("_j"))
+    parsed = records.select(
+        *carry, F.explode(F.array(parse_object(payload_text(F.col("value")), FEED_FIELDS))).alias("_j")
+    )
     fields = parsed.select(*carry, *object_fields(F.col("_j"), FEED_FIELDS))
     return fields.select(
         *carry,

@@ -33,10 +33,19 @@ REJECT_REASONS = ("malformed_json", "bad_time", "missing_user", "unknown_type",
 
 
 def _decoded(raw: DataFrame, carry: Sequence[str], with_text: bool) -> DataFrame:
-    """Parse each payload once (``_j``), then read its fields from that column."""
+    """Parse each payload once (``_j``), then read its fields from that column.
+
+    Every record yields exactly one row, with a null ``_j`` when the payload
+    is not a JSON object.
+    """
     text = payload_text(F.col("value"))
     extra = [text.alias("_payload")] if with_text else []
-    parsed = raw.select(*[F.col(c) for c in carry], parse_object(text, EVENT_FIELDS).alias("_j"), *extra)
+    # A one-element explode keeps the parse in one place: Spark pushes filters
+    # on parsed fields below a projection (repeating the parse there) but
+    # never below a generator.
+    parsed = raw.select(
+        *[F.col(c) for c in carry], F.explode(F.array(parse_object(text, EVENT_FIELDS))).alias("_j"), *extra
+    )
     malformed = [(~is_object(F.col("_j"))).alias("_malformed")] if with_text else []
     return parsed.select(
         *[F.col(c) for c in carry], *malformed, *object_fields(F.col("_j"), EVENT_FIELDS),
