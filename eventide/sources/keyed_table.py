@@ -35,10 +35,23 @@ MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
 class KeyedTable:
     """A keyed table at ``path`` with key columns ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] | list[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: tuple[str, ...] | list[str], retain: int | None = None
+    ):
+        """``retain`` bounds how many snapshots written by this object are kept.
+
+        A stream writes one snapshot per micro-batch; keeping the newest two
+        is enough to replay the last batch, and older snapshots this object
+        wrote in this run are then deleted, so the folder and its listing do
+        not grow with the age of the stream. ``None`` keeps everything.
+        """
+        if retain is not None and retain < 2:
+            raise ValueError("retain must keep at least two snapshots")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
+        self.retain = retain
+        self._written: list[int] = []
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
@@ -81,6 +94,19 @@ class KeyedTable:
 
     def write_version(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self._version_path(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._expire()
+
+    def _expire(self) -> None:
+        """Delete the oldest snapshots this object wrote, beyond ``retain``."""
+        if self.retain is None:
+            return
+        newest = sorted(self._written)
+        for version in newest[: -self.retain]:
+            fs, p = self._fs_path(self._version_path(version))
+            fs.delete(p, True)
+            self._written.remove(version)
 
     def create(self, initial: DataFrame) -> "KeyedTable":
         """Write ``initial`` as snapshot 0 (replacing any earlier snapshot 0)."""

@@ -41,7 +41,7 @@ def keyed_tables(spark: SparkSession, paths: AppPaths) -> dict[str, KeyedTable]:
     }
     tables = {}
     for name, (keys, schema) in specs.items():
-        table = KeyedTable(spark, paths.output(name), keys)
+        table = KeyedTable(spark, paths.output(name), keys, retain=2)
         if not table.exists():
             table.create_empty(schema)
         tables[name] = table

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from eventide.sources.topic import TOPIC_DDL
 
 
 @pytest.fixture(scope="session")
@@ -55,16 +53,3 @@ def odd(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-T0 = dt.datetime(2024, 3, 4, 12, 0, tzinfo=dt.timezone.utc)
-
-
-def records(spark, payloads, arrivals=None, partition: int = 0):
-    """Topic records holding ``payloads`` (text, or None for a null value)."""
-    rows = []
-    for i, p in enumerate(payloads):
-        arrival = arrivals[i] if arrivals else T0 + dt.timedelta(seconds=i)
-        value = None if p is None else p.encode("utf-8")
-        rows.append((None, value, "user_activity", partition, i, arrival, 0))
-    return spark.createDataFrame(rows, TOPIC_DDL)

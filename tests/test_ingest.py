@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from conftest import records
+from topic_rows import records
 
 from eventide.operators.ingest import parse_events, validate
 

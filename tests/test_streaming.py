@@ -9,7 +9,7 @@ import os
 import time
 
 import pytest
-from conftest import records
+from topic_rows import records
 from pyspark.sql import functions as F
 
 from eventide.operators import sessions, windows
@@ -74,8 +74,9 @@ def test_single_batch_stream_equals_batch_query(spark, sf001, scratch):
     got = table.read().select(F.col("window_start").cast("timestamp"), F.col("window_end").cast("timestamp"), "page_url", "view_count")
     expected = windows.page_view_counts(events(spark, sf001)).where(F.col("page_url").isNotNull())
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    null_url_windows = windows.page_view_counts(events(spark, sf001)).where(F.col("page_url").isNull())
-    assert spark.read.parquet(f"{scratch}/div").count() == null_url_windows.count()
+    null_url_windows = windows.page_view_counts(events(spark, sf001)).where(F.col("page_url").isNull()).count()
+    diverted = spark.read.parquet(f"{scratch}/div").count() if os.path.exists(f"{scratch}/div") else 0
+    assert diverted == null_url_windows
 
 
 def test_session_emitted_once_closed(spark, scratch):

@@ -64,3 +64,17 @@ def test_keyed_table_replays_are_idempotent(spark, scratch):
     assert rows(table.read()) == first == [("a", 5), ("b", 2), ("c", 3)]
     assert table.committed_versions() == [0, 1, 2]
     assert rows(table.read(0)) == [("a", 1)]
+
+
+def test_retained_snapshots(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], retain=2).create(spark.createDataFrame([("a", 1)], KV))
+
+    def merge(t, b):
+        return upsert.merge_replace(t, b, ["k"])
+
+    for v in range(1, 5):
+        table.merge(spark.createDataFrame([(f"k{v}", v)], KV), merge, version=v)
+    assert table.committed_versions() == [3, 4]
+    assert rows(table.read()) == [("a", 1), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
+    table.merge(spark.createDataFrame([("k4", 4)], KV), merge, version=4)  # replay of the newest batch
+    assert rows(table.read()) == [("a", 1), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
