@@ -23,13 +23,23 @@ ACTIVE_USER_KEYS = ("window_start", "window_end")
 SESSION_KEY = "user_id"
 
 
-def write_lake(events_df: DataFrame, path: str, mode: str = "append") -> None:
+def write_lake(
+    events_df: DataFrame, path: str, mode: str = "append", files_per_date: int | None = None
+) -> None:
     """Append typed events to a lake partitioned by ``event_date``.
 
     Rows without a date go to Spark's default partition and read back with
-    a null ``event_date``. Each task writes one file per date it holds.
+    a null ``event_date``. By default each task writes one file per date it
+    holds, with no shuffle. A large archiving run sets ``files_per_date``:
+    rows are then shuffled on (date, hash bucket), so each date gets about
+    that many files however many tasks read the input, and a date holding
+    most of the rows is still spread over ``files_per_date`` tasks.
     """
-    events_df.select(*EVENT_COLUMNS).write.mode(mode).partitionBy("event_date").parquet(path)
+    rows = events_df.select(*EVENT_COLUMNS)
+    if files_per_date:
+        bucket = F.pmod(F.xxhash64(*EVENT_COLUMNS[:4]), F.lit(int(files_per_date)))
+        rows = rows.repartition(F.col("event_date"), bucket)
+    rows.write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def read_lake_range(

@@ -39,3 +39,11 @@ def test_merged_schema(spark, scratch):
     merged = read_lake(spark, f"{scratch}/lake", merge_schema=True)
     assert set(merged.columns) == {"event_date", "user_id", "extra"}
     assert sorted((r.user_id, r.extra) for r in merged.collect()) == [("u", None), ("v", "x")]
+
+
+def test_compacted_lake_keeps_every_row(spark, odd, scratch):
+    ev = events(spark, odd)
+    write_lake(ev, f"{scratch}/lake", mode="overwrite", files_per_date=2)
+    lake = read_lake(spark, f"{scratch}/lake")
+    assert lake.select(*ev.columns).exceptAll(ev).count() == 0 and ev.exceptAll(lake.select(*ev.columns)).count() == 0
+    assert inventory(lake).where(F.col("file_count") > 2).count() == 0
