@@ -13,7 +13,6 @@ from eventide.plans.common import events, lake, stored_page_views, stored_sessio
 from eventide.session import scratch_path
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.lake import LAKE_COLUMNS, in_date_range, read_lake
-from eventide.sources.tables import LAKE, table_path
 
 RANGE_FIRST = "2024-02-27"
 RANGE_LAST = "2024-03-01"
@@ -85,9 +84,8 @@ def sessions_from_lake(spark: SparkSession, tables: str) -> DataFrame:
 
 def _as_stored(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Instants as zone-less UTC wall times, as keyed tables store them."""
-    return df.select(
-        *[F.col(c).cast("timestamp_ntz").alias(c) if c.endswith(("_start", "_end", "_time")) else F.col(c) for c in cols]
-    )
+    types = dict(df.dtypes)
+    return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if types[c] == "timestamp" else F.col(c) for c in cols])
 
 
 def page_view_batch(counts: DataFrame) -> DataFrame:
@@ -151,6 +149,3 @@ def backfill_results_from_lake(
         counts("user_sessions", sess)
     )
 
-
-def lake_path(tables: str) -> str:
-    return table_path(tables, LAKE)
