@@ -32,6 +32,29 @@ def restart_stable_watermarks(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
+HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless another store was chosen.
+
+    The default store holds every state row on the JVM heap; RocksDB keeps
+    it off-heap and on local disk, so open windows and sessions can outgrow
+    executor memory. A restarted query keeps the store its checkpoint
+    recorded, so this only affects new queries.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, HDFS_STATE_STORE) == HDFS_STATE_STORE:
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
+def stateful_settings(spark: SparkSession) -> None:
+    """Settings every stateful stream job applies before it starts."""
+    restart_stable_watermarks(spark)
+    prefer_rocksdb_state(spark)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

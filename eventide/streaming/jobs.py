@@ -24,7 +24,7 @@ from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_
 from eventide.operators import quality, sessions, upsert, windows
 from eventide.operators.feed import add_processing_time, as_topic_records, encode_feed
 from eventide.operators.ingest import EVENT_COLUMNS, judge
-from eventide.session import restart_stable_watermarks
+from eventide.session import stateful_settings
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import ENRICHED_TOPIC
 from eventide.streaming.sinks import keyed_writer
@@ -175,7 +175,7 @@ def start_page_view_counts(
     totals, which replace the stored counts. Rows with a null URL are
     diverted. ``wrap`` may decorate the batch writer.
     """
-    restart_stable_watermarks(events.sparkSession)
+    stateful_settings(events.sparkSession)
     writer_fn = keyed_writer(
         table,
         lambda t, b: upsert.merge_replace(t, b, PAGE_VIEW_KEYS),
@@ -218,7 +218,7 @@ def start_active_users(
     name: str | None = "active_users",
 ) -> StreamingQuery:
     """Keep the keyed active-user table up to date (update mode, upsert)."""
-    restart_stable_watermarks(events.sparkSession)
+    stateful_settings(events.sparkSession)
     writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     writer = active_user_updates(events, exact, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
     return _start(writer, checkpoint, trigger, name)
@@ -264,7 +264,7 @@ def start_user_sessions(
     A batch may close several sessions of one user; the latest is kept,
     and it replaces the stored one only if it is newer.
     """
-    restart_stable_watermarks(events.sparkSession)
+    stateful_settings(events.sparkSession)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return _stored_times(sessions.latest_per_user(batch))
@@ -280,7 +280,7 @@ def start_user_sessions(
 
 def closed_activity_sessions(events: DataFrame, gap: str = "15 minutes", watermark: str = "15 minutes") -> DataFrame:
     """Inactivity sessions of any event type, emitted once closed."""
-    restart_stable_watermarks(events.sparkSession)
+    stateful_settings(events.sparkSession)
     timed = (
         events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
         .withWatermark("event_time", watermark)
@@ -317,7 +317,7 @@ def start_feed_metrics(
     name: str | None = "feed_metrics",
 ) -> StreamingQuery:
     """Keep per-minute feed metrics in a keyed table (update mode, upsert)."""
-    restart_stable_watermarks(decoded.sparkSession)
+    stateful_settings(decoded.sparkSession)
     writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     writer = feed_metric_updates(decoded, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
     return _start(writer, checkpoint, trigger, name)
