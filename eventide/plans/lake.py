@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.events import utc_wall_time
 from eventide.operators import sessions, upsert, windows
 from eventide.operators.ingest import EVENT_COLUMNS
 from eventide.plans.common import events, lake, stored_page_views, stored_sessions
@@ -85,7 +86,7 @@ def sessions_from_lake(spark: SparkSession, tables: str) -> DataFrame:
 def _as_stored(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Instants as zone-less UTC wall times, as keyed tables store them."""
     types = dict(df.dtypes)
-    return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if types[c] == "timestamp" else F.col(c) for c in cols])
+    return df.select(*[utc_wall_time(F.col(c)).alias(c) if types[c] == "timestamp" else F.col(c) for c in cols])
 
 
 def page_view_batch(counts: DataFrame) -> DataFrame:

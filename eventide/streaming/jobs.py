@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_between
+from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_between, utc_wall_time
 from eventide.operators import quality, sessions, upsert, windows
 from eventide.operators.feed import add_processing_time, as_topic_records, encode_feed
 from eventide.operators.ingest import EVENT_COLUMNS, judge
@@ -58,7 +58,7 @@ def _stored_times(df: DataFrame) -> DataFrame:
     """Window and session instants as zone-less UTC wall times."""
     return df.select(
         *[
-            F.col(c).cast("timestamp_ntz").alias(c) if t == "timestamp" else F.col(c)
+            utc_wall_time(F.col(c)).alias(c) if t == "timestamp" else F.col(c)
             for c, t in df.dtypes
         ]
     )
