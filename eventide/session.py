@@ -49,10 +49,20 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_STATE_STORE)
 
 
+def merge_sessions_before_shuffle(spark: SparkSession) -> None:
+    """Let each task merge its rows into sessions before the shuffle.
+
+    A user sending a large share of a micro-batch then contributes a few
+    partial sessions per task to the shuffle instead of every event.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+
+
 def stateful_settings(spark: SparkSession) -> None:
     """Settings every stateful stream job applies before it starts."""
     restart_stable_watermarks(spark)
     prefer_rocksdb_state(spark)
+    merge_sessions_before_shuffle(spark)
 
 
 def shared_dir(spark: SparkSession) -> str:
