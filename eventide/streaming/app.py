@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ingest import parse_events
+from eventide.session import use_utc
 from eventide.sources.keyed_table import KeyedTable
 from eventide.streaming import jobs
 
@@ -60,6 +61,7 @@ def start_all(
     ``raw_stream`` returns a fresh streaming DataFrame of topic records; each
     query reads and parses the topic itself.
     """
+    use_utc(spark)
     tables = keyed_tables(spark, paths)
 
     def events() -> DataFrame:

@@ -148,3 +148,16 @@ def test_app_fails_as_a_whole(spark, sf001, scratch):
     with pytest.raises(Exception, match="sink down"):
         app.await_all([good, bad])
     assert not good.isActive and not bad.isActive
+
+
+def test_command_line_app(spark, sf001, scratch):
+    from eventide.streaming.__main__ import main
+
+    main(["--root", f"{scratch}/app", "--topic-path", sf001, "--topic-glob", "activity_messages.parquet",
+          "--available-now"])
+    lake_rows = spark.read.parquet(f"{scratch}/app/output/lake").count()
+    assert lake_rows == raw_records(spark, sf001).count()
+    tables = app.keyed_tables(spark, app.AppPaths(f"{scratch}/app"))
+    views = tables["page_view_counts"].read()
+    expected = windows.page_view_counts(events(spark, sf001)).where(F.col("page_url").isNotNull())
+    assert views.count() == expected.count()
