@@ -188,24 +188,60 @@ def start_page_view_counts(
     return _start(writer, checkpoint, trigger, name)
 
 
+USER_SHARDS = 64
+
+
 def active_user_updates(
-    events: DataFrame, exact: bool = False, watermark: str = "2 minutes", rsd: float = windows.DEFAULT_RSD
+    events: DataFrame, exact: bool = False, watermark: str = "2 minutes", rsd: float = windows.DEFAULT_RSD,
+    shards: int = USER_SHARDS,
 ) -> DataFrame:
     """Running distinct users per 5-minute window sliding by a minute.
 
-    Every event moves the watermark. The estimate keeps a fixed-size sketch
-    per window; the exact count keeps the set of users per open window,
-    since streams cannot count distinct values any other way.
+    Every event moves the watermark. The estimate keeps one fixed-size
+    sketch per window. The exact count keeps sets of users, split by a hash
+    of the user into ``shards`` groups per window, so no state row or task
+    holds all the users of a window; it emits ``users`` per (window,
+    ``shard``), which ``start_active_users`` sums per window.
     """
     timed = windows.timed(events).withWatermark("event_time", watermark)
-    grouped = timed.groupBy(F.window("event_time", "5 minutes", "1 minute").alias("window"))
+    window = F.window("event_time", "5 minutes", "1 minute").alias("window")
     if exact:
-        agg = F.size(F.collect_set("user_id")).cast("bigint")
-    else:
-        agg = F.approx_count_distinct("user_id", rsd).cast("bigint")
-    return grouped.agg(agg.alias("active_user_count")).select(
-        *windows.flatten_window(), "active_user_count"
-    )
+        shard = F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard")
+        return (
+            timed.groupBy(window, shard)
+            .agg(F.size(F.collect_set("user_id")).cast("bigint").alias("users"))
+            .select(*windows.flatten_window(), "shard", "users")
+        )
+    agg = F.approx_count_distinct("user_id", rsd).cast("bigint")
+    return timed.groupBy(window).agg(agg.alias("active_user_count")).select(*windows.flatten_window(), "active_user_count")
+
+
+def shard_counts_writer(table: KeyedTable, shard_table: KeyedTable):
+    """Merge per-shard user counts, then re-sum the windows a batch touched.
+
+    Both tables take the snapshot numbered ``batch_id + 1`` and the totals
+    come from that exact shard snapshot, so a replayed batch rebuilds the
+    same two snapshots.
+    """
+    shard_keys = WINDOW_KEYS + ("shard",)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        shaped = _stored_times(batch).persist()
+        try:
+            if shaped.isEmpty():
+                return
+            version = batch_id + 1
+            shard_table.merge(shaped, lambda t, b: upsert.merge_replace(t, b, shard_keys), version=version)
+            touched = shaped.select(*WINDOW_KEYS).distinct()
+            totals = (
+                shard_table.read(version).join(touched, list(WINDOW_KEYS), "left_semi")
+                .groupBy(*WINDOW_KEYS).agg(F.sum("users").cast("bigint").alias("active_user_count"))
+            )
+            table.merge(totals, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), version=version)
+        finally:
+            shaped.unpersist()
+
+    return write
 
 
 def start_active_users(
@@ -216,11 +252,25 @@ def start_active_users(
     watermark: str = "2 minutes",
     trigger: dict | None = None,
     name: str | None = "active_users",
+    shards: int = USER_SHARDS,
 ) -> StreamingQuery:
-    """Keep the keyed active-user table up to date (update mode, upsert)."""
+    """Keep the keyed active-user table up to date (update mode, upsert).
+
+    The exact count also keeps a table of per-shard counts next to
+    ``table`` (same path plus ``-shards``).
+    """
     stateful_settings(events.sparkSession)
-    writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
-    writer = active_user_updates(events, exact, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
+    if exact:
+        shard_table = KeyedTable(table.spark, f"{table.path}-shards", WINDOW_KEYS + ("shard",), retain=table.retain)
+        if not shard_table.exists():
+            shard_table.create_empty(
+                "window_start timestamp_ntz, window_end timestamp_ntz, shard int, users bigint"
+            )
+        writer_fn = shard_counts_writer(table, shard_table)
+    else:
+        writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
+    updates = active_user_updates(events, exact, watermark, shards=shards)
+    writer = updates.writeStream.outputMode("update").foreachBatch(writer_fn)
     return _start(writer, checkpoint, trigger, name)
 
 

@@ -161,3 +161,14 @@ def test_command_line_app(spark, sf001, scratch):
     views = tables["page_view_counts"].read()
     expected = windows.page_view_counts(events(spark, sf001)).where(F.col("page_url").isNotNull())
     assert views.count() == expected.count()
+
+
+def test_exact_active_users_stream_single_batch_equals_batch(spark, sf001, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", jobs.WINDOW_KEYS).create_empty(jobs.ACTIVE_USER_SCHEMA)
+    stream = parse_events(read_topic_stream(spark, sf001, glob="activity_messages.parquet"))
+    run(jobs.start_active_users(stream, table, f"{scratch}/cp", exact=True, trigger=ONCE, shards=4))
+    got = table.read().select(
+        F.col("window_start").cast("timestamp"), F.col("window_end").cast("timestamp"), "active_user_count"
+    )
+    expected = windows.active_users_exact(events(spark, sf001))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
