@@ -7,7 +7,9 @@
 enriched feed, keyed result tables) and one checkpoint per output, and must
 live as long as they do. The broker address may also come from
 ``KAFKA_BOOTSTRAP_SERVERS``. Without a broker the app reads captured topic
-records (Parquet in the Kafka record layout) from ``--topic-path``.
+records (Parquet in the Kafka record layout) from ``--topic-path``. With
+``--jdbc-url`` (or ``DB_URL``, ``DB_USER``, ``DB_PASSWORD``) the keyed result
+tables are kept in that database instead of under ``--root``.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--max-per-trigger", type=int, help="records (Kafka) or files (captured) per micro-batch")
     p.add_argument("--trigger", help="processing-time interval such as '10 seconds' (default: back to back)")
     p.add_argument("--available-now", action="store_true", help="process what is available, then stop")
+    p.add_argument("--jdbc-url", default=os.environ.get("DB_URL"), help="keep the keyed result tables in this database")
+    p.add_argument("--jdbc-user", default=os.environ.get("DB_USER"))
+    p.add_argument("--jdbc-password", default=os.environ.get("DB_PASSWORD"))
     args = p.parse_args(argv)
     if not args.kafka and not args.topic_path:
         p.error("give --kafka (or KAFKA_BOOTSTRAP_SERVERS) or --topic-path")
@@ -55,7 +60,11 @@ def main(argv: list[str] | None = None) -> None:
         trigger = {"processingTime": args.trigger}
     else:
         trigger = None
-    queries = app.start_all(spark, raw_stream, app.AppPaths(args.root.rstrip("/")), trigger, kafka_servers=args.kafka)
+    jdbc_properties = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password)) if v}
+    queries = app.start_all(
+        spark, raw_stream, app.AppPaths(args.root.rstrip("/")), trigger,
+        kafka_servers=args.kafka, jdbc_url=args.jdbc_url, jdbc_properties=jdbc_properties,
+    )
     app.await_all(queries)
 
 

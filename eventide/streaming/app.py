@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ingest import parse_events
 from eventide.session import use_utc
+from eventide.sources.jdbc import JdbcKeyedTable
 from eventide.sources.keyed_table import KeyedTable
 from eventide.streaming import jobs
 
@@ -33,6 +34,17 @@ class AppPaths:
         return f"{self.root}/checkpoint/{name}"
 
 
+def jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str]) -> dict[str, JdbcKeyedTable]:
+    """The three keyed result tables in a database (tables must exist)."""
+    return {
+        "page_view_counts": JdbcKeyedTable(spark, url, "page_view_counts", jobs.PAGE_VIEW_KEYS, "replace", properties=properties),
+        "active_users": JdbcKeyedTable(spark, url, "active_users", jobs.WINDOW_KEYS, "replace", properties=properties),
+        "user_sessions": JdbcKeyedTable(
+            spark, url, "user_sessions", (jobs.SESSION_KEY,), "newer", "session_start_time", properties=properties
+        ),
+    }
+
+
 def keyed_tables(spark: SparkSession, paths: AppPaths) -> dict[str, KeyedTable]:
     """The three keyed result tables, created empty when absent."""
     specs = {
@@ -55,14 +67,20 @@ def start_all(
     paths: AppPaths,
     trigger: dict | None = None,
     kafka_servers: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start lake, feed, page-view, active-user and session queries.
 
     ``raw_stream`` returns a fresh streaming DataFrame of topic records; each
-    query reads and parses the topic itself.
+    query reads and parses the topic itself. With ``jdbc_url`` the keyed
+    result tables live in that database; otherwise under ``paths``.
     """
     use_utc(spark)
-    tables = keyed_tables(spark, paths)
+    if jdbc_url:
+        tables = jdbc_tables(spark, jdbc_url, jdbc_properties or {})
+    else:
+        tables = keyed_tables(spark, paths)
 
     def events() -> DataFrame:
         return parse_events(raw_stream())
