@@ -231,6 +231,18 @@ SELECT "partition", "offset", event_time, user_id, page_url, event_type, process
 
 REPLAY_FEED_PAGE_VIEWS = ENRICHED_CTE + _page_views("ev", "minute")
 
+# The median is the delay of rank ceil(n/2); Spark's percentile_approx
+# returns exactly that while a window holds fewer values than its summary
+# keeps (10,000 here), which per-minute windows of this feed do.
+FEED_METRICS = ENRICHED_CTE + """
+SELECT date_trunc('minute', processing_time) AS window_start,
+       date_trunc('minute', processing_time) + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS records, count(event_time) AS timed_records,
+       max((epoch_us(processing_time) - epoch_us(event_time)) / 1e6) AS max_delay_seconds,
+       quantile_disc((epoch_us(processing_time) - epoch_us(event_time)) / 1e6, 0.5) AS median_delay_seconds
+FROM ev WHERE processing_time IS NOT NULL
+GROUP BY ALL"""
+
 ENRICHED_FEED_ROUNDTRIP = EVENTS_CTE + """
 SELECT event_time, user_id, page_url, event_type, TIMESTAMP '2024-03-11 00:00:00' AS processing_time FROM ev"""
 
@@ -339,6 +351,7 @@ BY_JOB = {
     "paired_sessions": PAIRED_SESSIONS,
     "paired_session_outcomes": PAIRED_SESSION_OUTCOMES,
     "replay_enriched_topic": REPLAY_ENRICHED_TOPIC,
+    "feed_metrics": FEED_METRICS,
     "replay_feed_page_views": REPLAY_FEED_PAGE_VIEWS,
     "enriched_feed_roundtrip": ENRICHED_FEED_ROUNDTRIP,
     "read_lake_range": READ_LAKE_RANGE,
