@@ -284,6 +284,17 @@ SELECT page_url FROM stored_page_views
 UNION
 SELECT page_url FROM ev WHERE page_url IS NOT NULL"""
 
+# CSV lines of the stored page-view table: SQL text of times, quoting only
+# fields with a comma, quote or line break, an empty field for a null count.
+EXPORT_RESULTS_CSV = """
+SELECT concat_ws(',', CAST(window_start AS VARCHAR), CAST(window_end AS VARCHAR),
+       CASE WHEN page_url = '' THEN '""'
+            WHEN page_url LIKE '%,%' OR page_url LIKE '%"%' OR page_url LIKE '%' || chr(10) || '%'
+              OR page_url LIKE '%' || chr(13) || '%'
+            THEN '"' || replace(page_url, '"', '""') || '"' ELSE page_url END,
+       coalesce(CAST(view_count AS VARCHAR), '')) AS line
+FROM stored_page_views"""
+
 RESULT_AUDIT = """
 WITH t AS (SELECT *, count(*) OVER (PARTITION BY window_start, window_end, page_url) AS n FROM stored_page_views)
 SELECT * FROM (VALUES
@@ -361,6 +372,7 @@ BY_JOB = {
     "upsert_page_view_counts": UPSERT_PAGE_VIEW_COUNTS,
     "upsert_latest_sessions": UPSERT_LATEST_SESSIONS,
     "insert_if_absent_pages": INSERT_IF_ABSENT_PAGES,
+    "export_results_csv": EXPORT_RESULTS_CSV,
     "result_audit": RESULT_AUDIT,
     "result_audit_sessions": RESULT_AUDIT_SESSIONS,
     "recent_page_views": RECENT_PAGE_VIEWS,
