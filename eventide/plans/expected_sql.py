@@ -279,6 +279,22 @@ FROM stored_sessions s FULL OUTER JOIN b ON s.user_id = b.user_id,
      LATERAL (SELECT b.user_id IS NOT NULL AND (s.user_id IS NULL OR s.session_start_time IS NULL
                                                OR b.session_start_time > s.session_start_time) AS take)"""
 
+# Rows of each keyed table before and after a whole-lake backfill.
+BACKFILL_RESULTS_FROM_LAKE = LAKE_UTC_CTE + f""",
+  views AS ({_page_views("activity_lake_utc", "minute")}),
+  users AS ({_active_users("activity_lake_utc")}),
+  sess AS (WITH {_sessions("activity_lake_utc", "15 MINUTE")})
+SELECT 'page_view_counts' AS table_name, (SELECT count(*) FROM stored_page_views) AS rows_before,
+       (SELECT count(*) FROM (SELECT window_start, window_end, page_url FROM stored_page_views
+                              UNION SELECT window_start, window_end, page_url FROM views WHERE page_url IS NOT NULL))
+         AS rows_after
+UNION ALL
+SELECT 'active_users', 0, (SELECT count(*) FROM users)
+UNION ALL
+SELECT 'user_sessions', (SELECT count(*) FROM stored_sessions),
+       (SELECT count(*) FROM (SELECT user_id FROM stored_sessions
+                              UNION SELECT user_id FROM sess WHERE user_id IS NOT NULL))"""
+
 INSERT_IF_ABSENT_PAGES = EVENTS_CTE + """
 SELECT page_url FROM stored_page_views
 UNION
@@ -369,6 +385,7 @@ BY_JOB = {
     "page_views_from_lake": PAGE_VIEWS_FROM_LAKE,
     "active_users_from_lake": ACTIVE_USERS_FROM_LAKE,
     "sessions_from_lake": SESSIONS_FROM_LAKE,
+    "backfill_results_from_lake": BACKFILL_RESULTS_FROM_LAKE,
     "upsert_page_view_counts": UPSERT_PAGE_VIEW_COUNTS,
     "upsert_latest_sessions": UPSERT_LATEST_SESSIONS,
     "insert_if_absent_pages": INSERT_IF_ABSENT_PAGES,
