@@ -97,7 +97,7 @@ def reject_reason(malformed: Column, events_cols: dict[str, Column]) -> Column:
     )
 
 
-def judge(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def classify_records(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Typed events plus ``payload`` (the decoded text) and ``reason``.
 
     ``reason`` is null for clean events. Splitting this one frame into two
@@ -105,22 +105,22 @@ def judge(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> Dat
     """
     typed = _typed(_decoded(raw, carry, with_text=True), carry, extra=("_payload",))
     cols = {c: F.col(c) for c in EVENT_FIELDS}
-    judged = (
+    classified = (
         typed.select("*", reject_reason(F.col("_malformed"), cols).alias("reason"))
         .drop("_malformed")
         .withColumnRenamed("_payload", "payload")
     )
-    return with_event_date(judged)
+    return with_event_date(classified)
 
 
-def clean_events(judged: DataFrame) -> DataFrame:
-    """The records of ``judge`` that pass every rule, as typed events."""
-    return judged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+def clean_events(classified: DataFrame) -> DataFrame:
+    """The records of ``classify_records`` that pass every rule, as typed events."""
+    return classified.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
-def rejected_records(judged: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """The records of ``judge`` that break a rule, with payload and reason."""
-    return judged.where(F.col("reason").isNotNull()).select(*carry, "payload", "reason")
+def rejected_records(classified: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """The records of ``classify_records`` that break a rule, with payload and reason."""
+    return classified.where(F.col("reason").isNotNull()).select(*carry, "payload", "reason")
 
 
 def validate(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> tuple[DataFrame, DataFrame]:
@@ -128,5 +128,5 @@ def validate(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) ->
 
     Every record lands in exactly one of the two.
     """
-    judged = judge(raw, carry)
-    return clean_events(judged), rejected_records(judged, carry)
+    classified = classify_records(raw, carry)
+    return clean_events(classified), rejected_records(classified, carry)

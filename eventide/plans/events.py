@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import quality
-from eventide.operators.ingest import EVENT_COLUMNS, judge
+from eventide.operators.ingest import EVENT_COLUMNS, classify_records
 from eventide.plans.common import events, raw_records
 from eventide.session import scratch_path
 
@@ -18,7 +18,7 @@ def ingest_events(spark: SparkSession, tables: str) -> DataFrame:
     return events(spark, tables).select(*EVENT_COLUMNS)
 
 
-def write_validated(judged: DataFrame, out: str) -> None:
+def write_validated(classified: DataFrame, out: str) -> None:
     """Write clean events and quarantined records in one pass.
 
     Both outputs come from a single parse of each record: the frame is
@@ -28,7 +28,7 @@ def write_validated(judged: DataFrame, out: str) -> None:
     """
     rejected = F.col("reason").isNotNull()
     (
-        judged.select(
+        classified.select(
             *EVENT_COLUMNS,
             "partition",
             "offset",
@@ -53,7 +53,7 @@ def read_validated(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]
 def validate_events(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Validate raw records; write clean events and quarantine; return the quarantine."""
     out = out or scratch_path(spark, "validated")
-    write_validated(judge(raw_records(spark, tables)), out)
+    write_validated(classify_records(raw_records(spark, tables)), out)
     return read_validated(spark, out)[1]
 
 
@@ -77,6 +77,6 @@ def unknown_event_types(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejects_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined records per arrival minute and reason."""
-    judged = judge(raw_records(spark, tables), carry=("partition", "offset", "timestamp"))
-    rejected = judged.where(F.col("reason").isNotNull()).withColumnRenamed("timestamp", "arrival")
+    classified = classify_records(raw_records(spark, tables), carry=("partition", "offset", "timestamp"))
+    rejected = classified.where(F.col("reason").isNotNull()).withColumnRenamed("timestamp", "arrival")
     return quality.rejects_per_minute(rejected)

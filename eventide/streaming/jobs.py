@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_between, utc_wall_time
 from eventide.operators import quality, sessions, upsert, windows
 from eventide.operators.feed import add_processing_time, as_topic_records, encode_feed
-from eventide.operators.ingest import EVENT_COLUMNS, judge
+from eventide.operators.ingest import EVENT_COLUMNS, classify_records
 from eventide.session import stateful_settings
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import ENRICHED_TOPIC
@@ -122,9 +122,9 @@ def start_validated(
     each record is parsed once and lands in exactly one of the two, with
     the file sink's exactly-once guarantee.
     """
-    judged = judge(raw)
+    classified = classify_records(raw)
     rejected = F.col("reason").isNotNull()
-    out = judged.select(
+    out = classified.select(
         *EVENT_COLUMNS,
         "partition",
         "offset",

@@ -1,7 +1,7 @@
 """Pairing start and end markers on a stream, with an event-time timeout.
 
 Markers of one user can arrive out of order, so they are buffered per user
-in Spark's state store and a start is judged only once the watermark has
+in Spark's state store and a start is resolved only once the watermark has
 passed ``start + timeout``: by then every marker that could be its
 successor within the timeout has arrived (later arrivals are behind the
 watermark and dropped by Spark). The rule is the batch one in
@@ -41,7 +41,7 @@ def _micros(series: pd.Series) -> np.ndarray:
     return series.values.astype("datetime64[us]").astype("int64")
 
 
-def _judge(user: str, buffered: set[tuple[int, int]], watermark_us: int, timeout_us: int):
+def _resolve(user: str, buffered: set[tuple[int, int]], watermark_us: int, timeout_us: int):
     """Resolve the starts the watermark has passed; return rows and what to keep."""
     ordered = sorted(buffered)
     rows = []
@@ -87,7 +87,7 @@ def pairing_function(timeout_us: int):
                 kinds = np.where(pdf["event_type"].values == SESSION_START, 0, 1)
                 buffered.update(zip(_micros(pdf["event_time"]).tolist(), kinds.tolist()))
         watermark_us = int(state.getCurrentWatermarkMs()) * 1000
-        rows, keep, unresolved = _judge(user, buffered, watermark_us, timeout_us)
+        rows, keep, unresolved = _resolve(user, buffered, watermark_us, timeout_us)
         if keep:
             ordered = sorted(keep)
             state.update(([t for t, _ in ordered], [k for _, k in ordered]))
