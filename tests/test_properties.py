@@ -117,3 +117,40 @@ def test_activity_sessions_match_python(spark, evs):
     rows = sessions.activity_sessions(frame(spark, evs)).collect()
     got = sorted(((r.user_id, r.first_time, r.last_time, r.event_count) for r in rows), key=repr)
     assert got == python_activity(evs)
+
+
+window_event = st.tuples(
+    st.integers(0, 1200).map(lambda s: s * 1000003 % 1_200_000_000),
+    st.sampled_from(["a", "b", "c", "", None]),
+    st.sampled_from(["/x", "/X", None]),
+    st.sampled_from(["page_view", "click", "PAGE_VIEW"]),
+)
+
+
+def micro_frame(spark, evs):
+    rows = [(BASE + dt.timedelta(microseconds=us), u, url, k) for us, u, url, k in evs]
+    return spark.createDataFrame(rows, DDL)
+
+
+def minute(t):
+    return t.replace(second=0, microsecond=0)
+
+
+@SETTINGS
+@given(evs=st.lists(window_event, max_size=40))
+def test_window_counts_match_python(spark, evs):
+    from eventide.operators import windows
+
+    df = micro_frame(spark, evs)
+    views = defaultdict(int)
+    users = defaultdict(set)
+    for us, u, url, k in evs:
+        t = BASE + dt.timedelta(microseconds=us)
+        if k == "page_view":
+            views[(minute(t), url)] += 1
+        for back in range(5):
+            users[minute(t) - dt.timedelta(minutes=back)].add(u)
+    got_views = {(r.window_start, r.page_url): r.view_count for r in windows.page_view_counts(df).collect()}
+    assert got_views == dict(views)
+    got_users = {r.window_start: r.active_user_count for r in windows.active_users_exact(df).collect()}
+    assert got_users == {w: len(s - {None}) for w, s in users.items()}
