@@ -25,12 +25,12 @@ def upsert_page_view_counts(spark: SparkSession, tables: str, out: str | None =
     """Merge fresh page-view counts into the stored page-view table.
 
     Rows with a null URL are diverted; batch counts replace stored ones per
-    key; keys only in the table keep their row. Returns the merged table.
+    key; keys only in the table keep their row. The merged table is written
+    once, as one committed snapshot. Returns it.
     """
     table = KeyedTable(spark, out or scratch_path(spark, "page_view_counts"), PAGE_VIEW_KEYS)
-    table.create(stored_page_views(spark, tables))
     batch = page_view_batch(windows.page_view_counts(events(spark, tables)))
-    table.merge(batch, lambda t, b: upsert.merge_replace(t, b, PAGE_VIEW_KEYS))
+    table.create(upsert.merge_replace(stored_page_views(spark, tables), batch, PAGE_VIEW_KEYS))
     return table.read()
 
 
@@ -41,11 +41,8 @@ def upsert_latest_sessions(spark: SparkSession, tables: str, out: str | None = N
     never undo a newer result.
     """
     table = KeyedTable(spark, out or scratch_path(spark, "user_sessions"), (SESSION_KEY,))
-    table.create(stored_sessions(spark, tables))
-    latest = sessions.latest_per_user(sessions.marker_sessions(events(spark, tables)))
-    table.merge(
-        session_batch(latest), lambda t, b: upsert.merge_if_newer(t, b, SESSION_KEY, "session_start_time")
-    )
+    latest = session_batch(sessions.latest_per_user(sessions.marker_sessions(events(spark, tables))))
+    table.create(upsert.merge_if_newer(stored_sessions(spark, tables), latest, SESSION_KEY, "session_start_time"))
     return table.read()
 
 
@@ -71,9 +68,9 @@ def upsert_active_users(spark: SparkSession, tables: str, out: str | None = None
 def insert_if_absent_pages(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep a key-only table of URLs seen, adding only absent ones."""
     table = KeyedTable(spark, out or scratch_path(spark, "pages"), ("page_url",))
-    table.create(stored_page_views(spark, tables).select("page_url").distinct())
+    target = stored_page_views(spark, tables).select("page_url").distinct()
     batch = events(spark, tables).select("page_url")
-    table.merge(batch, lambda t, b: upsert.insert_if_absent(t, b, ["page_url"]))
+    table.create(upsert.insert_if_absent(target, batch, ["page_url"]))
     return table.read()
 
 

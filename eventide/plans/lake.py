@@ -119,34 +119,29 @@ def backfill_results_from_lake(
         src = in_date_range(src, first, last)
     src = src.select(*EVENT_COLUMNS)
 
-    views = KeyedTable(spark, f"{out}/page_view_counts", PAGE_VIEW_KEYS).create(stored_page_views(spark, tables))
-    views.merge(
-        page_view_batch(windows.page_view_counts(src)),
-        lambda t, b: upsert.merge_replace(t, b, PAGE_VIEW_KEYS),
+    stored_views, stored_sess = stored_page_views(spark, tables), stored_sessions(spark, tables)
+    views = KeyedTable(spark, f"{out}/page_view_counts", PAGE_VIEW_KEYS).create(
+        upsert.merge_replace(stored_views, page_view_batch(windows.page_view_counts(src)), PAGE_VIEW_KEYS)
     )
-    users = KeyedTable(spark, f"{out}/active_users", ACTIVE_USER_KEYS).create_empty(
-        "window_start timestamp_ntz, window_end timestamp_ntz, active_user_count bigint"
+    users = KeyedTable(spark, f"{out}/active_users", ACTIVE_USER_KEYS).create(
+        _as_stored(windows.active_users_exact(src), ("window_start", "window_end", "active_user_count"))
     )
-    users.merge(
-        _as_stored(windows.active_users_exact(src), ("window_start", "window_end", "active_user_count")),
-        lambda t, b: upsert.merge_replace(t, b, ACTIVE_USER_KEYS),
-    )
-    sess = KeyedTable(spark, f"{out}/user_sessions", (SESSION_KEY,)).create(stored_sessions(spark, tables))
-    sess.merge(
-        session_batch(sessions.latest_per_user(sessions.marker_sessions(src))),
-        lambda t, b: upsert.merge_if_newer(t, b, SESSION_KEY, "session_start_time"),
+    latest = session_batch(sessions.latest_per_user(sessions.marker_sessions(src)))
+    sess = KeyedTable(spark, f"{out}/user_sessions", (SESSION_KEY,)).create(
+        upsert.merge_if_newer(stored_sess, latest, SESSION_KEY, "session_start_time")
     )
 
-    def counts(name: str, table: KeyedTable) -> DataFrame:
-        tagged = table.read(0).select(F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
-            table.read().select(F.lit(0).alias("b"), F.lit(1).alias("a"))
-        )
+    def counts(name: str, before: DataFrame | None, table: KeyedTable) -> DataFrame:
+        after = table.read().select(F.lit(0).alias("b"), F.lit(1).alias("a"))
+        tagged = after if before is None else before.select(F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(after)
         return tagged.agg(
             F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("rows_before"),
             F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("rows_after"),
         ).select(F.lit(name).alias("table_name"), "rows_before", "rows_after")
 
-    return counts("page_view_counts", views).unionByName(counts("active_users", users)).unionByName(
-        counts("user_sessions", sess)
+    return (
+        counts("page_view_counts", stored_views, views)
+        .unionByName(counts("active_users", None, users))
+        .unionByName(counts("user_sessions", stored_sess, sess))
     )
 
