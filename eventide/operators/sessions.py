@@ -212,11 +212,17 @@ def paired_sessions(
         .distinct()
         .withColumn("bucket", floor_div(F.unix_micros("event_time"), bucket_us))
     )
+    # One pass over each (user, bucket) gives every marker its successor
+    # within the bucket and marks the bucket's first marker.
     in_bucket = Window.partitionBy(user, "bucket").orderBy("event_time", "kind")
-    nxt = F.lead(F.struct("event_time", "kind")).over(in_bucket)
-    with_next = m.withColumn("nxt", nxt).where(F.col("kind") == 0)
+    ranked = m.select(
+        "*",
+        F.lead(F.struct("event_time", "kind")).over(in_bucket).alias("nxt"),
+        F.row_number().over(in_bucket).alias("pos"),
+    )
+    with_next = ranked.where(F.col("kind") == 0)
 
-    firsts = m.groupBy(user, "bucket").agg(F.min(F.struct("event_time", "kind")).alias("first"))
+    firsts = ranked.where(F.col("pos") == 1).select(user, "bucket", F.struct("event_time", "kind").alias("first"))
     by_bucket = Window.partitionBy(user).orderBy("bucket")
     following = firsts.select(user, "bucket", F.lead("first").over(by_bucket).alias("following"))
 
