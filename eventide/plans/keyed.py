@@ -124,8 +124,7 @@ def recent_page_views(spark: SparkSession, tables: str, k: int = 10) -> DataFram
 def recent_sessions(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` stored sessions with the newest start, ranked; null starts last."""
     order = [F.col("session_start_time").desc_nulls_last(), F.col("user_id").asc()]
-    cols = ("user_id", "session_start_time", "session_end_time", "session_duration_seconds")
-    return reports.top_k(stored_sessions(spark, tables).select(*cols), order, k)
+    return reports.top_k(stored_sessions(spark, tables).select(*sessions.SESSION_COLUMNS), order, k)
 
 
 def table_preview(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 
 from topic_rows import records
 
-from eventide.operators.ingest import parse_events, validate
+from eventide.operators.ingest import REJECT_REASONS, parse_events, validate
 
 UTC = dt.timezone.utc
 
@@ -94,4 +94,6 @@ def test_every_record_once(spark, odd):
     raw = raw_records(spark, odd)
     clean, rejected = validate(raw)
     assert clean.count() + rejected.count() == raw.count()
+    reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
+    assert reasons <= set(REJECT_REASONS) and "malformed_json" in reasons
     assert parse_events(raw).count() == raw.count()

@@ -125,6 +125,11 @@ def test_lake_sessions_independent_of_partitioning(spark, odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_paired_statuses_are_known(spark, odd):
+    statuses = {r.status for r in sessions.paired_sessions(events(spark, odd)).select("status").distinct().collect()}
+    assert statuses == set(sessions.PAIRED_STATUSES)
+
+
 def test_activity_sessions_count_every_event(spark, sf001):
     ev = events(spark, sf001)
     got = sessions.activity_sessions(ev)
