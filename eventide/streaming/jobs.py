@@ -96,8 +96,10 @@ def start_feed(
     """Publish each event as one unkeyed JSON record on the enriched topic.
 
     With ``bootstrap_servers`` the records go to Kafka (at least once).
-    Otherwise they are captured as Parquet in the topic record layout under
-    ``path``, keeping the decoded fields beside ``value`` for inspection.
+    Otherwise they are captured as Parquet under ``path`` in the topic
+    record layout (null ``key``, UTF-8 ``value``, ``topic``, ``timestamp``),
+    which the topic readers replay, with the event fields kept beside them
+    for inspection.
     """
     records = enriched_records(events)
     if bootstrap_servers:
@@ -106,10 +108,14 @@ def start_feed(
             .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
         )
     else:
-        writer = (
-            records.withColumn("topic", F.lit(topic)).writeStream.format("parquet").option("path", path)
-            .outputMode("append")
+        captured = records.select(
+            F.lit(None).cast("binary").alias("key"),
+            F.col("value").cast("binary").alias("value"),
+            F.lit(topic).alias("topic"),
+            F.col("processing_time").alias("timestamp"),
+            "event_time", "user_id", "page_url", "event_type", "processing_time",
         )
+        writer = captured.writeStream.format("parquet").option("path", path).outputMode("append")
     return _start(writer, checkpoint, trigger, name)
 
 

@@ -17,7 +17,7 @@ from eventide.operators.feed import decode_feed
 from eventide.operators.ingest import parse_events
 from eventide.plans.common import events, raw_records
 from eventide.sources.keyed_table import KeyedTable
-from eventide.sources.topic import read_topic_stream
+from eventide.sources.topic import read_topic, read_topic_stream
 from eventide.streaming import app, jobs
 from eventide.streaming.paired import paired_session_stream
 
@@ -130,6 +130,9 @@ def test_feed_stream_round_trip(spark, sf001, scratch):
     original = events(spark, sf001).select(*fields[:4])
     assert feed.select(*fields[:4]).exceptAll(original).count() == 0
     assert raw_records(spark, sf001).count() == feed.count()
+    replayed = decode_feed(read_topic(spark, f"{scratch}/feed"))
+    assert replayed.exceptAll(feed.select(*fields)).count() == 0
+    assert feed.where(F.col("key").isNotNull() | (F.col("topic") != "enriched_activity")).count() == 0
 
 
 def test_app_fails_as_a_whole(spark, sf001, scratch):
