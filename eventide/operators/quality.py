@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.events import KNOWN_EVENT_TYPES, epoch_seconds_between, seconds_between
-from eventide.operators.sessions import duration_micros
+from eventide.functions.events import KNOWN_EVENT_TYPES, duration_micros, epoch_seconds_between, seconds_between
 from eventide.operators.windows import flatten_window
 
 

@@ -20,18 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_between
+from eventide.functions.events import SESSION_END, SESSION_START, duration_micros, epoch_seconds_between
 
 MARKERS = (SESSION_START, SESSION_END)
 
 
-def duration_micros(duration: str) -> int:
-    """Microseconds in a duration such as ``'15 minutes'`` or ``'12 hours'``."""
-    amount, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * scale * 1_000_000)
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer floor division, exact for negative values too."""
     d = F.lit(divisor)

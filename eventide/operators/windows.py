@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.events import PAGE_VIEW
+from eventide.functions.events import PAGE_VIEW, duration_micros
 
 DEFAULT_RSD = 0.05
 
@@ -100,12 +100,6 @@ def lg_config_k(rsd: float) -> int:
     return min(max(k, 4), 21)
 
 
-def _seconds(duration: str) -> int:
-    amount, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(amount) * scale
-
-
 def active_users_estimate_wide(
     events: DataFrame, width: str = "60 minutes", slide: str = "1 minute", rsd: float = DEFAULT_RSD
 ) -> DataFrame:
@@ -116,7 +110,7 @@ def active_users_estimate_wide(
     hashed once into one HLL sketch per slide-wide bucket; only those small
     sketches are copied into the windows that cover their bucket and merged.
     """
-    w, s = _seconds(width), _seconds(slide)
+    w, s = duration_micros(width) // 1_000_000, duration_micros(slide) // 1_000_000
     if w % s:
         raise ValueError("width must be a whole multiple of slide")
     n = w // s

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions.events import SESSION_START
-from eventide.operators.sessions import duration_micros, markers
+from eventide.functions.events import SESSION_START, duration_micros
+from eventide.operators.sessions import markers
 from eventide.session import stateful_settings
 
 # The pairing code travels to executors by value, so Python workers need
