@@ -154,3 +154,41 @@ def test_window_counts_match_python(spark, evs):
     assert got_views == dict(views)
     got_users = {r.window_start: r.active_user_count for r in windows.active_users_exact(df).collect()}
     assert got_users == {w: len(s - {None}) for w, s in users.items()}
+
+
+keyed_rows = st.lists(st.tuples(st.sampled_from("abcde"), st.one_of(st.none(), st.integers(0, 5))), max_size=8)
+
+
+def one_per_key(rows):
+    return list({k: (k, v) for k, v in rows}.values())
+
+
+@SETTINGS
+@given(target=keyed_rows, b1=keyed_rows, b2=keyed_rows)
+def test_keyed_merge_laws(spark, target, b1, b2):
+    from eventide.operators import upsert
+
+    ddl = "k string, t int"
+
+    def df(rows):
+        return spark.createDataFrame(one_per_key(rows), ddl)
+
+    def rows_of(d):
+        return sorted((tuple(r) for r in d.collect()), key=repr)
+
+    t, x, y = df(target), df(b1), df(b2)
+    # replace: idempotent, and equal to a dictionary update
+    once = upsert.merge_replace(t, x, ["k"])
+    assert rows_of(upsert.merge_replace(once, x, ["k"])) == rows_of(once)
+    expected = dict(one_per_key(target))
+    expected.update(dict(one_per_key(b1)))
+    assert rows_of(once) == sorted(expected.items(), key=repr)
+    # newer wins: batch order does not matter, and repeating changes nothing
+    xy = upsert.merge_if_newer(upsert.merge_if_newer(t, x, "k", "t"), y, "k", "t")
+    yx = upsert.merge_if_newer(upsert.merge_if_newer(t, y, "k", "t"), x, "k", "t")
+    assert rows_of(xy) == rows_of(yx)
+    assert rows_of(upsert.merge_if_newer(xy, x, "k", "t")) == rows_of(xy)
+    # insert if absent: the union of keys, stored rows untouched
+    ins = upsert.insert_if_absent(t, x, ["k"])
+    assert {r.k for r in ins.collect()} == {k for k, _ in target} | {k for k, _ in b1}
+    assert set(rows_of(t)) <= set(rows_of(ins))
