@@ -69,12 +69,15 @@ def start_all(
     kafka_servers: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start lake, feed, page-view, active-user and session queries.
 
     ``raw_stream`` returns a fresh streaming DataFrame of topic records; each
     query reads and parses the topic itself. With ``jdbc_url`` the keyed
     result tables live in that database; otherwise under ``paths``.
+    ``state_partitions`` sets the stateful queries' state partitions when
+    their checkpoints are new.
     """
     use_utc(spark)
     if jdbc_url:
@@ -93,13 +96,15 @@ def start_all(
         ),
         lambda: jobs.start_page_view_counts(
             events(), tables["page_view_counts"], paths.checkpoint("page_view_counts"), trigger=trigger,
-            diverted_path=paths.output("page_view_counts_diverted"),
+            diverted_path=paths.output("page_view_counts_diverted"), state_partitions=state_partitions,
         ),
         lambda: jobs.start_active_users(
-            events(), tables["active_users"], paths.checkpoint("active_users"), trigger=trigger
+            events(), tables["active_users"], paths.checkpoint("active_users"), trigger=trigger,
+            state_partitions=state_partitions,
         ),
         lambda: jobs.start_user_sessions(
-            events(), tables["user_sessions"], paths.checkpoint("user_sessions"), trigger=trigger
+            events(), tables["user_sessions"], paths.checkpoint("user_sessions"), trigger=trigger,
+            state_partitions=state_partitions,
         ),
     ]
     started: list[StreamingQuery] = []

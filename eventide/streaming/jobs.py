@@ -45,13 +45,31 @@ FEED_METRICS_SCHEMA = (
 )
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(
+    writer, checkpoint: str, trigger: dict | None, name: str | None,
+    spark=None, state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its state partitions on a first start.
+
+    Spark fixes a stream's state partition count from
+    ``spark.sql.shuffle.partitions`` when the query first starts and keeps
+    it in the checkpoint. The setting is applied only while the query
+    starts, so the caller's session is left as it was.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if not state_partitions or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _stored_times(df: DataFrame) -> DataFrame:
@@ -143,11 +161,19 @@ def start_validated(
 
 
 def start_file_sink(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append a stateless or append-mode stream to Parquet files."""
+    """Append a stateless or append-mode stream to Parquet files.
+
+    ``state_partitions`` applies when ``df`` holds stateful operators.
+    """
     writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, df.sparkSession, state_partitions)
 
 
 def late_arrivals(events_with_arrival: DataFrame, threshold: str = "2 minutes") -> DataFrame:
@@ -174,6 +200,7 @@ def start_page_view_counts(
     diverted_path: str | None = None,
     name: str | None = "page_view_counts",
     wrap=None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the keyed page-view table up to date (update mode, upsert).
 
@@ -191,7 +218,7 @@ def start_page_view_counts(
     if wrap is not None:
         writer_fn = wrap(writer_fn)
     writer = page_view_updates(events, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
 USER_SHARDS = 64
@@ -259,6 +286,7 @@ def start_active_users(
     trigger: dict | None = None,
     name: str | None = "active_users",
     shards: int = USER_SHARDS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the keyed active-user table up to date (update mode, upsert).
 
@@ -277,7 +305,7 @@ def start_active_users(
         writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     updates = active_user_updates(events, exact, watermark, shards=shards)
     writer = updates.writeStream.outputMode("update").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
 # -- sessions ---------------------------------------------------------------
@@ -314,6 +342,7 @@ def start_user_sessions(
     watermark: str = "15 minutes",
     trigger: dict | None = None,
     name: str | None = "user_sessions",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest closed session per user in the keyed session table.
 
@@ -331,7 +360,7 @@ def start_user_sessions(
         prepare=prepare,
     )
     writer = closed_marker_sessions(events, gap, watermark).writeStream.outputMode("append").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
 def closed_activity_sessions(events: DataFrame, gap: str = "15 minutes", watermark: str = "15 minutes") -> DataFrame:
@@ -371,12 +400,13 @@ def start_feed_metrics(
     watermark: str = "2 minutes",
     trigger: dict | None = None,
     name: str | None = "feed_metrics",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-minute feed metrics in a keyed table (update mode, upsert)."""
     stateful_settings(decoded.sparkSession)
     writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     writer = feed_metric_updates(decoded, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, decoded.sparkSession, state_partitions)
 
 
 # -- progress -------------------------------------------------------------------
