@@ -192,3 +192,20 @@ def test_keyed_merge_laws(spark, target, b1, b2):
     ins = upsert.insert_if_absent(t, x, ["k"])
     assert {r.k for r in ins.collect()} == {k for k, _ in target} | {k for k, _ in b1}
     assert set(rows_of(t)) <= set(rows_of(ins))
+
+
+feed_text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30))
+feed_time = st.one_of(st.none(), st.integers(0, 10**15).map(lambda us: BASE + dt.timedelta(microseconds=us)))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(feed_time, feed_text, feed_text, feed_text), min_size=1, max_size=20))
+def test_feed_round_trip_keeps_any_text(spark, rows):
+    from pyspark.sql import functions as F
+
+    from eventide.operators.feed import add_processing_time, decode_feed, encode_feed
+
+    events = spark.createDataFrame(rows, DDL)
+    stamped = add_processing_time(events, F.lit("2024-03-11T00:00:00.000001Z").cast("timestamp"))
+    back = decode_feed(encode_feed(stamped))
+    assert back.exceptAll(stamped).count() == 0 and stamped.exceptAll(back).count() == 0
