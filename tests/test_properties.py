@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -209,3 +210,39 @@ def test_feed_round_trip_keeps_any_text(spark, rows):
     stamped = add_processing_time(events, F.lit("2024-03-11T00:00:00.000001Z").cast("timestamp"))
     back = decode_feed(encode_feed(stamped))
     assert back.exceptAll(stamped).count() == 0 and stamped.exceptAll(back).count() == 0
+
+
+# Text inside nested values: Spark re-writes such values compactly, escaping
+# characters outside the Basic Multilingual Plane and control characters in
+# its own way, so those are left out here.
+json_leaf = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**6, 10**6),
+    st.text(alphabet=st.characters(max_codepoint=0xFFFF, blacklist_categories=("Cs", "Cc")), max_size=8),
+)
+json_value = st.recursive(
+    json_leaf, lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text("abc", max_size=3), inner, max_size=3)),
+    max_leaves=6,
+)
+payload = st.dictionaries(st.sampled_from(["event_time", "user_id", "page_url", "event_type", "extra"]), json_value, max_size=5)
+
+
+def expected_field(obj, name):
+    if name not in obj or obj[name] is None:
+        return None
+    v = obj[name]
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+@SETTINGS
+@given(objs=st.lists(payload, min_size=1, max_size=10))
+def test_payload_fields_read_as_text(spark, objs):
+    from topic_rows import records
+
+    from eventide.operators.ingest import parse_events
+
+    rows = parse_events(records(spark, [json.dumps(o, ensure_ascii=False) for o in objs])).collect()
+    got = [(r.user_id, r.page_url, r.event_type) for r in rows]
+    expected = [(expected_field(o, "user_id"), expected_field(o, "page_url"), expected_field(o, "event_type")) for o in objs]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
