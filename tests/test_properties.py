@@ -246,3 +246,53 @@ def test_payload_fields_read_as_text(spark, objs):
     got = [(r.user_id, r.page_url, r.event_type) for r in rows]
     expected = [(expected_field(o, "user_id"), expected_field(o, "page_url"), expected_field(o, "event_type")) for o in objs]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+valid_time = st.sampled_from(["2024-03-04T10:15:32Z", "2024-03-04T10:15:32.5+05:30", "2024-03-04T10:15:32", "junk"])
+field_value = {
+    "event_time": st.one_of(st.none(), valid_time),
+    "user_id": st.one_of(st.none(), st.sampled_from(["", "u", " U "])),
+    "page_url": st.one_of(st.none(), st.sampled_from(["", "/p"])),
+    "event_type": st.one_of(st.none(), st.sampled_from(["page_view", "click", "PAGE_VIEW", "", "session_end"])),
+}
+record_payload = st.one_of(
+    st.fixed_dictionaries({}, optional=field_value).map(lambda d: json.dumps(d)),
+    # broken payloads, made up for the test
+    st.sampled_from([None, "", "{oops", "[1]", "7", '{"user_id": "u"']),
+)
+
+
+def python_reason(text):
+    if text is None:
+        return "malformed_json"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(obj, dict):
+        return "malformed_json"
+    t = obj.get("event_time")
+    if t is None or t in ("2024-03-04T10:15:32", "junk"):
+        return "bad_time"
+    if obj.get("user_id") in (None, ""):
+        return "missing_user"
+    kind = obj.get("event_type")
+    if kind not in ("page_view", "click", "session_start", "session_end"):
+        return "unknown_type"
+    if kind == "page_view" and obj.get("page_url") in (None, ""):
+        return "missing_url"
+    return None
+
+
+@SETTINGS
+@given(payloads=st.lists(record_payload, min_size=1, max_size=15))
+def test_validation_matches_python(spark, payloads):
+    from topic_rows import records
+
+    from eventide.operators.ingest import validate
+
+    clean, rejected = validate(records(spark, payloads))
+    got = {r.offset: r.reason for r in rejected.collect()}
+    expected = {i: python_reason(p) for i, p in enumerate(payloads) if python_reason(p) is not None}
+    assert got == expected
+    assert clean.count() == len(payloads) - len(expected)
