@@ -44,10 +44,12 @@ def lake(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stored_page_views(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored keyed page-view table (zone-less UTC window bounds)."""
     use_utc(spark)
     return read_table(spark, tables, STORED_PAGE_VIEWS)
 
 
 def stored_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored keyed session table, one row per user."""
     use_utc(spark)
     return read_table(spark, tables, STORED_SESSIONS)

@@ -90,11 +90,13 @@ def _as_stored(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
 
 
 def page_view_batch(counts: DataFrame) -> DataFrame:
+    """Page-view counts ready to merge: full keys only, zone-less UTC bounds."""
     ok, _ = upsert.divert_null_keys(counts, PAGE_VIEW_KEYS)
     return _as_stored(ok, ("window_start", "window_end", "page_url", "view_count"))
 
 
 def session_batch(latest: DataFrame) -> DataFrame:
+    """Latest sessions ready to merge, with zone-less UTC times."""
     return _as_stored(latest, ("user_id", "session_start_time", "session_end_time", "session_duration_seconds"))
 
 
