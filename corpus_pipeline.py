@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import without_items
 from eventide.llm.mixing import mix
-from eventide.llm.quality import LATEST_POLICY, passes, quality_ledger
+from eventide.llm.quality import LATEST_POLICY, ledger_entry, passes
 from eventide.llm.sharding import assign_shards, shard_keys
 from eventide.llm.simhash import keep_one_per_group
 from eventide.llm.text import stored
@@ -16,9 +15,7 @@ from eventide.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the latest quality policy rejects."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    judged = quality_ledger(docs.select("text", F.struct(*columns).alias("__doc")))
-    return judged.filter(passes(LATEST_POLICY)).select("__doc.*")
+    return docs.filter(passes(LATEST_POLICY, ledger_entry("text")["failures"]))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

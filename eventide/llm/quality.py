@@ -9,6 +9,7 @@ and never the texts.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ from eventide.sources.tables import read_table
 #: Name and condition of each rule; a rule's place is its bit in ``failures``.
 #: New rules go to the end, so that stored ledgers stay readable.
 RULES = {
-    "too_short": "n_words < 50",
-    "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "capitals": "2 * n_capitals > word_chars",
+    "too_short": lambda m: m["n_words"] < 50,
+    "repeated_phrases": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "capitals": lambda m: 2 * m["n_capitals"] > m["word_chars"],
 }
 
 #: Rules that reject, by policy version.
@@ -74,6 +75,38 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _measures(text: Column, tokens: Column, lines: Column) -> Column:
+    """Everything the rules look at, in the order of MEASURES."""
+    found = (
+        F.size(tokens),
+        F.length(F.array_join(tokens, "")),
+        F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")),
+        F.size(lines),
+        F.size(lines) - F.size(F.array_distinct(lines)),
+        _repeat_words(tokens),
+        F.length(F.regexp_replace(text, "\\P{Lu}+", "")),
+    )
+    return F.struct(*(value.cast("long").alias(name) for name, value in zip(MEASURES, found, strict=True)))
+
+
+def _failures(measures: Column) -> Column:
+    """One bit for each rule that the measurements fail."""
+    bits = (F.when(fails(measures), 1 << place).otherwise(0) for place, fails in enumerate(RULES.values()))
+    return reduce(Column.bitwiseOR, bits).cast("long")
+
+
+def ledger_entry(text: Column | str) -> Column:
+    """Measurements and ``failures`` of a text, as one struct.
+
+    Being a single expression, it is evaluated once per document wherever the
+    optimizer puts a filter on it.
+    """
+    text = whole_text(text)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\t-\\r ]"))
+    measured = _let(words(text), lambda tokens: _let(lines, lambda found: _measures(text, tokens, found)))
+    return _let(measured, lambda m: F.struct(*(m[name].alias(name) for name in MEASURES), _failures(m).alias("failures")))
+
+
 def quality_ledger(docs: DataFrame) -> DataFrame:
     """Add the measurements and the ``failures`` bits to every document.
 
@@ -81,31 +114,14 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     ``too_short``. Repeated rows are judged alike. Columns of ``docs`` that
     have a measurement's name are replaced.
     """
-    text = whole_text("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\t-\\r ]"))
-    found = docs.withColumns({"__words": words("text"), "__lines": lines})
-    tokens = F.col("__words")
-    measured = found.withColumns(
-        {
-            "n_words": F.size(tokens).cast("long"),
-            "word_chars": F.length(F.array_join(tokens, "")).cast("long"),
-            "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-            "n_lines": F.size("__lines").cast("long"),
-            "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-            "n_repeat_words": _repeat_words(tokens).cast("long"),
-            "n_capitals": F.length(F.regexp_replace(text, "\\P{Lu}+", "")).cast("long"),
-        }
-    ).drop("__words", "__lines")
-    bits = [F.when(F.expr(rule), F.lit(1 << place)).otherwise(0) for place, rule in enumerate(RULES.values())]
-    failures = bits[0]
-    for bit in bits[1:]:
-        failures = failures.bitwiseOR(bit)
-    return measured.withColumn("failures", failures.cast("long"))
-
-
-def passes(policy: int) -> Column:
-    """Whether a ledger row passes a policy."""
-    return F.col("failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
+    rest = [f"`{c}`" for c in docs.columns if c not in (*MEASURES, "failures")]
+    return docs.select(*rest, ledger_entry("text").alias("__entry")).select(*rest, "__entry.*")
+
+
+def passes(policy: int, failures: Column | str = "failures") -> Column:
+    """Whether a document with these failure bits passes a policy."""
+    failures = F.col(failures) if isinstance(failures, str) else failures
+    return failures.bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
 
 
 def ablation(ledger: DataFrame, policy: int = LATEST_POLICY) -> DataFrame:

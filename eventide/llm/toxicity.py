@@ -191,16 +191,18 @@ def with_evidence(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Data
 def fit_curve(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton's method with a slight pull to 0.
 
+    Both classes weigh the same, however rare toxic documents are.
     Without both classes there is nothing to learn, and every score is close to 0.
     """
     if len(set(toxic.tolist())) < 2:
         return 0.0, -10.0
     x = np.stack([values, np.ones(len(values))], 1)
     weights = np.zeros(2)
+    share = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (toxic - p) - 1e-3 * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        slope = x.T @ (share * (toxic - p)) - 1e-3 * weights
+        curve = (x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
         step = np.linalg.solve(curve, slope)
         weights += step
         if np.abs(step).max() < 1e-8:
