@@ -15,10 +15,10 @@ a batch or a bucket.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +28,44 @@ from eventide.sources.tables import read_table
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 #: Bytes of text in a batch, and about the words of a bucket's strings.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes hashed at a time.
+_SPAN = 1 << 20
+
+
+@cache
+def _powers(count: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(count, _MIX)]), dtype=np.uint64)
+
+
+def _word_hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's bytes, from running sums over the whole text."""
+    codes, hashes, at = np.frombuffer(joined, np.uint8), np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        base = starts[at]
+        stop = max(at + 1, int(np.searchsorted(ends, base + _SPAN, "right")))
+        span = codes[base : ends[stop - 1]]
+        powers = _powers(_SPAN if len(span) <= _SPAN else len(span))
+        sums = np.zeros(len(span) + 1, np.uint64)
+        np.cumsum((span + np.uint64(1)) * powers[: len(span)], out=sums[1:])
+        inside = starts[at:stop] - base
+        hashes[at:stop] = (sums[ends[at:stop] - base] - sums[inside]) * powers[_SPAN - inside]
+        at = stop
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * _MIX
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words."""
+    count = max(0, len(hashes) - length + 1)
+    runs = hashes[:count].copy()
+    for k in range(1, length):
+        runs *= _MIX
+        runs ^= runs >> np.uint64(29)
+        runs += hashes[k : k + count]
+    return runs
 
 
 class _Batch:
@@ -38,18 +73,14 @@ class _Batch:
 
     def __init__(self, table: pa.Table, window: int) -> None:
         order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
-        self.table = table.take(pa.array(order))
-        self.ids = self.table["doc_id"].to_numpy()
-        split = [(text.as_py() or b"").split() for text in self.table["text"]]
-        self.sizes = np.fromiter(map(len, split), np.int64, len(split))
-        tokens = [word for words in split for word in words]
-        self.joined = b" ".join(tokens)
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.ends = np.cumsum(lengths + 1) - 1
-        self.starts = self.ends - lengths
-        self.doc_of = np.repeat(np.arange(len(split)), self.sizes)
+        self.ids = table["doc_id"].to_numpy()[order]
+        texts = [b" ".join((table["text"][i].as_py() or b"").split()) for i in order.tolist()]
+        self.sizes = np.array([text.count(b" ") + 1 if text else 0 for text in texts], np.int64)
+        self.joined = b" ".join([text for text in texts if text])
+        self.starts, self.ends = _word_bounds(self.joined)
+        self.doc_of = np.repeat(np.arange(len(texts)), self.sizes)
         self.window = window
-        self._cut(np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)))
+        self._cut(_word_hashes(self.joined, self.starts, self.ends))
 
     def _cut(self, hashes: np.ndarray) -> None:
         """Find where super-k-mers start (``first``), how many windows each has (``count``) and its minimiser."""
@@ -58,9 +89,7 @@ class _Batch:
         windows = len(hashes) - self.window + 1
         if windows <= 0:
             return
-        runs = hashes[: len(hashes) - MINIMISER_WORDS + 1].copy()
-        for k in range(1, MINIMISER_WORDS):
-            runs = (runs * _MIX) ^ (hashes[k : k + len(runs)] + (runs >> np.uint64(29)))
+        runs = _run_hashes(hashes, MINIMISER_WORDS)
         seen = np.lib.stride_tricks.sliding_window_view(runs, self.window - MINIMISER_WORDS + 1)
         places = np.concatenate([seen[at : at + (1 << 16)].argmin(1) for at in range(0, windows, 1 << 16)]) + np.arange(windows)
         whole = self.doc_of[:windows] == self.doc_of[self.window - 1 :]
@@ -84,6 +113,15 @@ class _Batch:
         return each, list(numbers), seen_at
 
 
+def _word_bounds(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end that has one space or line end between them."""
+    if not joined:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    codes = np.frombuffer(joined, np.uint8)
+    ends = np.append(np.flatnonzero((codes == 32) | (codes == 10)), len(codes))
+    return np.concatenate([[0], ends[:-1] + 1]), ends
+
+
 def _send(table: pa.Table, buckets: int, window: int) -> pa.Table:
     """A batch's distinct strings, packed together for each bucket."""
     batch = _Batch(table, window)
@@ -117,23 +155,21 @@ def _meet(table: pa.Table, window: int) -> pa.Table:
         pa.decompress(blob.as_py(), size.as_py(), "zstd", asbytes=True) for blob, size in zip(table["strings"], table["bytes"])
     ]
     joined = b"\n".join(packed)
-    breaks = np.frombuffer(joined + b"\n", np.uint8)
-    ends = np.flatnonzero((breaks == 32) | (breaks == 10))
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    string_of = np.concatenate([[0], np.cumsum(breaks[ends] == 10)[:-1]])
+    starts, ends = _word_bounds(joined)
+    closing = np.frombuffer(joined + b"\n", np.uint8)[ends] == 10
+    string_of = np.concatenate([[0], np.cumsum(closing)[:-1]])
     whole = np.flatnonzero(string_of[: len(ends) - window + 1] == string_of[window - 1 :])
-    spans = list(zip(starts[whole].tolist(), ends[whole + window - 1].tolist()))
-    hashes = np.fromiter((hash(joined[s:e]) for s, e in spans), np.int64, len(spans))
+    hashes = _run_hashes(_word_hashes(joined, starts, ends), window)[whole]
+    starts, ends = starts[whole], ends[whole + window - 1]
     least = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in table["least"]])[string_of[whole]]
 
     order = np.lexsort((least, hashes))
     same = hashes[order[1:]] == hashes[order[:-1]]
-    earlier = np.zeros(len(spans), bool)
-    groups = np.flatnonzero(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
+    earlier = np.zeros(len(whole), bool)
+    alike = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
     first: dict[bytes, int] = {}
-    for i in order[groups].tolist():
-        s, e = spans[i]
-        earlier[i] = first.setdefault(joined[s:e], least[i]) < least[i]
+    own = zip(alike.tolist(), starts[alike].tolist(), ends[alike].tolist(), least[alike].tolist())
+    earlier[[i for i, s, e, doc in own if first.setdefault(joined[s:e], doc) < doc]] = True
 
     opening = np.searchsorted(string_of, np.arange(string_of[-1] + 1))
     bits = np.where(earlier, 1 << (whole - opening[string_of[whole]]), 0)
@@ -178,7 +214,7 @@ def _clean(table: pa.Table, found: pa.Table, window: int) -> pa.Table:
             kept = np.flatnonzero(~gone) + at
             texts.append(b" ".join([batch.joined[s:e] for s, e in zip(batch.starts[kept].tolist(), batch.ends[kept].tolist())]))
         at += size
-    return pa.table([batch.table["doc_id"], pa.array(batch.sizes), pa.array(taken, pa.int64()), pa.array(texts, pa.binary())], _arrow(CLEAN))
+    return pa.table([pa.array(batch.ids), pa.array(batch.sizes), pa.array(taken, pa.int64()), pa.array(texts, pa.binary())], _arrow(CLEAN))
 
 
 SENT = "bucket long, batch long, bytes long, strings binary, numbers binary, least binary"
