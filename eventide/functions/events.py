@@ -29,10 +29,11 @@ PAGE_VIEW = "page_view"
 
 # Accepted event-time text: date, 'T', time, an optional fraction of one to
 # six digits, then 'Z' or a +HH:MM / -HH:MM offset. Anything else is not a time.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
-CORRUPT = "_corrupt_record"
+# A field that only the element added after a payload carries.
+AFTER = "_after"
 
 
 def string_schema(fields: tuple[str, ...]) -> T.StructType:
@@ -50,25 +51,30 @@ def parse_object(text: Column, fields: tuple[str, ...]) -> Column:
 
     A JSON string gives its text with escapes resolved; any other non-null
     JSON value gives its JSON text (``7`` gives ``'7'``); null or absent
-    gives null. Text that is not one JSON object (invalid, truncated, an
-    array, a scalar) has its corrupt-record field set; empty or null text
-    gives a null struct. Select the result as a column of its own and read
-    it with ``object_fields``: the parse then runs once per record, since
-    Spark does not inline a costly expression that is used several times.
+    gives null. Numbers with a fraction or exponent give their shortest form.
+
+    A JSON reader stops after the first value, whatever follows. So the text is
+    read as the first element of an array with one more: it is one object only
+    if exactly these two come back. Select the result as a column of its own
+    and read it with ``object_fields``: the parse then runs once per record,
+    since Spark does not inline a costly expression that is used several times.
     """
-    schema = string_schema(tuple(fields) + (CORRUPT,))
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    schema = T.ArrayType(string_schema(tuple(fields) + (AFTER,)))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{AFTER}":"1"}}]')), schema, strict)
 
 
 def is_object(parsed: Column) -> Column:
     """True when ``parse_object`` read one JSON object (``{}`` included)."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    whole = (F.size(parsed) == 2) & first.isNotNull() & first.getField(AFTER).isNull() & (last.getField(AFTER) == "1")
+    return F.coalesce(whole, F.lit(False))
 
 
 def object_fields(parsed: Column, fields: tuple[str, ...]) -> list[Column]:
     """The fields of a parsed object, all null when the text was not one."""
     ok = is_object(parsed)
-    return [F.when(ok, parsed.getField(f)).alias(f) for f in fields]
+    return [F.when(ok, F.get(parsed, F.lit(0)).getField(f)).alias(f) for f in fields]
 
 
 def parse_instant(text: Column) -> Column:

@@ -34,11 +34,15 @@ def divert_null_keys(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 def merge_replace(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert: keys in the batch take the batch row; others keep theirs.
 
-    The batch must hold one row per key (aggregates do).
+    The batch must hold one row per full key (aggregates do). One outer join
+    does both, so the batch is computed once.
     """
-    keys = list(keys)
-    kept = target.join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    t, b = target.alias("t"), batch.select(*target.columns, F.lit(True).alias("_new")).alias("b")
+    same = reduce(lambda x, y: x & y, [F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys])
+    joined = t.join(b, same, "full_outer")
+    return joined.select(
+        *[F.when(F.col("b._new"), F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in target.columns]
+    )
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

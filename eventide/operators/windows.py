@@ -95,9 +95,14 @@ def active_users_estimate(
 
 
 def lg_config_k(rsd: float) -> int:
-    """Smallest HLL ``lgConfigK`` whose standard error 1.04/sqrt(2^k) is at most ``rsd``."""
-    k = math.ceil(2 * math.log2(1.04 / rsd))
-    return min(max(k, 4), 21)
+    """Smallest HLL ``lgConfigK`` whose standard error 1.04/sqrt(2^k) is at most ``rsd``.
+
+    Raises an error for errors below what the largest sketch reaches.
+    """
+    k = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    if k > 21:
+        raise ValueError(f"no sketch has a relative error of {rsd}; the least is {1.04 / 2 ** 10.5:.5f}")
+    return k
 
 
 def active_users_estimate_wide(
@@ -114,10 +119,11 @@ def active_users_estimate_wide(
     if w % s:
         raise ValueError("width must be a whole multiple of slide")
     n = w // s
+    # The sketch skips empty strings, which are users too, so each gets a letter before it.
     per_bucket = (
         timed(events)
         .groupBy(F.window("event_time", slide).start.alias("bucket"))
-        .agg(F.hll_sketch_agg("user_id", lg_config_k(rsd)).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_config_k(rsd)).alias("sketch"))
     )
     starts = per_bucket.select(
         F.explode(

@@ -24,13 +24,15 @@ CSV_COLUMNS = ("window_start", "window_end", "page_url", "view_count")
 def upsert_page_view_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Merge fresh page-view counts into the stored page-view table.
 
-    Rows with a null URL are diverted; batch counts replace stored ones per
-    key; keys only in the table keep their row. The merged table is written
-    once, as one committed snapshot. Returns it.
+    Rows with a null URL are written to a folder beside the table (its path
+    plus ``-diverted``); batch counts replace stored ones per key; keys only in
+    the table keep their row. Returns the merged table.
     """
     table = KeyedTable(spark, out or scratch_path(spark, "page_view_counts"), PAGE_VIEW_KEYS)
-    batch = page_view_batch(windows.page_view_counts(events(spark, tables)))
-    table.create(upsert.merge_replace(stored_page_views(spark, tables), batch, PAGE_VIEW_KEYS))
+    counts = windows.page_view_counts(events(spark, tables)).persist()
+    upsert.divert_null_keys(counts, PAGE_VIEW_KEYS)[1].write.parquet(f"{table.path}-diverted")
+    table.create(upsert.merge_replace(stored_page_views(spark, tables), page_view_batch(counts), PAGE_VIEW_KEYS))
+    counts.unpersist()
     return table.read()
 
 

@@ -117,8 +117,10 @@ def backfill_results_from_lake(
     """
     out = out or scratch_path(spark, "backfill")
     src = lake(spark, tables)
-    if first is not None and last is not None:
-        src = in_date_range(src, first, last)
+    if first is not None:
+        src = src.where(F.col("event_date") >= F.lit(str(first)).cast("date"))
+    if last is not None:
+        src = src.where(F.col("event_date") <= F.lit(str(last)).cast("date"))
     src = src.select(*EVENT_COLUMNS)
 
     stored_views, stored_sess = stored_page_views(spark, tables), stored_sessions(spark, tables)

@@ -1,133 +1,119 @@
-"""Keyed result tables stored as versioned Parquet snapshots.
-
-A keyed table (last write per key wins) lives in a folder of snapshot
-folders ``version-<n>``. A merge reads the newest committed snapshot,
-applies a batch with a set-based DataFrame merge and writes the outcome as
-the next snapshot. Spark's file commit protocol writes ``_SUCCESS`` only
-after every task's output is in place, and readers only see snapshots
-carrying it, so a merge is one atomic step: readers see the table before
-or after it, never half of it.
-
-Merges are replayable. A stream writes the snapshot numbered after its
-micro-batch and always merges into the newest snapshot *older* than that
-number, so re-running a batch after a failure rewrites the same snapshot
-from the same input and yields the same table, whether or not the first
-attempt got as far as committing.
-
-Every merge rewrites the whole table, which suits result tables (counts per
-window and key, one session per user) far smaller than the event stream.
-Tables that outgrow that belong in a database reached through
-``spark.write.jdbc`` plus a set-based merge statement, or in a table format
-with MERGE support.
+"""Keyed result tables stored as Parquet commits.
+
+A keyed table (last write per key wins) lives in a folder of commits. The first
+commit holds the whole table; each merge adds one with only the rows it
+changed, so its cost follows the batch and not the table. Reading takes the
+newest row per key. ``compact`` folds all commits into a new whole table.
+
+Spark's file commit protocol writes ``_SUCCESS`` only after every task's output
+is in place, and readers only see commits carrying it, so a merge is one atomic
+step. Commits are numbered after the newest one and never deleted or replaced,
+so readers keep what they scan and writers can't undo each other's rows.
+
+A merge may name its writer and batch. If that batch is already committed, the
+merge does nothing, which makes a stream's replays harmless.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PREFIX = "version-"
+WHOLE, CHANGES = "table", "changes"
 MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class Commit(NamedTuple):
+    """A committed folder: its number, kind, and the writer's batch it came from."""
+
+    number: int
+    kind: str
+    source: str
+    folder: str
+
+
 class KeyedTable:
     """A keyed table at ``path`` with key columns ``keys``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: tuple[str, ...] | list[str], retain: int | None = None
-    ):
-        """``retain`` bounds how many snapshots written by this object are kept.
-
-        A stream writes one snapshot per micro-batch; keeping the newest two
-        is enough to replay the last batch, and older snapshots this object
-        wrote in this run are then deleted, so the folder and its listing do
-        not grow with the age of the stream. ``None`` keeps everything.
-        """
-        if retain is not None and retain < 2:
-            raise ValueError("retain must keep at least two snapshots")
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] | list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
-        self.retain = retain
-        self._written: list[int] = []
-
-    # -- file system -------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{PREFIX}{version:012d}"
-
-    def committed_versions(self) -> list[int]:
-        """Numbers of the snapshots whose write has completed, ascending."""
-        fs, root = self._fs_path(self.path)
-        if not fs.exists(root):
-            return []
+
+    def commits(self) -> list[Commit]:
+        """Commits whose write has completed, oldest first."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         found = []
-        for status in fs.listStatus(root):
+        for status in fs.listStatus(root) if fs.exists(root) else []:
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(PREFIX):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name[len(PREFIX):]))
+            number, _, rest = name.partition("-")
+            if number.isdigit() and fs.exists(path(status.getPath(), "_SUCCESS")):
+                kind, _, source = rest.partition("-")
+                found.append(Commit(int(number), kind, source, f"{self.path}/{name}"))
         return sorted(found)
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest committed snapshot, or the newest older than ``before``."""
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        return versions[-1] if versions else None
-
-    # -- reading and writing ----------------------------------------------
     def exists(self) -> bool:
-        return self.latest_version() is not None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a snapshot (default: the newest)."""
-        v = self.latest_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"keyed table {self.path} has no committed snapshot")
-        return self.spark.read.parquet(self._version_path(v))
-
-    def write_version(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        if version not in self._written:
-            self._written.append(version)
-        self._expire()
-
-    def _expire(self) -> None:
-        """Delete the oldest snapshots this object wrote, beyond ``retain``."""
-        if self.retain is None:
-            return
-        newest = sorted(self._written)
-        for version in newest[: -self.retain]:
-            fs, p = self._fs_path(self._version_path(version))
-            fs.delete(p, True)
-            self._written.remove(version)
-
-    def create(self, initial: DataFrame) -> "KeyedTable":
-        """Write ``initial`` as snapshot 0 (replacing any earlier snapshot 0)."""
-        self.write_version(initial, 0)
+        return bool(self.commits())
+
+    def read(self) -> DataFrame:
+        """The table as of the newest commit."""
+        commits = self.commits()
+        if not commits:
+            raise FileNotFoundError(f"keyed table {self.path} has no commit")
+        start = max(i for i, commit in enumerate(commits) if commit.kind == WHOLE)
+        whole = self.spark.read.parquet(commits[start].folder)
+        if start == len(commits) - 1:
+            return whole
+        parts = [
+            self.spark.read.schema(whole.schema).parquet(commit.folder).withColumn("_commit", F.lit(place))
+            for place, commit in enumerate(commits[start:])
+        ]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*whole.columns), "_commit").alias("_row"))
+        return newest.select("_row.*")
+
+    def _write(self, rows: DataFrame, kind: str, source: str = "") -> int:
+        number = max((commit.number for commit in self.commits()), default=-1) + 1
+        # Overwriting only clears what a failed attempt at this very commit left.
+        rows.write.mode("overwrite").parquet(f"{self.path}/{number:012d}-{kind}-{source}")
+        return number
+
+    def create(self, rows: DataFrame) -> KeyedTable:
+        """Commit ``rows`` as the whole table."""
+        self._write(rows, WHOLE)
         return self
 
-    def create_empty(self, schema: T.StructType | str) -> "KeyedTable":
+    def create_empty(self, schema: T.StructType | str) -> KeyedTable:
         return self.create(self.spark.createDataFrame([], schema))
 
-    def merge(self, batch: DataFrame, merge: MergeFn, version: int | None = None) -> int:
-        """Apply ``merge(current, batch)`` and commit it as a new snapshot.
+    def compact(self) -> int:
+        """Commit the current rows as a new whole table, so that reads no longer merge.
+
+        Run it while no other writer commits: a commit made meanwhile would lie
+        below the new table.
+        """
+        return self._write(self.read(), WHOLE)
+
+    def merge(self, batch: DataFrame, merge: MergeFn, writer: str | None = None, batch_id: int = 0) -> int:
+        """Commit what ``merge(current, batch)`` gives for the keys of ``batch``.
 
-        ``version`` numbers the snapshot (a stream passes its batch id plus
-        one); by default it follows the newest. The base is the newest
-        snapshot older than ``version``, which makes a repeated call with the
-        same version and batch idempotent. Returns the snapshot number.
+        ``merge`` sees only the stored rows that share a key with the batch.
+        With a ``writer``, a ``batch_id`` already committed is skipped. Returns
+        the commit's number.
         """
-        base = self.latest_version(before=version)
-        if base is None:
-            raise FileNotFoundError(f"keyed table {self.path} must be created before merging")
-        target = version if version is not None else base + 1
-        merged = merge(self.read(base), batch)
-        self.write_version(merged, target)
-        return target
+        source = f"{writer.replace('-', '')}.{batch_id}" if writer else ""
+        done = [commit.number for commit in self.commits() if source and commit.source == source]
+        if done:
+            return done[0]
+        current = self.read()
+        touched = current.join(batch.select(*self.keys), list(self.keys), "left_semi")
+        changed = merge(touched, batch).select(*(F.col(f.name).cast(f.dataType) for f in current.schema))
+        return self._write(changed, CHANGES, source)

@@ -16,9 +16,12 @@ Delivery guarantees per sink:
 
 from __future__ import annotations
 
+import threading
+import uuid
+from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_between, utc_wall_time
 from eventide.operators import quality, sessions, upsert, windows
@@ -27,7 +30,7 @@ from eventide.operators.ingest import EVENT_COLUMNS, classify_records
 from eventide.session import stateful_settings
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import ENRICHED_TOPIC
-from eventide.streaming.sinks import keyed_writer
+from eventide.streaming.sinks import keyed_writer, stream_id
 
 PAGE_VIEW_KEYS = ("window_start", "window_end", "page_url")
 WINDOW_KEYS = ("window_start", "window_end")
@@ -252,25 +255,25 @@ def active_user_updates(
 def shard_counts_writer(table: KeyedTable, shard_table: KeyedTable):
     """Merge per-shard user counts, then re-sum the windows a batch touched.
 
-    Both tables take the snapshot numbered ``batch_id + 1`` and the totals
-    come from that exact shard snapshot, so a replayed batch rebuilds the
-    same two snapshots.
+    A replayed batch finds its shard counts in place and only writes the
+    totals that are missing.
     """
     shard_keys = WINDOW_KEYS + ("shard",)
+    own_id = uuid.uuid4().hex
 
     def write(batch: DataFrame, batch_id: int) -> None:
         shaped = _stored_times(batch).persist()
         try:
             if shaped.isEmpty():
                 return
-            version = batch_id + 1
-            shard_table.merge(shaped, lambda t, b: upsert.merge_replace(t, b, shard_keys), version=version)
+            writer = stream_id(batch) or own_id
+            shard_table.merge(shaped, lambda t, b: upsert.merge_replace(t, b, shard_keys), writer, batch_id)
             touched = shaped.select(*WINDOW_KEYS).distinct()
             totals = (
-                shard_table.read(version).join(touched, list(WINDOW_KEYS), "left_semi")
+                shard_table.read().join(touched, list(WINDOW_KEYS), "left_semi")
                 .groupBy(*WINDOW_KEYS).agg(F.sum("users").cast("bigint").alias("active_user_count"))
             )
-            table.merge(totals, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), version=version)
+            table.merge(totals, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), writer, batch_id)
         finally:
             shaped.unpersist()
 
@@ -295,7 +298,7 @@ def start_active_users(
     """
     stateful_settings(events.sparkSession)
     if exact:
-        shard_table = KeyedTable(table.spark, f"{table.path}-shards", WINDOW_KEYS + ("shard",), retain=table.retain)
+        shard_table = KeyedTable(table.spark, f"{table.path}-shards", WINDOW_KEYS + ("shard",))
         if not shard_table.exists():
             shard_table.create_empty(
                 "window_start timestamp_ntz, window_end timestamp_ntz, shard int, users bigint"
@@ -411,13 +414,34 @@ def start_feed_metrics(
 
 # -- progress -------------------------------------------------------------------
 
-def dropped_rows(query: StreamingQuery) -> list[tuple[str, int, int, int]]:
-    """Per batch: query name, batch id, input rows and rows dropped as too late.
+class DropCounts(StreamingQueryListener):
+    """Collects, for every batch, how many rows came too late.
 
-    Read from the query's progress reports, which Spark keeps on the driver.
+    A query itself remembers only its last reports, so register this with
+    ``spark.streams.addListener`` before the stream starts.
     """
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-        out.append((p.get("name") or "", int(p["batchId"]), int(p.get("numInputRows", 0)), dropped))
-    return out
+
+    def __init__(self) -> None:
+        self._rows: list[tuple[str, int, int, int]] = []
+        self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        self._rows.append((p.name or "", p.batchId, p.numInputRows, dropped))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def rows(self, *ended: StreamingQuery) -> list[tuple[str, int, int, int]]:
+        """Query name, batch id, input rows and dropped rows, once all reports of the ended queries are in."""
+        for query in ended:
+            if not self._ended[str(query.runId)].wait(60):
+                raise TimeoutError(f"no final report of stream {query.name}")
+        return list(self._rows)

@@ -7,7 +7,7 @@ import json
 
 from topic_rows import records
 
-from eventide.operators.ingest import REJECT_REASONS, parse_events, validate
+from eventide.operators.ingest import REJECT_REASONS, classify_records, parse_events, validate
 
 UTC = dt.timezone.utc
 
@@ -97,3 +97,18 @@ def test_every_record_once(spark, odd):
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= set(REJECT_REASONS) and "malformed_json" in reasons
     assert parse_events(raw).count() == raw.count()
+
+
+def test_only_one_whole_json_object_is_an_event(spark):
+    # Made-up payloads: a good one, and ways to break it.
+    good = '{"event_time":"2024-03-04T10:00:00Z","user_id":"a","event_type":"click"}'
+    broken = [f"{good} garbage", good + good, f"{good}]", good.replace('"', "'"), "NaN", f"[{good}]", f'{good}],[{{}}', "7", "", good[:-1]]
+    raw = spark.createDataFrame([(bytearray(p.encode()), 0, i) for i, p in enumerate([good, *broken])], "value binary, partition int, offset long")
+    found = {r.offset: r.reason for r in classify_records(raw).collect()}
+    assert found == {0: None} | {i + 1: "malformed_json" for i in range(len(broken))}
+
+
+def test_time_with_a_line_end_is_no_time(spark):
+    payload = b'{"event_time":"2024-03-04T10:00:00Z\\n","user_id":"a","event_type":"click"}'
+    raw = spark.createDataFrame([(bytearray(payload), 0, 0)], "value binary, partition int, offset long")
+    assert classify_records(raw).first().reason == "bad_time"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from eventide.operators import upsert
 from eventide.sources.keyed_table import KeyedTable
+from eventide.streaming.sinks import broadcast_limit
 
 KV = "k string, v bigint"
 
@@ -49,32 +50,51 @@ def test_newer_wins_in_any_order(spark):
     assert rows(upsert.merge_if_newer(a, newer, "user_id", "t")) == expected
 
 
-def test_keyed_table_replays_are_idempotent(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.createDataFrame([("a", 1)], KV))
+def _replace(t, b):
+    return upsert.merge_replace(t, b, ["k"])
 
-    def merge(t, b):
-        return upsert.merge_replace(t, b, ["k"])
 
+def test_keyed_table_skips_replayed_batches(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.createDataFrame([("a", 1)], KV))
     b1 = spark.createDataFrame([("a", 5), ("b", 2)], KV)
     b2 = spark.createDataFrame([("c", 3)], KV)
-    table.merge(b1, merge, version=1)
-    table.merge(b2, merge, version=2)
-    first = rows(table.read())
-    table.merge(b2, merge, version=2)  # the same batch replayed after a failure
-    assert rows(table.read()) == first == [("a", 5), ("b", 2), ("c", 3)]
-    assert table.committed_versions() == [0, 1, 2]
-    assert rows(table.read(0)) == [("a", 1)]
-
-
-def test_retained_snapshots(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", ["k"], retain=2).create(spark.createDataFrame([("a", 1)], KV))
-
-    def merge(t, b):
-        return upsert.merge_replace(t, b, ["k"])
-
-    for v in range(1, 5):
-        table.merge(spark.createDataFrame([(f"k{v}", v)], KV), merge, version=v)
-    assert table.committed_versions() == [3, 4]
-    assert rows(table.read()) == [("a", 1), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
-    table.merge(spark.createDataFrame([("k4", 4)], KV), merge, version=4)  # replay of the newest batch
-    assert rows(table.read()) == [("a", 1), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
+    table.merge(b1, _replace, "stream", 0)
+    assert table.merge(b2, _replace, "stream", 1) == 2
+    assert table.merge(b2, _replace, "stream", 1) == 2
+    assert rows(table.read()) == [("a", 5), ("b", 2), ("c", 3)]
+    assert len(table.commits()) == 3
+
+
+def test_new_stream_on_an_old_table_is_seen(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.createDataFrame([("a", 1)], KV))
+    for batch_id in range(3):
+        table.merge(spark.createDataFrame([("a", batch_id)], KV), _replace, "old", batch_id)
+    table.merge(spark.createDataFrame([("a", 9)], KV), _replace, "new", 0)
+    assert rows(table.read()) == [("a", 9)]
+
+
+def test_backfill_between_two_batches_stays(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.createDataFrame([("a", 1)], KV))
+    table.merge(spark.createDataFrame([("b", 1)], KV), _replace, "stream", 0)
+    table.merge(spark.createDataFrame([("c", 1)], KV), _replace)
+    table.merge(spark.createDataFrame([("d", 1)], KV), _replace, "stream", 1)
+    assert rows(table.read()) == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
+
+
+def test_merge_writes_only_changes_and_compacts(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.range(1000).selectExpr("cast(id as string) k", "id v"))
+    table.merge(spark.createDataFrame([("7", 70), ("x", 1)], "k string, v bigint"), _replace)
+    assert spark.read.parquet(table.commits()[-1].folder).count() == 2
+    before = rows(table.read())
+    table.compact()
+    assert len(before) == 1001 and rows(table.read()) == before
+
+
+def test_forbidden_broadcasts_stay_forbidden(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        assert broadcast_limit(spark) == -1
+    finally:
+        spark.conf.set(key, before)

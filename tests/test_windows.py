@@ -95,3 +95,15 @@ def test_hourly_rollup_equals_sum_of_minutes(spark, sf01):
     ).agg(F.sum("view_count").alias("view_count"))
     hours = windows.page_view_counts(ev, "1 hour").select("window_start", "page_url", "view_count")
     assert minutes.exceptAll(hours).count() == 0 and hours.exceptAll(minutes).count() == 0
+
+
+def test_wide_estimate_counts_the_empty_user_id(spark):
+    hour = dt.datetime(2024, 3, 4, 10, tzinfo=dt.timezone.utc)
+    for user, users in (("", {1}), (None, {0})):
+        ev = spark.createDataFrame([(hour, user)], "event_time timestamp, user_id string")
+        assert {r.active_user_count for r in windows.active_users_estimate_wide(ev).collect()} == users
+
+
+def test_unreachable_error_is_refused():
+    with pytest.raises(ValueError):
+        windows.lg_config_k(1e-5)
