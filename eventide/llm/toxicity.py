@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,9 +170,8 @@ def evidence(texts: list[str | None], model: tuple[np.ndarray, np.ndarray]) -> n
     return np.array([excess[own].mean() if size else 0.0 for own, size in zip(tokens, sizes)], np.float64)
 
 
-def with_evidence(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(doc_id, evidence, toxic) of (doc_id, text, toxic). The model has a fixed size and is sent to every executor."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def with_evidence(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """(doc_id, evidence, toxic) of (doc_id, text, toxic), by a model sent to every executor."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +221,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: Column) -> DataFra
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     taught = docs.filter("doc_id IS NOT NULL").filter(known).select("doc_id", "text")
     marks = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
-    model = learn(taught.filter(part > 0).join(marks, "doc_id"))
+    # The model's size is fixed by SLOTS.
+    model = docs.sparkSession.sparkContext.broadcast(learn(taught.filter(part > 0).join(marks, "doc_id")))
     curve_docs = with_evidence(taught.filter(part == 0).join(marks, "doc_id"), model)
     sample = curve_docs.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CURVE_ROWS).toArrow()
     slope, offset = fit_curve(np.log(sample["evidence"].to_numpy() + LEAST_EVIDENCE), sample["toxic"].to_numpy())
