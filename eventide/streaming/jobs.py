@@ -9,8 +9,8 @@ only adds the watermark, the output mode and the sink.
 Delivery guarantees per sink:
 
 - Parquet lake and other file sinks: exactly once (Spark's file sink log).
-- Keyed tables: exactly once in effect; a replayed batch rewrites the same
-  snapshot (see ``eventide.streaming.sinks``).
+- Keyed tables: exactly once in effect; the table skips a batch that it
+  already holds (see ``eventide.streaming.sinks``).
 - Kafka topics: at least once; a replayed batch may publish records twice.
 """
 
