@@ -97,7 +97,7 @@ def _split_http(content: bytes) -> tuple[bytes, memoryview]:
 def _member(headers: dict[str, object], block: bytes) -> bytes:
     """One WARC record as a gzip member."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     text = f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode()
     return packer.compress(text) + packer.compress(block) + packer.compress(b"\r\n\r\n") + packer.flush()
 
