@@ -168,6 +168,8 @@ def mark_revisits(records: DataFrame, rank: Column, least_bytes: int = 0) -> Dat
         .filter("record_id <> response")
         .select("record_id", "response")
     )
+    # Once written, their size is known, and the payloads need not move if it is small.
+    revisits = stored(revisits, "revisits")
     joined = records.drop("refers_to").join(revisits, "record_id", "left").withColumnRenamed("response", "refers_to")
     kind = F.when(F.col("refers_to").isNotNull(), "revisit").otherwise(F.col("type"))
     member = F.when(F.col("refers_to").isNull(), F.col("member"))
