@@ -4,8 +4,8 @@ Each function takes the current table and a batch and returns the table
 after the merge. They are joins on the key, so Spark shuffles both sides
 on it (or broadcasts the batch when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``) and never funnels rows through
-the driver. A merge replaces values and never adds to them, so applying
-the same batch twice gives the same table as applying it once.
+the driver. All but ``merge_add`` replace values and never add to them, so
+applying the same batch twice gives the same table as applying it once.
 """
 
 from __future__ import annotations
@@ -45,6 +45,15 @@ def merge_replace(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     )
 
 
+def merge_add(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the batch's values to the stored ones; a key in one of them keeps its values.
+
+    Each batch must be merged once only.
+    """
+    both = target.unionByName(batch.select(*target.columns))
+    return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in target.columns if c not in keys)).select(*target.columns)
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert batch rows whose key is absent; existing rows never change.
 

@@ -19,35 +19,19 @@ def ingest_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_validated(classified: DataFrame, out: str) -> None:
-    """Write clean events and quarantined records in one pass.
+    """Write clean events to ``out/clean`` and rejected records to ``out/quarantine``.
 
-    Both outputs come from a single parse of each record: the frame is
-    written once, partitioned by ``outcome`` (``clean`` or ``rejected``).
-    Clean rows keep the event columns; rejected rows keep their payload and
-    reason.
+    Each record is parsed once and kept until both are written.
     """
-    rejected = F.col("reason").isNotNull()
-    (
-        classified.select(
-            *EVENT_COLUMNS,
-            "partition",
-            "offset",
-            F.when(rejected, F.col("payload")).alias("payload"),
-            "reason",
-            F.when(rejected, F.lit("rejected")).otherwise(F.lit("clean")).alias("outcome"),
-        )
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(out)
-    )
+    kept = classified.persist()
+    kept.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).write.parquet(f"{out}/clean")
+    kept.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.parquet(f"{out}/quarantine")
+    kept.unpersist()
 
 
 def read_validated(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """``(clean events, quarantine)`` as written by ``write_validated``."""
-    both = spark.read.parquet(out)
-    clean = both.where(F.col("outcome") == "clean").select(*EVENT_COLUMNS)
-    quarantine = both.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
-    return clean, quarantine
+    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
 
 
 def validate_events(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -76,12 +76,16 @@ def insert_if_absent_pages(spark: SparkSession, tables: str, out: str | None = N
     return table.read()
 
 
+#: Doubled quotes inside quoted fields, and spaces as they are.
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table as CSV text with a header line.
 
     Times are written like SQL text (``yyyy-MM-dd HH:mm:ss`` plus a fraction
     only when it is nonzero); null is an empty field; a field holding a
-    comma or quote is quoted with doubled quotes; spaces are kept.
+    comma, quote or line break is quoted with doubled quotes; spaces are kept.
     """
     text = table.select(
         *[
@@ -89,22 +93,22 @@ def write_csv(table: DataFrame, path: str) -> None:
             for c in table.columns
         ]
     )
-    (
-        text.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    text.write.options(header=True, **CSV_FORMAT).csv(path)
+
+
+def read_csv_lines(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """The records of exported CSV files as text, one row each even if a field holds line breaks."""
+    schema = ", ".join(f"{c} string" for c in columns)
+    # Any mark for null will do that tells it from a quoted empty field.
+    records = spark.read.schema(schema).options(header=True, multiLine=True, nullValue="\x00", **CSV_FORMAT).csv(path)
+    return records.select(F.to_csv(F.struct(*columns), CSV_FORMAT).alias("line"))
 
 
 def export_results_csv(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Export the stored page-view table to CSV; return its data lines."""
     out = out or scratch_path(spark, "export")
     write_csv(stored_page_views(spark, tables).select(*CSV_COLUMNS), out)
-    header = ",".join(CSV_COLUMNS)
-    return spark.read.text(out).where(F.col("value") != F.lit(header)).select(F.col("value").alias("line"))
+    return read_csv_lines(spark, out, CSV_COLUMNS)
 
 
 def result_audit(spark: SparkSession, tables: str) -> DataFrame:

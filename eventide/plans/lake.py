@@ -23,9 +23,7 @@ ACTIVE_USER_KEYS = ("window_start", "window_end")
 SESSION_KEY = "user_id"
 
 
-def write_lake(
-    events_df: DataFrame, path: str, mode: str = "append", files_per_date: int | None = None
-) -> None:
+def write_lake(events_df: DataFrame, path: str, files_per_date: int | None = None) -> None:
     """Append typed events to a lake partitioned by ``event_date``.
 
     Rows without a date go to Spark's default partition and read back with
@@ -39,7 +37,7 @@ def write_lake(
     if files_per_date:
         bucket = F.pmod(F.xxhash64(*EVENT_COLUMNS[:4]), F.lit(int(files_per_date)))
         rows = rows.repartition(F.col("event_date"), bucket)
-    rows.write.mode(mode).partitionBy("event_date").parquet(path)
+    rows.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def read_lake_range(
@@ -56,7 +54,7 @@ def lake_inventory(spark: SparkSession, tables: str, path: str | None = None) ->
     the count needs no file listing on the driver.
     """
     path = path or scratch_path(spark, "lake")
-    write_lake(events(spark, tables), path, mode="overwrite")
+    write_lake(events(spark, tables), path)
     return inventory(read_lake(spark, path))
 
 

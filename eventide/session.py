@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,50 +21,50 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def restart_stable_watermarks(spark: SparkSession) -> None:
-    """Make late-row drops independent of where a stream was stopped.
-
-    By default a micro-batch drops late rows against the previous batch's
-    watermark, but the first batch after a restart uses the current one, so
-    a stopped and restarted query can drop rows an uninterrupted run keeps.
-    Using the current watermark in every batch gives the same drops either
-    way. (It rules out chaining several stateful operators in one query,
-    which no job here does.)
-    """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-
-
 HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless another store was chosen.
-
-    The default store holds every state row on the JVM heap; RocksDB keeps
-    it off-heap and on local disk, so open windows and sessions can outgrow
-    executor memory. A restarted query keeps the store its checkpoint
-    recorded, so this only affects new queries.
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that streams are started with.
+
+    - By default a micro-batch drops late rows against the previous batch's
+      watermark, but the first batch after a restart uses the current one, so
+      a stopped and restarted query can drop rows an uninterrupted run keeps.
+      Using the current watermark in every batch gives the same drops either
+      way. (It rules out chaining several stateful operators in one query,
+      which no job here does.)
+    - Tasks merge their rows into sessions before the shuffle, so a user
+      sending a large share of a micro-batch adds a few partial sessions per
+      task and not every event.
+    - State lives in RocksDB unless another store was chosen: the default
+      store holds every state row on the JVM heap. A restarted query keeps the
+      store its checkpoint recorded.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, HDFS_STATE_STORE) == HDFS_STATE_STORE:
-        spark.conf.set(key, ROCKSDB_STATE_STORE)
-
-
-def merge_sessions_before_shuffle(spark: SparkSession) -> None:
-    """Let each task merge its rows into sessions before the shuffle.
-
-    A user sending a large share of a micro-batch then contributes a few
-    partial sessions per task to the shuffle instead of every event.
-    """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-
-
-def stateful_settings(spark: SparkSession) -> None:
-    """Settings every stateful stream job applies before it starts."""
-    restart_stable_watermarks(spark)
-    prefer_rocksdb_state(spark)
-    merge_sessions_before_shuffle(spark)
+    settings = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    store = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(store, HDFS_STATE_STORE) == HDFS_STATE_STORE:
+        settings[store] = ROCKSDB_STATE_STORE
+    return settings
+
+
+@contextmanager
+def settings_during(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings inside the ``with`` block and put the session back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

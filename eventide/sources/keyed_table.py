@@ -16,6 +16,7 @@ merge does nothing, which makes a stream's replays harmless.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -54,7 +55,7 @@ class KeyedTable:
             name = status.getPath().getName()
             number, _, rest = name.partition("-")
             if number.isdigit() and fs.exists(path(status.getPath(), "_SUCCESS")):
-                kind, _, source = rest.partition("-")
+                kind, source, _ = rest.split("-")
                 found.append(Commit(int(number), kind, source, f"{self.path}/{name}"))
         return sorted(found)
 
@@ -82,8 +83,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, source: str = "") -> int:
         number = max((commit.number for commit in self.commits()), default=-1) + 1
-        # Overwriting only clears what a failed attempt at this very commit left.
-        rows.write.mode("overwrite").parquet(f"{self.path}/{number:012d}-{kind}-{source}")
+        # A name of its own keeps this commit apart from failed attempts and from other writers.
+        rows.write.parquet(f"{self.path}/{number:012d}-{kind}-{source}-{uuid.uuid4().hex[:8]}")
         return number
 
     def create(self, rows: DataFrame) -> KeyedTable:

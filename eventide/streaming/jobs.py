@@ -17,7 +17,6 @@ Delivery guarantees per sink:
 from __future__ import annotations
 
 import threading
-import uuid
 from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +26,10 @@ from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_
 from eventide.operators import quality, sessions, upsert, windows
 from eventide.operators.feed import add_processing_time, as_topic_records, encode_feed
 from eventide.operators.ingest import EVENT_COLUMNS, classify_records
-from eventide.session import stateful_settings
+from eventide.session import settings_during, stream_settings
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import ENRICHED_TOPIC
-from eventide.streaming.sinks import keyed_writer, stream_id
+from eventide.streaming.sinks import keyed_writer
 
 PAGE_VIEW_KEYS = ("window_start", "window_end", "page_url")
 WINDOW_KEYS = ("window_start", "window_end")
@@ -52,27 +51,25 @@ def _start(
     writer, checkpoint: str, trigger: dict | None, name: str | None,
     spark=None, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query; ``state_partitions`` sets its state partitions on a first start.
+    """Start a query, with the settings for stateful streams if ``spark`` is given.
 
-    Spark fixes a stream's state partition count from
-    ``spark.sql.shuffle.partitions`` when the query first starts and keeps
-    it in the checkpoint. The setting is applied only while the query
-    starts, so the caller's session is left as it was.
+    ``state_partitions`` sets the state partitions on a first start: Spark
+    takes them from ``spark.sql.shuffle.partitions`` and keeps them in the
+    checkpoint. A query copies the session's settings when it starts, so
+    they are applied only meanwhile and the caller's session stays as it was.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    if not state_partitions or spark is None:
+    if spark is None:
         return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
-    try:
+    settings = stream_settings(spark)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    with settings_during(spark, settings):
         return writer.start()
-    finally:
-        spark.conf.set(key, previous)
 
 
 def _stored_times(df: DataFrame) -> DataFrame:
@@ -211,7 +208,6 @@ def start_page_view_counts(
     totals, which replace the stored counts. Rows with a null URL are
     diverted. ``wrap`` may decorate the batch writer.
     """
-    stateful_settings(events.sparkSession)
     writer_fn = keyed_writer(
         table,
         lambda t, b: upsert.merge_replace(t, b, PAGE_VIEW_KEYS),
@@ -224,60 +220,28 @@ def start_page_view_counts(
     return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
-USER_SHARDS = 64
-
-
 def active_user_updates(
-    events: DataFrame, exact: bool = False, watermark: str = "2 minutes", rsd: float = windows.DEFAULT_RSD,
-    shards: int = USER_SHARDS,
+    events: DataFrame, exact: bool = False, watermark: str = "2 minutes", rsd: float = windows.DEFAULT_RSD
 ) -> DataFrame:
     """Running distinct users per 5-minute window sliding by a minute.
 
     Every event moves the watermark. The estimate keeps one fixed-size
-    sketch per window. The exact count keeps sets of users, split by a hash
-    of the user into ``shards`` groups per window, so no state row or task
-    holds all the users of a window; it emits ``users`` per (window,
-    ``shard``), which ``start_active_users`` sums per window.
+    sketch per window and emits the windows it changed. The exact form keeps
+    one small state row per (window, user), so a busy window is spread over
+    all tasks; it emits each pair once, when the user is first seen there.
     """
     timed = windows.timed(events).withWatermark("event_time", watermark)
     window = F.window("event_time", "5 minutes", "1 minute").alias("window")
     if exact:
-        shard = F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard")
-        return (
-            timed.groupBy(window, shard)
-            .agg(F.size(F.collect_set("user_id")).cast("bigint").alias("users"))
-            .select(*windows.flatten_window(), "shard", "users")
-        )
+        pairs = timed.select(window, "user_id").dropDuplicates(["window", "user_id"])
+        return pairs.select(*windows.flatten_window(), "user_id")
     agg = F.approx_count_distinct("user_id", rsd).cast("bigint")
     return timed.groupBy(window).agg(agg.alias("active_user_count")).select(*windows.flatten_window(), "active_user_count")
 
 
-def shard_counts_writer(table: KeyedTable, shard_table: KeyedTable):
-    """Merge per-shard user counts, then re-sum the windows a batch touched.
-
-    A replayed batch finds its shard counts in place and only writes the
-    totals that are missing.
-    """
-    shard_keys = WINDOW_KEYS + ("shard",)
-    own_id = uuid.uuid4().hex
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shaped = _stored_times(batch).persist()
-        try:
-            if shaped.isEmpty():
-                return
-            writer = stream_id(batch) or own_id
-            shard_table.merge(shaped, lambda t, b: upsert.merge_replace(t, b, shard_keys), writer, batch_id)
-            touched = shaped.select(*WINDOW_KEYS).distinct()
-            totals = (
-                shard_table.read().join(touched, list(WINDOW_KEYS), "left_semi")
-                .groupBy(*WINDOW_KEYS).agg(F.sum("users").cast("bigint").alias("active_user_count"))
-            )
-            table.merge(totals, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), writer, batch_id)
-        finally:
-            shaped.unpersist()
-
-    return write
+def _new_users(pairs: DataFrame) -> DataFrame:
+    """Users first seen in this batch, per window."""
+    return _stored_times(pairs.groupBy(*WINDOW_KEYS).agg(F.count("user_id").alias("active_user_count")))
 
 
 def start_active_users(
@@ -288,26 +252,20 @@ def start_active_users(
     watermark: str = "2 minutes",
     trigger: dict | None = None,
     name: str | None = "active_users",
-    shards: int = USER_SHARDS,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the keyed active-user table up to date (update mode, upsert).
 
-    The exact count also keeps a table of per-shard counts next to
-    ``table`` (same path plus ``-shards``).
+    Estimates replace stored ones. The exact count adds each batch's new
+    users to the stored count, which is safe because the table skips a batch
+    that it already holds; it therefore needs a table and a checkpoint that
+    were started together.
     """
-    stateful_settings(events.sparkSession)
     if exact:
-        shard_table = KeyedTable(table.spark, f"{table.path}-shards", WINDOW_KEYS + ("shard",))
-        if not shard_table.exists():
-            shard_table.create_empty(
-                "window_start timestamp_ntz, window_end timestamp_ntz, shard int, users bigint"
-            )
-        writer_fn = shard_counts_writer(table, shard_table)
+        writer_fn = keyed_writer(table, lambda t, b: upsert.merge_add(t, b, WINDOW_KEYS), prepare=_new_users)
     else:
         writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
-    updates = active_user_updates(events, exact, watermark, shards=shards)
-    writer = updates.writeStream.outputMode("update").foreachBatch(writer_fn)
+    writer = active_user_updates(events, exact, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
     return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
@@ -352,7 +310,6 @@ def start_user_sessions(
     A batch may close several sessions of one user; the latest is kept,
     and it replaces the stored one only if it is newer.
     """
-    stateful_settings(events.sparkSession)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return _stored_times(sessions.latest_per_user(batch))
@@ -368,7 +325,6 @@ def start_user_sessions(
 
 def closed_activity_sessions(events: DataFrame, gap: str = "15 minutes", watermark: str = "15 minutes") -> DataFrame:
     """Inactivity sessions of any event type, emitted once closed."""
-    stateful_settings(events.sparkSession)
     timed = (
         events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
         .withWatermark("event_time", watermark)
@@ -406,7 +362,6 @@ def start_feed_metrics(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-minute feed metrics in a keyed table (update mode, upsert)."""
-    stateful_settings(decoded.sparkSession)
     writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     writer = feed_metric_updates(decoded, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
     return _start(writer, checkpoint, trigger, name, decoded.sparkSession, state_partitions)

@@ -27,7 +27,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.events import SESSION_START, duration_micros
 from eventide.operators.sessions import markers
-from eventide.session import stateful_settings
 
 # The pairing code travels to executors by value, so Python workers need
 # not have this package installed.
@@ -107,7 +106,6 @@ def paired_session_stream(events: DataFrame, timeout: str = "15 minutes") -> Dat
     The watermark delay equals the timeout; markers without a user are left
     out. Append mode: every start is emitted exactly once.
     """
-    stateful_settings(events.sparkSession)
     timeout_us = duration_micros(timeout)
     m = (
         markers(events).where(F.col("user_id").isNotNull())

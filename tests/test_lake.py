@@ -13,7 +13,7 @@ from eventide.sources.lake import read_lake, read_lake_range
 
 def test_lake_round_trip_and_inventory(spark, odd, scratch):
     ev = events(spark, odd)
-    write_lake(ev, f"{scratch}/lake", mode="overwrite")
+    write_lake(ev, f"{scratch}/lake")
     lake = read_lake(spark, f"{scratch}/lake").select(*ev.columns)
     assert lake.exceptAll(ev).count() == 0 and ev.exceptAll(lake).count() == 0
     inv = inventory(read_lake(spark, f"{scratch}/lake"))
@@ -23,7 +23,7 @@ def test_lake_round_trip_and_inventory(spark, odd, scratch):
 
 
 def test_range_read_prunes_and_excludes_null_dates(spark, odd, scratch):
-    write_lake(events(spark, odd), f"{scratch}/lake", mode="overwrite")
+    write_lake(events(spark, odd), f"{scratch}/lake")
     got = read_lake_range(spark, f"{scratch}/lake", "2024-03-05", "2024-03-06")
     dates = {r.event_date for r in got.select("event_date").distinct().collect()}
     assert dates <= {dt.date(2024, 3, 5), dt.date(2024, 3, 6)} and dates
@@ -43,7 +43,7 @@ def test_merged_schema(spark, scratch):
 
 def test_compacted_lake_keeps_every_row(spark, odd, scratch):
     ev = events(spark, odd)
-    write_lake(ev, f"{scratch}/lake", mode="overwrite", files_per_date=2)
+    write_lake(ev, f"{scratch}/lake", files_per_date=2)
     lake = read_lake(spark, f"{scratch}/lake")
     assert lake.select(*ev.columns).exceptAll(ev).count() == 0 and ev.exceptAll(lake.select(*ev.columns)).count() == 0
     assert inventory(lake).where(F.col("file_count") > 2).count() == 0

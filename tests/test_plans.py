@@ -35,7 +35,7 @@ def test_sessions_parse_once(spark, sf001):
 
 
 def test_lake_range_prunes_partitions_and_columns(spark, odd, scratch):
-    lake.write_lake(typed_events(spark, odd), f"{scratch}/lake", mode="overwrite")
+    lake.write_lake(typed_events(spark, odd), f"{scratch}/lake")
     df = in_date_range(read_lake(spark, f"{scratch}/lake"), "2024-03-05", "2024-03-05").select("user_id")
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(event_date" in plan

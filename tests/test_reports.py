@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators import quality, reports
-from eventide.plans.keyed import write_csv
+from eventide.plans.keyed import read_csv_lines, write_csv
 
 
 def test_top_k_per_group_matches_plain_ranking(spark):
@@ -36,6 +36,13 @@ def test_csv_export(spark, scratch):
     assert "2024-03-04 12:00:00.5,2024-03-04 12:00:00, /sp ,3" in lines
 
 
+def test_csv_lines_keep_line_breaks_within_a_record(spark, scratch):
+    urls = ["/a\nb", '/q"\n,', "", None, " /sp "]
+    write_csv(spark.createDataFrame([(u, i) for i, u in enumerate(urls)], "page_url string, n int").coalesce(1), f"{scratch}/csv")
+    lines = {r.line for r in read_csv_lines(spark, f"{scratch}/csv", ("page_url", "n")).collect()}
+    assert lines == {'"/a\nb",0', '"/q""\n,",1', '"",2', ",3", " /sp ,4"}
+
+
 def test_page_view_audit(spark):
     ddl = "window_start timestamp_ntz, window_end timestamp_ntz, page_url string, view_count bigint"
     t = dt.datetime(2024, 3, 4, 12, 0)

@@ -169,9 +169,21 @@ def test_command_line_app(spark, sf001, scratch):
 def test_exact_active_users_stream_single_batch_equals_batch(spark, sf001, scratch):
     table = KeyedTable(spark, f"{scratch}/t", jobs.WINDOW_KEYS).create_empty(jobs.ACTIVE_USER_SCHEMA)
     stream = parse_events(read_topic_stream(spark, sf001, glob="activity_messages.parquet"))
-    run(jobs.start_active_users(stream, table, f"{scratch}/cp", exact=True, trigger=ONCE, shards=4))
+    run(jobs.start_active_users(stream, table, f"{scratch}/cp", exact=True, trigger=ONCE))
     got = table.read().select(
         F.col("window_start").cast("timestamp"), F.col("window_end").cast("timestamp"), "active_user_count"
     )
     expected = windows.active_users_exact(events(spark, sf001))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_exact_active_users_stream_counts_a_user_once_over_batches(spark, scratch):
+    first = [(at(12, 0), "a", "/", "page_view"), (at(12, 0), None, "/", "page_view")]
+    second = [(at(12, 0, 30), "a", "/", "page_view"), (at(12, 0, 40), "b", "/", "page_view"), (at(12, 4), "c", "/", "page_view")]
+    write_batches(spark, f"{scratch}/in", [first, second])
+    table = KeyedTable(spark, f"{scratch}/t", jobs.WINDOW_KEYS).create_empty(jobs.ACTIVE_USER_SCHEMA)
+    before = spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple")
+    run(jobs.start_active_users(stream_events(spark, f"{scratch}/in"), table, f"{scratch}/cp", exact=True, trigger=ONCE))
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == before
+    got = {r.window_start.strftime("%H:%M"): r.active_user_count for r in table.read().collect()}
+    assert got == {"11:56": 2, "11:57": 2, "11:58": 2, "11:59": 2, "12:00": 3, "12:01": 1, "12:02": 1, "12:03": 1, "12:04": 1}
