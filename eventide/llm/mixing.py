@@ -59,6 +59,12 @@ def _unit(*columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
+def _rows_before(group: list[str], order: str) -> Column:
+    """The sum of ``rows`` over earlier entries of the group."""
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("rows").over(earlier), F.lit(0))
+
+
 def take_copies(docs: DataFrame, size: Column, seed: int = 0, **targets) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to documents.
 
@@ -81,9 +87,14 @@ def take_copies(docs: DataFrame, size: Column, seed: int = 0, **targets) -> Data
     part = ["__source", "size", "__slice"]
     counts = stored(rows.groupBy("source", *part).agg(F.count("*").alias("rows")), "mix-counts")
     totals = counts.groupBy("source", "__source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
-    before = Window.partitionBy("__source").orderBy("size", "__slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*part, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__start")).join(
-        source_targets(totals, **targets).drop("source"), "__source"
+    # First the sizes of a source are placed, then the slices of a size, so no task sees all parts of a source.
+    sizes = counts.groupBy("__source", "size").agg(F.sum("rows").alias("rows"))
+    firsts = sizes.select("__source", "size", _rows_before(["__source"], "size").alias("__first"))
+    starts = (
+        counts.select(*part, _rows_before(["__source", "size"], "__slice").alias("__before"))
+        .join(firsts, ["__source", "size"])
+        .select(*part, (F.col("__first") + F.col("__before")).alias("__start"))
+        .join(source_targets(totals, **targets).drop("source"), "__source")
     )
     order = Window.partitionBy(*part).orderBy("__tie", *(["doc_id"] if "doc_id" in docs.columns else []))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
