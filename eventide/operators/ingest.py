@@ -130,3 +130,19 @@ def validate(raw: DataFrame, carry: Sequence[str] = ("partition", "offset")) ->
     """
     classified = classify_records(raw, carry)
     return clean_events(classified), rejected_records(classified, carry)
+
+
+def deduplicate(events: DataFrame) -> DataFrame:
+    """Each event once, though producers resend records.
+
+    ``events`` carry ``value``, ``timestamp``, ``partition`` and ``offset`` of
+    their record. Of records with the same value bytes, the first to arrive is
+    kept, and ``copies`` counts them all. Events without a time can't be told
+    apart, so each is kept. A payload sent very often is reduced before the
+    shuffle.
+    """
+    timed = F.col("event_time").isNotNull()
+    same = [F.when(timed, F.col("value")).alias("_value"), F.when(~timed, F.struct("partition", "offset")).alias("_place")]
+    first = F.min(F.struct("timestamp", "partition", "offset", *EVENT_COLUMNS)).alias("_first")
+    kept = events.groupBy(*same).agg(first, F.count(F.lit(1)).alias("copies"))
+    return kept.select("_first.partition", "_first.offset", *(f"_first.{c}" for c in EVENT_COLUMNS), "copies")

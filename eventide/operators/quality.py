@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.events import KNOWN_EVENT_TYPES, duration_micros, epoch_seconds_between, seconds_between
@@ -167,3 +167,60 @@ def rejects_per_minute(rejected: DataFrame, arrival: str = "arrival") -> DataFra
         rejected.groupBy(F.window(arrival, "1 minute").start.alias("window_start"), "reason")
         .agg(F.count(F.lit(1)).alias("rejects"))
     )
+
+
+def watermark_lag(events: DataFrame, arrival: str = "timestamp", delay: str = "2 minutes") -> DataFrame:
+    """How far the watermark trails each arrival minute, and the events behind it.
+
+    The watermark is the latest event time among all records that arrived by
+    the end of the minute, minus ``delay``. ``behind_events`` are the minute's
+    events at or before the watermark of the last earlier minute with arrivals.
+
+    Events are reduced to their minute and time first, and both steps below use
+    that result. The running maximum is taken over one row per minute.
+    """
+    minute = F.window(arrival, "1 minute").start.alias("window_start")
+    times = events.groupBy(minute, "event_time").agg(F.count(F.lit(1)).alias("n"))
+    per_minute = times.groupBy("window_start").agg(
+        F.coalesce(F.sum(F.when(F.col("event_time").isNotNull(), F.col("n"))), F.lit(0)).alias("events"),
+        F.max("event_time").alias("latest"),
+    )
+    in_order = Window.orderBy("window_start")
+    watermark = F.timestamp_micros(F.unix_micros(F.max("latest").over(in_order)) - duration_micros(delay))
+    marked = per_minute.select("window_start", "events", watermark.alias("watermark")).withColumn(
+        "previous", F.lag("watermark").over(in_order)
+    )
+    behind = (
+        times.join(marked.select("window_start", "previous"), "window_start")
+        .where(F.col("event_time") <= F.col("previous"))
+        .groupBy("window_start")
+        .agg(F.sum("n").alias("behind_events"))
+    )
+    minute_end = F.unix_micros("window_start") + duration_micros("1 minute")
+    return marked.join(behind, "window_start", "left").select(
+        "window_start",
+        "events",
+        "watermark",
+        ((minute_end - F.unix_micros("watermark")) / 1e6).alias("lag_seconds"),
+        F.coalesce("behind_events", F.lit(0)).alias("behind_events"),
+    )
+
+
+def reconcile_counts(stored: DataFrame, recount: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Keys on which a stored table and a recount disagree.
+
+    ``missing`` keys are only in the recount, ``unexpected`` ones only in the
+    stored table, and ``different`` ones in both with another or no stored count.
+    """
+    ours = stored.select(*keys, F.struct(F.col(count).alias("n")).alias("stored"))
+    fresh = recount.select(*keys, F.struct(F.col(count).alias("n")).alias("fresh"))
+    status = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("fresh").isNull(), "unexpected")
+        .when(~F.col("stored.n").eqNullSafe(F.col("fresh.n")), "different")
+    )
+    return (
+        ours.join(fresh, list(keys), "full")
+        .select(*keys, status.alias("status"), F.col("stored.n").alias("stored_count"), F.col("fresh.n").alias("recounted_count"))
+        .where(F.col("status").isNotNull())
+    )

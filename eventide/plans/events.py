@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import quality
-from eventide.operators.ingest import EVENT_COLUMNS, classify_records
+from eventide.operators.ingest import EVENT_COLUMNS, classify_records, deduplicate
 from eventide.plans.common import events, raw_records
 from eventide.session import scratch_path
 
@@ -64,3 +64,13 @@ def rejects_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     classified = classify_records(raw_records(spark, tables), carry=("partition", "offset", "timestamp"))
     rejected = classified.where(F.col("reason").isNotNull()).withColumnRenamed("timestamp", "arrival")
     return quality.rejects_per_minute(rejected)
+
+
+def deduplicated_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed events with resent records counted once, and how many records each stands for."""
+    return deduplicate(events(spark, tables, carry=("value", "timestamp", "partition", "offset")))
+
+
+def watermark_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the 2-minute watermark trails each arrival minute, and the events behind it."""
+    return quality.watermark_lag(events(spark, tables, carry=("timestamp",)))

@@ -356,6 +356,62 @@ GROUP BY ALL ORDER BY window_start DESC, window_end DESC LIMIT 5"""
 MINUTE_HISTOGRAM = """
 SELECT CAST(minute(window_start) AS INTEGER) AS minute, count(*) AS records FROM stored_page_views GROUP BY ALL"""
 
+USER_RETENTION = EVENTS_CTE + """,
+  active AS (
+    SELECT user_id, CAST(event_time AS DATE) AS day FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+    UNION
+    SELECT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) FROM activity_lake
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+  users AS (SELECT user_id, min(day) AS cohort_date FROM active GROUP BY user_id),
+  sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM users GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number, count(*) AS active_users, cohort_size,
+       count(*) / cohort_size AS retention
+FROM active JOIN users USING (user_id) JOIN sizes USING (cohort_date)
+GROUP BY cohort_date, day, cohort_size"""
+
+PAGE_TRANSITIONS = EVENTS_CTE + """,
+  views AS (SELECT DISTINCT user_id, event_time, page_url FROM ev
+            WHERE event_type = 'page_view' AND event_time IS NOT NULL AND user_id IS NOT NULL AND page_url IS NOT NULL),
+  moves AS (SELECT user_id, page_url AS from_page, lead(page_url) OVER w AS to_page,
+                   epoch_us(lead(event_time) OVER w) - epoch_us(event_time) AS stay
+            FROM views WINDOW w AS (PARTITION BY user_id ORDER BY event_time, page_url))
+SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT user_id) AS users, avg(stay) / 1e6 AS avg_seconds
+FROM moves WHERE stay <= 900000000
+GROUP BY from_page, to_page"""
+
+DEDUPLICATED_EVENTS = EVENTS_CTE.replace("SELECT *,", "SELECT *, CASE WHEN event_time IS NULL THEN NULL ELSE payload END AS same,") + """
+SELECT "partition", "offset", event_time, user_id, page_url, event_type, event_date, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY same ORDER BY arrival, "partition", "offset") AS place,
+         CASE WHEN same IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY same) END AS copies
+  FROM ev)
+WHERE place = 1 OR same IS NULL"""
+
+WATERMARK_LAG = EVENTS_CTE + """,
+  minutes AS (SELECT date_trunc('minute', arrival AT TIME ZONE 'UTC') AS window_start, count(event_time) AS events,
+                     max(event_time) AS latest
+              FROM ev GROUP BY ALL),
+  marks AS (SELECT window_start, events, max(latest) OVER (ORDER BY window_start) - INTERVAL 2 MINUTE AS watermark
+            FROM minutes),
+  rows AS (SELECT *, lag(watermark) OVER (ORDER BY window_start) AS previous FROM marks)
+SELECT window_start, events, watermark,
+       (epoch_us(window_start + INTERVAL 1 MINUTE) - epoch_us(watermark)) / 1e6 AS lag_seconds,
+       (SELECT count(*) FROM ev WHERE date_trunc('minute', arrival AT TIME ZONE 'UTC') = rows.window_start
+                                  AND event_time <= rows.previous) AS behind_events
+FROM rows"""
+
+RECONCILE_PAGE_VIEWS = """
+WITH recount AS (SELECT * FROM (""" + PAGE_VIEW_COUNTS + """
+  ) WHERE page_url IS NOT NULL)
+SELECT window_start, window_end, page_url, 'missing' AS status, NULL AS stored_count, view_count AS recounted_count
+FROM recount ANTI JOIN stored_page_views USING (window_start, window_end, page_url)
+UNION ALL
+SELECT window_start, window_end, page_url, 'unexpected', view_count, NULL
+FROM stored_page_views ANTI JOIN recount USING (window_start, window_end, page_url)
+UNION ALL
+SELECT window_start, window_end, page_url, 'different', s.view_count, r.view_count
+FROM stored_page_views s JOIN recount r USING (window_start, window_end, page_url)
+WHERE s.view_count IS DISTINCT FROM r.view_count"""
+
 # Expected SQL per job name.
 BY_JOB = {
     "ingest_events": INGEST_EVENTS,
@@ -397,4 +453,9 @@ BY_JOB = {
     "result_row_counts": RESULT_ROW_COUNTS,
     "urls_per_window": URLS_PER_WINDOW,
     "minute_histogram": MINUTE_HISTOGRAM,
+    "user_retention": USER_RETENTION,
+    "page_transitions": PAGE_TRANSITIONS,
+    "deduplicated_events": DEDUPLICATED_EVENTS,
+    "watermark_lag": WATERMARK_LAG,
+    "reconcile_page_views": RECONCILE_PAGE_VIEWS,
 }

@@ -154,3 +154,9 @@ def urls_per_window(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
 def minute_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Stored page-view rows per minute of the hour of their window start."""
     return reports.minute_histogram(stored_page_views(spark, tables))
+
+
+def reconcile_page_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys of the stored page-view table that a recount of the raw events contradicts."""
+    recount = page_view_batch(windows.page_view_counts(events(spark, tables)))
+    return quality.reconcile_counts(stored_page_views(spark, tables), recount, PAGE_VIEW_KEYS, "view_count")

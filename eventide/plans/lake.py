@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.events import utc_wall_time
@@ -66,6 +66,59 @@ def inventory(lake_df: DataFrame) -> DataFrame:
     )
 
 
+def _contents(lake_df: DataFrame) -> DataFrame:
+    """Rows, files, bytes and an order-free checksum of the rows, per ``event_date``."""
+    per_file = lake_df.groupBy("event_date", F.col("_metadata.file_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("_metadata.file_size").alias("bytes"),
+        F.sum(F.xxhash64(*EVENT_COLUMNS).cast("decimal(38,0)")).alias("checksum"),
+    )
+    return per_file.groupBy("event_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("bytes").alias("bytes"),
+        F.sum("checksum").alias("checksum"),
+    )
+
+
+def compact(spark: SparkSession, path: str, target: str, small: int = 128 << 20, file_bytes: int = 64 << 20) -> DataFrame:
+    """Rewrite a lake's many small files as few large ones in the new folder ``target``.
+
+    A date of up to ``small`` bytes gets one file; a larger one gets at most one
+    per started ``file_bytes`` and never more than it had. Each output file is
+    one task's work, so no date is held by a single task because it is large.
+    The old lake stays as it is. An error is raised if the rows of any date
+    differ afterwards; only after success should readers move to ``target``.
+    Returns ``event_date, row_count, files_before, files_after``.
+    """
+    source = read_lake(spark, path)
+    # One row per calendar date, whatever the lake holds, so one task can number the files.
+    wanted = F.when(F.col("bytes") <= small, F.lit(1)).otherwise(
+        F.least("files", F.greatest(F.lit(1), F.floor(F.col("bytes") / file_bytes)))
+    )
+    before = _contents(source).withColumn("wanted", wanted.cast("int")).persist()
+    total = before.agg(F.sum("wanted")).first()[0] or 1
+    upto = F.sum("wanted").over(Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0))
+    files = before.select(F.col("event_date").alias("date"), "wanted", (upto - F.col("wanted")).alias("first"))
+    place = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("wanted"))
+    rows = source.select(*EVENT_COLUMNS, F.col("_metadata").alias("_metadata"))
+    (
+        rows.join(F.broadcast(files), F.col("event_date").eqNullSafe(F.col("date")))
+        .repartitionById(int(total), (F.col("first") + place).cast("int"))
+        .select(*EVENT_COLUMNS)
+        .write.partitionBy("event_date")
+        .parquet(target)
+    )
+    after = _contents(read_lake(spark, target)).persist()
+    same = ["event_date", "row_count", "checksum"]
+    if not (before.select(*same).exceptAll(after.select(*same)).isEmpty() and before.count() == after.count()):
+        raise RuntimeError(f"rows were lost or doubled while compacting {path}; {target} must not be used")
+    old = before.select(F.col("event_date").alias("date"), F.col("files").alias("files_before"))
+    return after.join(old, F.col("event_date").eqNullSafe(F.col("date"))).select(
+        "event_date", "row_count", "files_before", F.col("files").alias("files_after")
+    )
+
+
 def page_views_from_lake(spark: SparkSession, tables: str) -> DataFrame:
     """Page views per URL per minute recomputed from the lake."""
     return windows.page_view_counts(lake(spark, tables), "1 minute")

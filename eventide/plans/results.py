@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import quality, reports, sessions, windows
-from eventide.plans.common import events
+from eventide.operators import behaviour, quality, reports, sessions, windows
+from eventide.plans.common import events, lake
 
 
 def page_view_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,3 +96,14 @@ def paired_session_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 def session_duration_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions per day with negative, zero and over-an-hour durations."""
     return quality.session_duration_audit(user_sessions(spark, tables))
+
+
+def user_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Users per first-seen day who came back on each later day, over the lake and the raw topic."""
+    seen = ("event_time", "user_id")
+    return behaviour.retention(lake(spark, tables).select(*seen).unionByName(events(spark, tables).select(*seen)))
+
+
+def page_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """How often users go from one page to the next within 15 minutes, and after how long."""
+    return behaviour.page_transitions(events(spark, tables), "15 minutes")

@@ -26,7 +26,8 @@ def test_matches_reference_sql(spark, sf01, name):
     "name", ["ingest_events", "validate_events", "page_view_counts", "active_users_exact", "user_sessions",
              "paired_sessions", "activity_sessions", "sessions_from_lake", "upsert_page_view_counts",
              "upsert_latest_sessions", "result_audit", "result_audit_sessions", "late_arrivals",
-             "feed_metrics", "export_results_csv", "backfill_results_from_lake"]
+             "feed_metrics", "export_results_csv", "backfill_results_from_lake", "user_retention",
+             "page_transitions", "deduplicated_events", "watermark_lag", "reconcile_page_views"]
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = canonical_rows(spark_rows(JOBS[name](spark, odd)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eventide.plans.common import events
-from eventide.plans.lake import inventory, write_lake
+from eventide.plans.lake import compact, inventory, write_lake
 from eventide.sources.lake import read_lake, read_lake_range
 
 
@@ -41,9 +41,30 @@ def test_merged_schema(spark, scratch):
     assert sorted((r.user_id, r.extra) for r in merged.collect()) == [("u", None), ("v", "x")]
 
 
-def test_compacted_lake_keeps_every_row(spark, odd, scratch):
+def test_files_per_date_bounds_files_and_keeps_rows(spark, odd, scratch):
     ev = events(spark, odd)
     write_lake(ev, f"{scratch}/lake", files_per_date=2)
     lake = read_lake(spark, f"{scratch}/lake")
     assert lake.select(*ev.columns).exceptAll(ev).count() == 0 and ev.exceptAll(lake.select(*ev.columns)).count() == 0
     assert inventory(lake).where(F.col("file_count") > 2).count() == 0
+
+
+def test_compaction_merges_files_and_keeps_rows(spark, odd, scratch):
+    ev = events(spark, odd)
+    for _ in range(3):
+        write_lake(ev, f"{scratch}/lake")
+    first = {r.event_date: r for r in compact(spark, f"{scratch}/lake", f"{scratch}/once").collect()}
+    assert None in first and all(r.files_after == 1 and r.files_before >= 3 for r in first.values())
+    before = read_lake(spark, f"{scratch}/lake").select(*ev.columns)
+    after = read_lake(spark, f"{scratch}/once").select(*ev.columns)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    again = {r.event_date: r for r in compact(spark, f"{scratch}/once", f"{scratch}/twice").collect()}
+    assert all((again[d].row_count, again[d].files_after) == (r.row_count, 1) for d, r in first.items())
+
+
+def test_compaction_splits_large_dates(spark, odd, scratch):
+    for _ in range(3):
+        write_lake(events(spark, odd), f"{scratch}/lake")
+    sizes = compact(spark, f"{scratch}/lake", f"{scratch}/out", small=0, file_bytes=500).collect()
+    assert max(r.files_after for r in sizes) > 1
+    assert all(r.files_after <= r.files_before for r in sizes)
