@@ -30,8 +30,9 @@ def write_validated(classified: DataFrame, out: str) -> None:
 
 
 def read_validated(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """``(clean events, quarantine)`` as written by ``write_validated``."""
-    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
+    """``(clean events, quarantine)`` as written by ``write_validated`` or the validating stream."""
+    files = spark.read.option("recursiveFileLookup", True)
+    return files.parquet(f"{out}/clean"), files.parquet(f"{out}/quarantine")
 
 
 def validate_events(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -25,11 +25,11 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from eventide.functions.events import SESSION_END, SESSION_START, epoch_seconds_between, utc_wall_time
 from eventide.operators import quality, sessions, upsert, windows
 from eventide.operators.feed import add_processing_time, as_topic_records, encode_feed
-from eventide.operators.ingest import EVENT_COLUMNS, classify_records
+from eventide.operators.ingest import EVENT_COLUMNS
 from eventide.session import settings_during, stream_settings
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import ENRICHED_TOPIC
-from eventide.streaming.sinks import keyed_writer
+from eventide.streaming.sinks import keyed_writer, validated_writer
 
 PAGE_VIEW_KEYS = ("window_start", "window_end", "page_url")
 WINDOW_KEYS = ("window_start", "window_end")
@@ -140,24 +140,12 @@ def start_feed(
 def start_validated(
     raw: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = "validated"
 ) -> StreamingQuery:
-    """Validate records; clean events and quarantine go to one output.
+    """Validate records: clean events go to ``path/clean``, rejected records to ``path/quarantine``.
 
-    Rows are written partitioned by ``outcome`` (``clean``/``rejected``), so
-    each record is parsed once and lands in exactly one of the two, with
-    the file sink's exactly-once guarantee.
+    Each record is parsed once and lands in exactly one of the two, also when
+    a batch is replayed. ``eventide.plans.events.read_validated`` reads both.
     """
-    classified = classify_records(raw)
-    rejected = F.col("reason").isNotNull()
-    out = classified.select(
-        *EVENT_COLUMNS,
-        "partition",
-        "offset",
-        F.when(rejected, F.col("payload")).alias("payload"),
-        "reason",
-        F.when(rejected, F.lit("rejected")).otherwise(F.lit("clean")).alias("outcome"),
-    )
-    writer = out.writeStream.format("parquet").option("path", path).partitionBy("outcome").outputMode("append")
-    return _start(writer, checkpoint, trigger, name)
+    return _start(raw.writeStream.foreachBatch(validated_writer(path)), checkpoint, trigger, name)
 
 
 def start_file_sink(

@@ -16,6 +16,7 @@ from eventide.operators import sessions, windows
 from eventide.operators.feed import decode_feed
 from eventide.operators.ingest import parse_events
 from eventide.plans.common import events, raw_records
+from eventide.plans.events import ingest_events, read_validated, validate_events
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import read_topic, read_topic_stream
 from eventide.streaming import app, jobs
@@ -187,3 +188,17 @@ def test_exact_active_users_stream_counts_a_user_once_over_batches(spark, scratc
     assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == before
     got = {r.window_start.strftime("%H:%M"): r.active_user_count for r in table.read().collect()}
     assert got == {"11:56": 2, "11:57": 2, "11:58": 2, "11:59": 2, "12:00": 3, "12:01": 1, "12:02": 1, "12:03": 1, "12:04": 1}
+
+
+def test_validated_stream_keeps_clean_events_and_quarantine_apart(spark, odd, scratch):
+    raw_records(spark, odd).write.parquet(f"{scratch}/in")
+    for start in ("first", "second"):
+        stream = read_topic_stream(spark, f"{scratch}/in")
+        run(jobs.start_validated(stream, f"{scratch}/out", f"{scratch}/{start}", trigger=ONCE))
+    clean, quarantine = read_validated(spark, f"{scratch}/out")
+    rejected = validate_events(spark, odd)
+    # The second start has a new checkpoint, so it adds every record again.
+    assert quarantine.exceptAll(rejected.unionAll(rejected)).count() == 0
+    assert quarantine.count() == 2 * rejected.count() > 0
+    assert clean.columns == ingest_events(spark, odd).columns
+    assert clean.count() + quarantine.count() == 2 * raw_records(spark, odd).count()
