@@ -7,17 +7,20 @@ weighs little. A word speaks against a document as far as the toxic model
 explains it better than chance allows; a document's evidence is the mean over
 its words, so long and short texts compare. A logistic curve, fitted on labelled
 documents that the counts did not see, turns the evidence into a score.
+
+The models are tables that grow with the words of the corpus. Each distinct word
+is weighed once, and the weights are joined to the words of each document.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +36,8 @@ CLASS_DISCOUNT = 2.0
 SHARED_DISCOUNT = 0.75
 #: Log-likelihood ratio that a word must exceed to count.
 LEAST_RATIO = 2.0
-#: The model is a pair of arrays with this many places, whatever the corpus holds.
-SLOTS = 1 << 22
+#: Ratios are kept in whole parts of this size, so that sums don't depend on their order.
+PARTS = 1_000_000
 #: Labelled documents that the logistic curve is fitted on, at most.
 CURVE_ROWS = 20_000
 #: Evidence is taken on a log scale from here.
@@ -44,49 +47,32 @@ THRESHOLD = 0.7
 BLOCK_CHARS = 2_000_000
 
 
-def _slots(letters: list[np.ndarray]) -> np.ndarray:
-    """Places in the model's arrays for n-grams given as one array of code points per position."""
-    hashed = np.zeros(len(letters[0]), np.uint64)
-    for codes in letters:
-        hashed = (hashed + codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        hashed ^= hashed >> np.uint64(31)
-    return (hashed % np.uint64(SLOTS)).astype(np.int64)
-
-
-def _ratios(words: list[str], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How much better the toxic model explains each word, as a log-likelihood ratio."""
-    codes = np.frombuffer("".join(f"{START}{word}{END}" for word in words).encode("utf-32-le"), np.uint32)
-    starts = np.flatnonzero(codes == ord(START))
-    place = np.arange(len(codes))
-    begin = np.repeat(starts, np.diff(np.append(starts, len(codes))))
-    letters = [np.where(place - back >= begin, codes[np.maximum(place - back, 0)], 0) for back in range(ORDER - 1, -1, -1)]
-    seen, unseen = model
-    ratio = seen[_slots(letters)]
-    ratio = np.where(np.isnan(ratio), unseen[_slots([np.zeros_like(codes), *letters[:-1]])], ratio)
-    return np.add.reduceat(np.where(place == begin, 0.0, ratio), starts)
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class that hold a word, counted within the task's batches."""
+    """Every word of a batch, with the documents of each class that hold it; rows without a class add none."""
     for batch in batches:
-        counts: tuple[Counter, Counter] = Counter(), Counter()
+        counts: dict[int | None, Counter] = {0: Counter(), 1: Counter(), None: Counter()}
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
             counts[toxic].update(set(WORD.findall((text.as_py() or "").lower())))
-        found = list(counts[0].keys() | counts[1].keys())
+        found = list(counts[0].keys() | counts[1].keys() | counts[None].keys())
         yield pa.record_batch(
-            [pa.array(found, pa.string()), *(pa.array([c[w] for w in found], pa.int64()) for c in counts)],
+            [pa.array(found, pa.string()), *(pa.array([counts[c][w] for w in found], pa.int64()) for c in (0, 1))],
             ["word", "ordinary", "toxic"],
         )
 
 
+def _grams(word: str) -> list[str]:
+    """Each letter of a word, and its end, after up to five letters of context."""
+    marked = f"{START}{word}{END}"
+    return [marked[max(0, end - ORDER) : end] for end in range(2, len(marked) + 1)]
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of context and next letter, and how many different words have them."""
     for batch in batches:
         counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
         for word, ordinary, toxic in zip(*(column.to_pylist() for column in batch.columns)):
-            marked = f"{START}{word}{END}"
-            for end in range(2, len(marked) + 1):
-                held = counts[marked[max(0, end - ORDER) : end]]
+            for gram in _grams(word):
+                held = counts[gram]
                 held[0] += ordinary
                 held[1] += toxic
                 held[2] += 1
@@ -96,25 +82,51 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of n-grams of up to ORDER letters, ``gram`` padded on the left."""
+def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each word, which is named by its digest, as a word can be long."""
     for batch in batches:
-        grams = "".join(gram.rjust(ORDER, "\0") for gram in batch.column(0).to_pylist())
-        codes = np.frombuffer(grams.encode("utf-32-le"), np.uint32).reshape(-1, ORDER)
-        slots = _slots(list(codes.T)) if len(codes) else np.zeros(0, np.int64)
-        yield pa.record_batch([pa.array(slots), *batch.columns[1:]], ["slot", "seen", "ratio", "weight"])
-
-
-def learn(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Learn the model from (text, toxic).
+        names, grams = [], []
+        for word in batch.column(0).to_pylist():
+            own = _grams(word)
+            names += [hashlib.md5(word.encode()).digest()] * len(own)
+            grams += own
+        contexts = [gram[:-1] for gram in grams]
+        yield pa.record_batch([pa.array(names, pa.binary()), pa.array(grams, pa.string()), pa.array(contexts, pa.string())], ["name", "gram", "context"])
+
+
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text with their counts; a text without words has one empty word."""
+
+    def block(rows: pa.RecordBatch, counts: list[Counter]) -> pa.RecordBatch:
+        offsets = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
+        held = pa.array([word for own in counts for word in own], pa.string()), pa.array([n for own in counts for n in own.values()], pa.int64())
+        sizes = pa.array([own.total() for own in counts], pa.int64())
+        return pa.record_batch(
+            [rows.column(0), rows.column(1), rows.column(2), sizes, *(pa.ListArray.from_arrays(offsets, x) for x in held)],
+            ["doc_id", "digest", "toxic", "size", "word", "n"],
+        )
 
-    It says, for each n-gram seen, how much likelier its last letter is in toxic
-    words, and for each context the same of a letter not seen there. Since the
-    shared counts are the same for both classes, nothing else is needed. Counts
-    are over all rows; the driver gets at most two numbers for each place.
+    for batch in batches:
+        counts, size, begin = [], 0, 0
+        for at, text in enumerate(batch.column(3)):
+            whole = text.as_py() or ""
+            counts.append(Counter(WORD.findall(whole.lower()) or [""]))
+            size += len(whole)
+            if size > BLOCK_CHARS:
+                yield block(batch.slice(begin, at + 1 - begin), counts)
+                counts, size, begin = [], 0, at + 1
+        yield block(batch.slice(begin), counts)
+
+
+def learn(words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(gram, ratio), how much likelier an n-gram's last letter is in toxic words, and (context, otherwise).
+
+    ``words`` are all words of the corpus with the labelled documents of each
+    class that hold them. Words of no labelled document still count for what
+    both classes share. Where the discount takes both classes' own counts, only
+    the context's shares of the shared counts differ: such n-grams have the
+    context's ratio. Contexts that are left out have a ratio of 0.
     """
-    words = labelled.select("text", "toxic").mapInArrow(_word_counts, "word string, ordinary long, toxic long")
-    words = words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     grams = words.mapInArrow(_gram_counts, "gram string, ordinary long, toxic long, words long")
     grams = stored(grams.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "words"))), "letter-counts")
 
@@ -143,49 +155,39 @@ def learn(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         own = F.when(F.col(f"{count}_total") > 0, (F.col(count) - taken(count)) / F.col(f"{count}_total")).otherwise(0.0)
         return own + spare(count) * F.col("shared")
 
-    seen = parts.join(contexts, "context").join(triples, ["pair", "next"])
-    seen = seen.select("gram", F.lit(True).alias("seen"), F.log(chance("toxic") / chance("ordinary")).alias("ratio"), (F.col("ordinary") + F.col("toxic")).alias("weight"))
-    unseen = contexts.select("context", F.lit(False), F.log(spare("toxic") / spare("ordinary")), F.col("ordinary_total") + F.col("toxic_total"))
-    placed = seen.union(unseen).mapInArrow(_place, "slot long, seen boolean, ratio double, weight long")
-    # N-grams that share a place are told by the commoner one.
-    table = placed.groupBy("seen", "slot").agg(F.max_by("ratio", F.struct("weight", "ratio")).cast("float").alias("ratio")).toArrow()
-    model = np.full(SLOTS, np.nan, np.float32), np.zeros(SLOTS, np.float32)
-    is_seen, slots, ratios = (table[c].to_numpy() for c in ("seen", "slot", "ratio"))
-    model[0][slots[is_seen]] = ratios[is_seen]
-    model[1][slots[~is_seen]] = ratios[~is_seen]
-    return model
-
-
-def evidence(texts: list[str | None], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Mean excess of the words' likelihood ratios; 0 for a text without words."""
-    numbers: dict[str, int] = {}
-    sizes, tokens = [], []
-    for text in texts:
-        own = [numbers.setdefault(word, len(numbers)) for word in WORD.findall((text or "").lower())]
-        sizes.append(len(own))
-        tokens.append(np.array(own, np.int64))
-    if not numbers:
-        return np.zeros(len(texts))
-    excess = np.maximum(_ratios(list(numbers), model) - LEAST_RATIO, 0.0)
-    return np.array([excess[own].mean() if size else 0.0 for own, size in zip(tokens, sizes)], np.float64)
-
-
-def with_evidence(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """(doc_id, evidence, toxic) of (doc_id, text, toxic), by a model sent to every executor."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, held, size = [], [], 0
-            for text in batch.column(1):
-                held.append(text.as_py())
-                size += len(held[-1] or "")
-                if size > BLOCK_CHARS:
-                    found.append(evidence(held, shared.value))
-                    held, size = [], 0
-            found.append(evidence(held, shared.value))
-            yield pa.record_batch([batch.column(0), pa.array(np.concatenate(found), pa.float64()), batch.column(2)], ["doc_id", "evidence", "toxic"])
-
-    return docs.select("doc_id", "text", "toxic").mapInArrow(score, "doc_id long, evidence double, toxic int")
+    def ratio(toxic: Column, ordinary: Column) -> Column:
+        return F.round(F.log(toxic / ordinary) * PARTS).cast("long")
+
+    contexts = stored(contexts.filter("ordinary_total > ordinary_taken OR toxic_total > toxic_taken"), "letter-contexts")
+    own = parts.filter(F.greatest("ordinary", "toxic") > CLASS_DISCOUNT).join(contexts, "context").join(triples, ["pair", "next"])
+    seen = stored(own.select("gram", ratio(chance("toxic"), chance("ordinary")).alias("ratio")), "letter-ratios")
+    return seen, contexts.select("context", ratio(spare("toxic"), spare("ordinary")).alias("otherwise"))
+
+
+def toxic_words(words: DataFrame) -> DataFrame:
+    """(word, excess) of the words that the toxic model explains better than chance allows."""
+    seen, contexts = learn(words)
+    grams = words.select("word").mapInArrow(_word_grams, "name binary, gram string, context string")
+    rated = grams.join(seen, "gram", "left").join(contexts, "context", "left").select("name", F.coalesce("ratio", "otherwise").alias("ratio"))
+    ratios = rated.filter("ratio != 0").groupBy("name").agg(F.sum("ratio").alias("ratio"))
+    excess = ratios.select("name", (F.col("ratio") - int(LEAST_RATIO * PARTS)).alias("excess")).filter("excess > 0")
+    named = words.select("word", F.unhex(F.md5("word")).alias("name"))
+    return stored(named.join(stored(excess, "excess"), "name").select("word", "excess"), "toxic-words")
+
+
+def with_evidence(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """(doc_id, toxic, copies, evidence) of (doc_id, text, toxic), one row for all equal rows.
+
+    Evidence is the mean excess of the words; 0 for a text without words.
+    """
+    rows = docs.select("doc_id", F.md5("text").alias("digest"), "toxic", "text")
+    held = rows.mapInArrow(_text_words, "doc_id long, digest string, toxic int, size long, word array<string>, n array<long>")
+    held = held.select("doc_id", "digest", "toxic", "size", F.inline(F.arrays_zip("word", "n")))
+    found = held.join(weights, "word", "left").groupBy("doc_id", "digest", "toxic").agg(
+        F.sum("n").alias("n"), F.max("size").alias("size"), F.coalesce(F.sum(F.col("n") * F.col("excess")), F.lit(0)).alias("excess")
+    )
+    copies = (F.col("n") / F.col("size")).cast("int")
+    return found.select("doc_id", "toxic", copies.alias("copies"), (F.col("excess") / F.col("n") / PARTS).alias("evidence"))
 
 
 def fit_curve(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -219,16 +221,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: Column) -> DataFra
     are scored but teach nothing.
     """
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    taught = docs.filter("doc_id IS NOT NULL").filter(known).select("doc_id", "text")
-    marks = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
-    # The model's size is fixed by SLOTS.
-    model = docs.sparkSession.sparkContext.broadcast(learn(taught.filter(part > 0).join(marks, "doc_id")))
-    curve_docs = with_evidence(taught.filter(part == 0).join(marks, "doc_id"), model)
-    sample = curve_docs.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CURVE_ROWS).toArrow()
+    marks = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", "text", known.alias("known")).join(marks, "doc_id", "left")
+    words = rows.select("text", F.when(F.col("known") & (part > 0), F.col("toxic"))).mapInArrow(_word_counts, "word string, ordinary long, toxic long")
+    words = stored(words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "words")
+    on_curve = F.when(F.col("known") & (part == 0), F.col("toxic"))
+    found = stored(with_evidence(rows.select("doc_id", "text", on_curve.alias("toxic")), toxic_words(words)), "evidence")
+    each = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    sample = each.filter("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(1)), "evidence").limit(CURVE_ROWS).toArrow()
     slope, offset = fit_curve(np.log(sample["evidence"].to_numpy() + LEAST_EVIDENCE), sample["toxic"].to_numpy())
-    scored = with_evidence(docs.select("doc_id", "text", F.lit(None).cast("int").alias("toxic")), model)
     score = 1 / (1 + F.exp(-(slope * F.log(F.col("evidence") + LEAST_EVIDENCE) + offset)))
-    return scored.select("doc_id", "evidence", score.alias("score"))
+    return each.select("doc_id", "evidence", score.alias("score"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

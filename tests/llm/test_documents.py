@@ -153,6 +153,15 @@ def test_toxic_words_are_learnt_and_clean_documents_left_alone(spark):
     assert sum(scores[i] >= 0.7 for i in held if i % 4 == 0) >= 45 and sum(scores[i] >= 0.7 for i in held if i % 4) <= 3
 
 
+def test_unseen_words_are_no_evidence(spark):
+    # Made-up insults stand for toxic words; the last text is random letters.
+    rows = [(i, sentence(i, 60) + (" grumblewort snarlface" * 2 if i % 4 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (400, "χφσφβθασνωελ")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in score_toxicity(docs, labels, F.lit(True)).collect()}
+    assert found[400].evidence == 0 and found[400].score < 0.5 < found[0].score
+
+
 def test_odd_rows_and_empty_tables_pass_through_all(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, None), (None, 1)], "doc_id long, toxic int")
