@@ -7,14 +7,18 @@ is a repeat if a document with a smaller id has it too.
 
 Documents are handled in batches of bounded size. A batch sends each distinct
 string once, with the least document id that has it, and gets back which of the
-string's windows are found earlier elsewhere. So a passage that fills a third
-of the corpus costs its bucket one entry per batch, and no task holds more than
-a batch or a bucket.
+string's windows are found earlier elsewhere. So the inside of a passage that
+fills a third of the corpus costs its bucket one entry per batch. At the edges
+of such a passage every document's string is distinct. Buckets that become too
+large by that are dealt anew, window by window, and a batch then sends each
+window only for the least document that has it. So no task holds more than a
+batch or a bucket of bounded size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -22,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text import words
+from eventide.llm.text import stored, words
 from eventide.sources.tables import read_table
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 #: Bytes of text in a batch, and about the words of a bucket's strings.
 BATCH_BYTES = 8 << 20
+#: A bucket with more bytes of strings than this many batches of text is dealt anew.
+MOST_BATCHES = 6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes hashed at a time.
@@ -146,6 +152,47 @@ def _send(table: pa.Table, buckets: int, window: int) -> pa.Table:
     return pa.Table.from_pylist(rows, _arrow(SENT))
 
 
+def _deal_windows(batches: Iterator[pa.RecordBatch], first: int, buckets: int, window: int) -> Iterator[pa.RecordBatch]:
+    """Send the windows of packed strings on, each to a bucket by its own words.
+
+    Windows that an earlier document of the batch has are repeats already, and
+    stay behind as ``masks``. ``places`` tells where in its string a window is.
+    """
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        joined = pa.decompress(row["strings"], row["bytes"], "zstd", asbytes=True)
+        starts, ends = _word_bounds(joined)
+        string_of = np.concatenate([[0], np.cumsum(np.frombuffer(joined + b"\n", np.uint8)[ends] == 10)[:-1]])
+        whole = np.flatnonzero(string_of[: len(ends) - window + 1] == string_of[window - 1 :])
+        hashes = _run_hashes(_word_hashes(joined, starts, ends), window)[whole]
+        owner = string_of[whole]
+        place = whole - np.searchsorted(string_of, owner)
+        least = np.frombuffer(row["least"], "<i8")[owner]
+        numbers = np.frombuffer(row["numbers"], "<i4")[owner]
+        texts = [joined[s:e] for s, e in zip(starts[whole].tolist(), ends[whole + window - 1].tolist())]
+        first_doc: dict[bytes, int] = {}
+        for text, doc in zip(texts, least.tolist()):
+            first_doc[text] = min(first_doc.get(text, doc), doc)
+        later = np.array([first_doc[text] for text in texts], np.int64) < least
+        rows = [{"batch": row["batch"], "numbers": numbers[later].tobytes(), "masks": (1 << place[later]).astype("<i4").tobytes()}]
+        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+        order = np.flatnonzero(~later)
+        order = order[np.argsort(bucket[order], kind="stable")]
+        for members in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            packed = b"\n".join([texts[i] for i in members.tolist()])
+            rows.append(
+                {
+                    "bucket": first + int(bucket[members[0]]),
+                    "batch": row["batch"],
+                    "bytes": len(packed),
+                    "strings": pa.compress(packed, "zstd", asbytes=True),
+                    "numbers": numbers[members].tobytes(),
+                    "least": least[members].tobytes(),
+                    "places": place[members].astype("<i4").tobytes(),
+                }
+            )
+        yield from pa.Table.from_pylist(rows, _arrow(DEALT)).to_batches()
+
+
 def _meet(table: pa.Table, window: int) -> pa.Table:
     """Tell each batch which windows of its strings an earlier document has.
 
@@ -176,9 +223,11 @@ def _meet(table: pa.Table, window: int) -> pa.Table:
     masks = np.zeros(string_of[-1] + 1, np.int64)
     np.add.at(masks, string_of[whole], bits)
     rows, at = [], 0
-    for batch, numbers in zip(table["batch"].to_pylist(), table["numbers"].to_pylist()):
+    for batch, numbers, places in zip(*(table[name].to_pylist() for name in ("batch", "numbers", "places"))):
         own = np.frombuffer(numbers, "<i4")
         found = masks[at : at + len(own)]
+        if places is not None:
+            found = found << np.frombuffer(places, "<i4")
         at += len(own)
         if found.any():
             hit = found != 0
@@ -192,7 +241,7 @@ def _clean(table: pa.Table, found: pa.Table, window: int) -> pa.Table:
     each, strings, seen_at = batch.strings()
     masks = np.zeros(len(strings), np.int64)
     for numbers, bits in zip(found["numbers"].to_pylist(), found["masks"].to_pylist()):
-        masks[np.frombuffer(numbers, "<i4")] = np.frombuffer(bits, "<i4")
+        np.bitwise_or.at(masks, np.frombuffer(numbers, "<i4"), np.frombuffer(bits, "<i4").astype(np.int64))
     least = batch.ids[batch.doc_of[batch.first[seen_at]]]
     later = batch.ids[batch.doc_of[batch.first]] > least[each]
     flags = np.where(later, (1 << batch.count) - 1, masks[each])
@@ -218,6 +267,7 @@ def _clean(table: pa.Table, found: pa.Table, window: int) -> pa.Table:
 
 
 SENT = "bucket long, batch long, bytes long, strings binary, numbers binary, least binary"
+DEALT = f"{SENT}, places binary, masks binary"
 FOUND = "batch long, numbers binary, masks binary"
 CLEAN = "doc_id long, n_words long, n_removed long, kept binary"
 
@@ -227,6 +277,24 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))])
 
 
+def deal_large_buckets(sent: DataFrame, buckets: int, window: int, most_bytes: int) -> DataFrame:
+    """The strings of each bucket, with those of buckets above ``most_bytes`` dealt anew by window.
+
+    Rows with ``masks`` are repeats found on the way and have no bucket.
+    """
+    sizes = sent.groupBy("bucket").agg(F.sum("bytes").alias("bytes")).filter(F.col("bytes") > most_bytes)
+    # At most one row for each ``most_bytes`` of strings.
+    large = {r.bucket: r.bytes for r in sizes.collect()}
+    kept = sent.withColumns({name: F.lit(None).cast("binary") for name in ("places", "masks")})
+    if not large:
+        return kept
+    # A window's words are in up to as many strings' worth of text as a string has windows.
+    parts = math.ceil(sum(large.values()) * (window - MINIMISER_WORDS + 1) / most_bytes)
+    is_large = F.col("bucket").isin(list(large))
+    dealt = sent.filter(is_large).mapInArrow(lambda batches: _deal_windows(batches, buckets, parts, window), DEALT)
+    return kept.filter(~is_large).unionByName(stored(dealt, "windows"))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of every row of ``docs``.
 
@@ -239,8 +307,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     batches = max(1, math.ceil(size / BATCH_BYTES))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     known = rows.filter("doc_id IS NOT NULL").withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
-    sent = known.groupBy("batch").applyInArrow(lambda table: _send(table, batches, window), SENT)
-    found = sent.groupBy("bucket").applyInArrow(lambda table: _meet(table, window), FOUND)
+    sent = stored(known.groupBy("batch").applyInArrow(lambda table: _send(table, batches, window), SENT), "strings")
+    dealt = deal_large_buckets(sent, batches, window, MOST_BATCHES * BATCH_BYTES)
+    found = dealt.filter("masks IS NULL").groupBy("bucket").applyInArrow(lambda table: _meet(table, window), FOUND)
+    found = found.unionByName(dealt.filter("masks IS NOT NULL").select("batch", "numbers", "masks"))
     clean = known.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(lambda a, b: _clean(a, b, window), CLEAN)
     unnamed = docs.filter("doc_id IS NULL").select("doc_id", words("text").alias("words"))
     return clean.withColumn("kept", F.col("kept").cast("string")).unionByName(
