@@ -4,6 +4,7 @@ Pages whose document carries a label are outcomes of their host. A host's rate
 of bad outcomes is shrunk towards that of its registered domain, the domain's
 towards that of its public suffix, and the suffix's towards the overall rate,
 through beta-binomial priors whose strength is estimated from the data. A host
+without outcomes is judged by the nearest of these levels that has some. A host
 is blocked when even the lower bound of its posterior rate is too high. Rules
 set by hand come first.
 """
@@ -78,19 +79,20 @@ def _strength(counts: DataFrame) -> float:
     return 1 / min(max(found or 0.0, 1 / STRONGEST), 0.5) - 1
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior rate of bad pages for each host of (host, bad).
+def host_reputation(outcomes: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Posterior rate of bad pages for each host of (host, bad), and each further ``host`` of ``others``.
 
     Outcomes are counted per host first, so a host with most of the pages
     costs no more than any other. Outcomes that are null are left out; without
-    any outcome the result is empty.
+    any outcome the result is empty. An empty host belongs to no domain.
     """
     known = outcomes.filter("bad IS NOT NULL").groupBy("host")
     hosts = stored(
         with_levels(known.agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))), "host-outcomes"
     )
-    overall = hosts.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
-    parents, above = None, []
+    found = hosts.agg(F.sum("bad") / F.sum("n")).first()[0]
+    overall = found or 0.0
+    parents, above, levels = None, [], []
     for level in LEVELS:
         counts = hosts.groupBy(*above, level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         counts = counts.join(parents, above) if above else counts.withColumn("prior", F.lit(overall))
@@ -99,19 +101,46 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         rated = counts.withColumn("rate", rate)
         above = [*above, level]
         parents = rated.select(*above, F.col("rate").alias("prior"))
+        levels.append((rated.select(*above, F.struct("rate", (F.col("n") + strength).alias("worth")).alias(f"{level}_known")), strength))
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1))
-    return rated.select("host", F.col("n").alias("outcomes"), "rate", (F.col("rate") - BOUND * spread).alias("lower_bound"))
+    own = rated.select("host", F.col("n").alias("outcomes"), "rate", (F.col("rate") - BOUND * spread).alias("lower_bound"))
+    if others is None or found is None:
+        return own
+    return own.unionByName(_without_outcomes(others.join(hosts, "host", "left_anti"), overall, levels))
+
+
+def _without_outcomes(hosts: DataFrame, overall: float, levels: list[tuple[DataFrame, float]]) -> DataFrame:
+    """Judge hosts by their registered domain, else their public suffix, else all pages.
+
+    A host may differ from its domain, and a domain from its suffix, as much as
+    those with outcomes do. So the further away the level, the wider the bound.
+    """
+    (suffixes, of_suffix), (domains, of_domain), (_, of_host) = levels
+    placed = with_levels(hosts.filter("host != ''").select("host").distinct())
+    placed = placed.join(domains, ["suffix", "domain"], "left").join(suffixes, "suffix", "left")
+    below_domain = of_host / (of_host + 1)
+    below_suffix = below_domain * of_domain / (of_domain + 1)
+
+    def firm(level: str, below: float) -> Column:
+        worth = F.col(f"{level}_known.worth")
+        return worth / (worth + 1) * below
+
+    rate = F.coalesce("domain_known.rate", "suffix_known.rate", F.lit(overall))
+    sure = F.coalesce(firm("domain", below_domain), firm("suffix", below_suffix), F.lit(below_suffix * of_suffix / (of_suffix + 1)))
+    judged = placed.select("host", F.lit(0).cast("long").alias("outcomes"), rate.alias("rate"), sure.alias("sure"))
+    spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) * (1 - F.col("sure")))
+    return judged.select("host", "outcomes", "rate", (F.col("rate") - BOUND * spread).alias("lower_bound"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Judge every row of (url, ...), given outcomes of (url, bad).
 
     Adds host, path, rule, rate, lower_bound and verdict, replacing columns of
-    those names. A null url has an empty host. A host without outcomes is
-    allowed unless a rule says otherwise.
+    those names. A null url has an empty host, which is allowed unless it has
+    bad outcomes itself.
     """
     host, path = url_parts(F.col("url"))
-    known = host_reputation(outcomes.select(host.alias("host"), "bad"))
+    known = host_reputation(outcomes.select(host.alias("host"), "bad"), pages.select(host.alias("host")).distinct())
     parts = pages.drop("rule", "rate", "lower_bound", "verdict", "outcomes").withColumns({"host": host, "path": path})
     judged = parts.join(known, "host", "left").withColumn("__rule", ruled(F.col("host"), F.col("path")))
     own = F.when(F.col("lower_bound") > WORST_RATE, "block").otherwise("allow")

@@ -77,3 +77,11 @@ def test_few_outcomes_are_shrunk_towards_the_domain(spark):
     rows = [(f"h{i}.good.org", False) for i in range(40) for _ in range(20)] + [(f"h{i}.bad.org", True) for i in range(40) for _ in range(20)] + [("new.good.org", True)]
     found = {r.host: r.rate for r in host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
     assert found["h1.good.org"] < found["new.good.org"] < found["h1.bad.org"]
+
+
+def test_hosts_without_outcomes_are_judged_by_their_domain(spark):
+    outcomes = [(f"http://h{i}.{name}.org/{k}", name == "bad") for name in ("bad", "good", "fine") for i in range(20) for k in range(20)]
+    outcomes += [(f"http://d{i}.xyz/{k}", True) for i in range(40) for k in range(20)] + [(f"http://e{i}.com/{k}", False) for i in range(60) for k in range(20)]
+    urls = {"http://new.bad.org/": "block", "http://new.good.org/": "allow", "http://new.org/": "allow", "http://new.xyz/": "block", "http://new.info/": "allow", None: "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.verdict for r in judge_urls(pages, spark.createDataFrame(outcomes, "url string, bad boolean")).collect()} == urls
