@@ -49,41 +49,41 @@ def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_S
     ``share`` is the part of the item's distinct five-word shingles that the
     document also has. Null and empty texts hold nothing, and items of fewer
     than five words are no evidence and are never found. Rows without an id
-    are left out. Repeated rows give one pair; items of equal text are searched
-    once, under the smallest id.
+    are left out. Repeated rows give one pair. Items of the same words are
+    searched once, and each of them is found.
     """
+    named = items.filter("item_id IS NOT NULL").select("item_id", plain_words("text").alias("words"))
     sized = (
-        items.filter("item_id IS NOT NULL")
-        .withColumn("words", plain_words("text"))
-        .groupBy("words")
-        .agg(F.min("item_id").alias("item_id"))
-        .select("item_id", shingles(F.col("words")).alias("wanted"), F.array_distinct(shingle_hashes(F.col("words"))).alias("hashes"))
+        named.select("words")
+        .distinct()
+        .select("words", F.monotonically_increasing_id().alias("passage"), shingles(F.col("words")).alias("wanted"), F.array_distinct(shingle_hashes(F.col("words"))).alias("hashes"))
         .filter("size(wanted) > 0")
     )
     sized = stored(sized, "items")
+    members = named.join(sized.select("words", "passage"), "words").select("passage", "item_id").distinct()
     most_missing = F.size("hashes") - F.ceil(F.size("hashes") * least_share - 1e-9)
     sketch = F.slice(F.array_sort("hashes"), 1, most_missing.cast("int") + 1)
-    index = sized.select(F.explode(sketch).alias("hash"), "item_id")
+    index = sized.select(F.explode(sketch).alias("hash"), "passage")
 
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     # The words are a column of their own, else each shingle would split the text again.
     looked_up = known.select("doc_id", plain_words("text").alias("words")).select(
         "doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash")
     )
-    found = looked_up.join(index, "hash").select("doc_id", "item_id").distinct()
-    by_doc = stored(found.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "candidates")
+    found = looked_up.join(index, "hash").select("doc_id", "passage").distinct()
+    by_doc = stored(found.groupBy("doc_id").agg(F.collect_set("passage").alias("passages")), "candidates")
 
-    held = known.join(by_doc, "doc_id").select("doc_id", "items", plain_words("text").alias("words"))
-    held = held.select("doc_id", "items", shingles(F.col("words")).alias("held"))
-    pairs = held.select("doc_id", "held", F.explode("items").alias("item_id")).join(sized.select("item_id", "wanted"), "item_id")
+    held = known.join(by_doc, "doc_id").select("doc_id", "passages", plain_words("text").alias("words"))
+    held = held.select("doc_id", "passages", shingles(F.col("words")).alias("held"))
+    pairs = held.select("doc_id", "held", F.explode("passages").alias("passage")).join(sized.select("passage", "wanted"), "passage")
     counted = pairs.select(
         "doc_id",
-        "item_id",
+        "passage",
         F.size("wanted").alias("n_shingles"),
         F.size(F.array_intersect("wanted", "held")).alias("n_found"),
     )
     shared = counted.withColumn("share", F.col("n_found") / F.col("n_shingles"))
-    return shared.filter(F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(
+    return shared.filter(F.col("share") >= least_share).join(members, "passage").groupBy("doc_id", "item_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"), F.max("share").alias("share")
     )
 

@@ -66,8 +66,8 @@ def test_items_are_found_whole_changed_and_not_by_chance(spark):
     half = " ".join(item.split()[:15])
     texts = [f"{sentence(11, 500)} {item.upper().replace(' ', ', ')}! {sentence(12, 500)}", " ".join(changed), half, sentence(13, 40), None, ""]
     docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], DOCS)
-    items = spark.createDataFrame([(5, item), (4, item), (6, "too short"), (7, None), (None, item)], ITEMS)
-    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(0, 4), (1, 4)}
+    items = spark.createDataFrame([(5, item), (4, item.upper()), (4, sentence(14, 30)), (6, "too short"), (7, None), (None, item)], ITEMS)
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(0, 4), (0, 5), (1, 4), (1, 5)}
     assert {r.doc_id for r in without_items(clashing(docs), items).collect()} == {2, 3, 4, 5}
     assert contaminated(odd_documents(spark), items.limit(0)).count() == 0
 
