@@ -54,27 +54,32 @@ def parse_object(text: Column, fields: tuple[str, ...]) -> Column:
     gives null. Numbers with a fraction or exponent give their shortest form.
 
     A JSON reader stops after the first value, whatever follows. So the text is
-    read as the first element of an array with one more: it is one object only
-    if exactly these two come back. Select the result as a column of its own
-    and read it with ``object_fields``: the parse then runs once per record,
-    since Spark does not inline a costly expression that is used several times.
+    read as the first element of an array with one more, which holds the text's
+    hash: it is one object only if exactly these two come back. No payload can
+    pretend to end early, since it can't hold its own hash. Select the result as
+    a column of its own and read it with ``object_fields``: the parse then runs
+    once per record, since Spark does not inline a costly expression that is used
+    several times.
     """
     schema = T.ArrayType(string_schema(tuple(fields) + (AFTER,)))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{AFTER}":"1"}}]')), schema, strict)
+    mark = F.xxhash64(text).cast("string")
+    after = F.concat(F.lit(f',{{"{AFTER}":"'), mark, F.lit('"}]'))
+    return F.struct(F.from_json(F.concat(F.lit("["), text, after), schema, strict).alias("values"), mark.alias("mark"))
 
 
 def is_object(parsed: Column) -> Column:
     """True when ``parse_object`` read one JSON object (``{}`` included)."""
-    first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
-    whole = (F.size(parsed) == 2) & first.isNotNull() & first.getField(AFTER).isNull() & (last.getField(AFTER) == "1")
-    return F.coalesce(whole, F.lit(False))
+    values = parsed.getField("values")
+    first, last = F.get(values, F.lit(0)), F.get(values, F.lit(1))
+    marked = last.getField(AFTER) == parsed.getField("mark")
+    return F.coalesce((F.size(values) == 2) & first.isNotNull() & first.getField(AFTER).isNull() & marked, F.lit(False))
 
 
 def object_fields(parsed: Column, fields: tuple[str, ...]) -> list[Column]:
     """The fields of a parsed object, all null when the text was not one."""
     ok = is_object(parsed)
-    return [F.when(ok, F.get(parsed, F.lit(0)).getField(f)).alias(f) for f in fields]
+    return [F.when(ok, F.get(parsed.getField("values"), F.lit(0)).getField(f)).alias(f) for f in fields]
 
 
 def parse_instant(text: Column) -> Column:

@@ -122,6 +122,89 @@ def activity_sessions(events: DataFrame, gap: str = "15 minutes", user: str = "u
     )
 
 
+def events_with_session(events: DataFrame, gap: str = "15 minutes", cell: str = "1 minute") -> DataFrame:
+    """Every event with its activity session's start and its place in the session.
+
+    ``events`` carry ``partition`` and ``offset``, which order events of equal
+    times. ``session_start`` and ``event_number`` are null for events without a
+    time or user. ``cell`` is at most ``gap``.
+
+    Events are numbered within short time cells of a user. Where a cell's session
+    began, and how many events came before the cell, is found from one row per
+    cell and joined back, so a busy user is spread over many tasks.
+    """
+    gap_us, cell_us = duration_micros(gap), duration_micros(cell)
+    known = F.col("event_time").isNotNull() & F.col("user_id").isNotNull()
+    own_cell = floor_div(F.unix_micros("event_time"), cell_us)
+    cells = (
+        events.where(known)
+        .groupBy("user_id", own_cell.alias("bucket"))
+        .agg(F.min("event_time").alias("first_t"), F.max("event_time").alias("last_t"), F.count(F.lit(1)).alias("n"))
+    )
+    session = Window.partitionBy("user_id", "sid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    starts = _gap_runs(cells, "user_id", gap_us).select(
+        F.col("user_id").alias("_user"),
+        F.col("bucket").alias("_bucket"),
+        F.min("first_t").over(session).alias("session_start"),
+        (F.sum("n").over(session) - F.col("n")).alias("_before"),
+    )
+    # Events without a session get a cell of their own, so they don't meet in one task.
+    placed = events.withColumn("_cell", F.when(known, own_cell).otherwise(F.xxhash64("partition", "offset")))
+    place = F.row_number().over(Window.partitionBy("user_id", "_cell").orderBy("event_time", "partition", "offset"))
+    numbered = placed.withColumns({"_place": place, "_known": known})
+    joined = numbered.join(starts, F.col("_known") & (F.col("user_id") == F.col("_user")) & (F.col("_cell") == F.col("_bucket")), "left")
+    return joined.select(*events.columns, "session_start", (F.col("_before") + F.col("_place")).alias("event_number"))
+
+
+def corrected_sessions(stored: DataFrame, late: DataFrame, gap: str = "15 minutes") -> DataFrame:
+    """How late events change stored activity sessions, one row per changed session.
+
+    ``stored`` has the columns of ``activity_sessions``, and so has the result,
+    with ``change``: ``added``, ``changed``, or ``removed`` for a session that now
+    is part of an earlier-starting one or starts earlier itself. Removed sessions
+    keep their old values.
+
+    Sessions are summaries that can be joined: the late events are cut into
+    sessions among themselves, and each is joined with the stored sessions at most
+    ``gap`` away. Only sessions of users with late events are read, and no event
+    that is stored already.
+    """
+    gap_us = duration_micros(gap)
+    fresh = activity_sessions(late, gap).withColumn("is_late", F.lit(True))
+    touched = stored.join(fresh.select("user_id").distinct(), "user_id", "left_semi").withColumn("is_late", F.lit(False))
+    both = touched.unionByName(fresh)
+    in_order = Window.partitionBy("user_id").orderBy("first_time", "last_time")
+    reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reach.isNull() | (F.unix_micros("first_time") - F.unix_micros(reach) > gap_us)
+    runs = both.withColumn("opens", opens.cast("int"))
+    runs = runs.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = (
+        runs.groupBy("user_id", "run")
+        .agg(
+            F.min("first_time").alias("first"),
+            F.max("last_time").alias("last"),
+            F.sum("event_count").alias("events"),
+            F.bool_or("is_late").alias("is_late"),
+            F.collect_list(F.when(~F.col("is_late"), F.struct("first_time", "last_time", "event_count", "duration_seconds"))).alias("old"),
+        )
+        .where("is_late")
+    )
+    kept = F.exists("old", lambda session: session["first_time"] == F.col("first"))
+    now = F.struct(
+        F.when(kept, "changed").otherwise("added").alias("change"),
+        F.col("first").alias("first_time"),
+        F.col("last").alias("last_time"),
+        F.col("events").alias("event_count"),
+        epoch_seconds_between(F.col("first"), F.col("last")).alias("duration_seconds"),
+    )
+    gone = F.transform(
+        F.filter("old", lambda session: session["first_time"] != F.col("first")),
+        lambda session: F.struct(F.lit("removed").alias("change"), *(session[name].alias(name) for name in ("first_time", "last_time", "event_count", "duration_seconds"))),
+    )
+    changes = joined.select("user_id", F.explode(F.concat(F.array(now), gone)).alias("c"))
+    return changes.select("user_id", "c.first_time", "c.change", "c.last_time", "c.event_count", "c.duration_seconds")
+
+
 SESSION_COLUMNS = ("user_id", "session_start_time", "session_end_time", "session_duration_seconds")
 
 

@@ -413,7 +413,91 @@ FROM stored_page_views s JOIN recount r USING (window_start, window_end, page_ur
 WHERE s.view_count IS DISTINCT FROM r.view_count"""
 
 # Expected SQL per job name.
+EVENTS_WITH_SESSION = EVENTS_CTE + """,
+  a AS (SELECT * FROM ev WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+  brk AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL 15 MINUTE THEN 0 ELSE 1 END AS b
+          FROM a WINDOW w AS (PARTITION BY user_id ORDER BY event_time, "partition", "offset")),
+  grp AS (SELECT *, sum(b) OVER (PARTITION BY user_id ORDER BY event_time, "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM brk)
+SELECT "partition", "offset", event_time, user_id, page_url, event_type, min(event_time) OVER (PARTITION BY user_id, sid) AS session_start,
+       row_number() OVER (PARTITION BY user_id, sid ORDER BY event_time, "partition", "offset") AS event_number FROM grp
+UNION ALL
+SELECT "partition", "offset", event_time, user_id, page_url, event_type, NULL, NULL FROM ev WHERE event_time IS NULL OR user_id IS NULL"""
+
+_SESSIONS_OF = """
+  {0}_brk AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL 15 MINUTE THEN 0 ELSE 1 END AS b
+              FROM {0} WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+  {0}_grp AS (SELECT *, sum(b) OVER (PARTITION BY user_id ORDER BY event_time
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM {0}_brk),
+  {0}_sessions AS (SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS event_count,
+                          epoch(date_trunc('second', max(event_time)))::BIGINT
+                            - epoch(date_trunc('second', min(event_time)))::BIGINT AS duration_seconds
+                   FROM {0}_grp GROUP BY user_id, sid)"""
+
+SESSION_CORRECTIONS = EVENTS_CTE + """,
+  whole AS (SELECT user_id, event_time, arrival FROM ev WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+  punctual AS (SELECT * FROM whole WHERE arrival::TIMESTAMPTZ AT TIME ZONE 'UTC' - event_time <= INTERVAL 15 MINUTE),""" + ",".join(
+    _SESSIONS_OF.format(name) for name in ("whole", "punctual")
+) + """
+SELECT coalesce(n.user_id, o.user_id) AS user_id, coalesce(n.first_time, o.first_time) AS first_time,
+       CASE WHEN o.user_id IS NULL THEN 'added' WHEN n.user_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(n.last_time, o.last_time) AS last_time, coalesce(n.event_count, o.event_count) AS event_count,
+       coalesce(n.duration_seconds, o.duration_seconds) AS duration_seconds
+FROM whole_sessions n FULL JOIN punctual_sessions o ON n.user_id = o.user_id AND n.first_time = o.first_time
+WHERE n.user_id IS NULL OR o.user_id IS NULL OR n.last_time <> o.last_time OR n.event_count <> o.event_count"""
+
+PAGE_FUNNEL = EVENTS_CTE + """,
+  v AS (SELECT DISTINCT user_id, event_time, regexp_extract(page_url, '^[^?#]*') AS page
+        FROM ev WHERE event_type = 'page_view' AND event_time IS NOT NULL AND user_id IS NOT NULL AND page_url IS NOT NULL),
+  a AS (SELECT * FROM v WHERE page = 'https://www.larkfield-outfitters.test/products'),
+  b AS (SELECT * FROM v WHERE page = 'https://www.larkfield-outfitters.test/cart'),
+  c AS (SELECT * FROM v WHERE page = 'https://www.larkfield-outfitters.test/checkout'),
+  reached AS (
+    SELECT a.user_id, CAST(a.event_time AS DATE) AS event_date, 1 AS step FROM a
+    UNION SELECT a.user_id, CAST(a.event_time AS DATE), 2
+          FROM a JOIN b ON a.user_id = b.user_id AND b.event_time > a.event_time AND b.event_time <= a.event_time + INTERVAL 60 MINUTE
+    UNION SELECT a.user_id, CAST(a.event_time AS DATE), 3
+          FROM a JOIN b ON a.user_id = b.user_id AND b.event_time > a.event_time
+                 JOIN c ON a.user_id = c.user_id AND c.event_time > b.event_time AND c.event_time <= a.event_time + INTERVAL 60 MINUTE),
+  days AS (SELECT event_date, count(*) AS first FROM reached WHERE step = 1 GROUP BY ALL)
+SELECT d.event_date, s.step, count(r.user_id) AS users, count(r.user_id) / d.first AS share
+FROM days d CROSS JOIN (VALUES (1), (2), (3)) s(step) LEFT JOIN reached r ON r.event_date = d.event_date AND r.step = s.step
+GROUP BY d.event_date, s.step, d.first"""
+
+USERS_BY_DATE_RANGE = EVENTS_CTE + """,
+  seen AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day FROM ev WHERE event_time IS NOT NULL AND user_id IS NOT NULL
+           UNION SELECT user_id, CAST(event_time::TIMESTAMPTZ AT TIME ZONE 'UTC' AS DATE) FROM activity_lake
+                 WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+  days AS (SELECT DISTINCT day FROM seen)
+SELECT f.day AS first_date, l.day AS last_date, count(DISTINCT s.user_id) AS users
+FROM days f JOIN days l ON f.day <= l.day JOIN seen s ON s.day BETWEEN f.day AND l.day GROUP BY ALL"""
+
+SECTION_AUDIENCE_OVERLAP = EVENTS_CTE + """,
+  v AS (SELECT DISTINCT user_id, coalesce(string_split(regexp_extract(page_url, '^[^?#]*'), '/')[4], '') AS section
+        FROM ev WHERE event_type = 'page_view' AND event_time IS NOT NULL AND user_id IS NOT NULL AND page_url IS NOT NULL),
+  sizes AS (SELECT section, count(*) AS size FROM v GROUP BY ALL),
+  pairs AS (SELECT a.section AS section_a, b.section AS section_b, count(*) AS shared_users
+            FROM v a JOIN v b ON a.user_id = b.user_id AND a.section < b.section GROUP BY ALL)
+SELECT section_a, section_b, a.size AS users_a, b.size AS users_b, shared_users, shared_users / (a.size + b.size - shared_users) AS overlap
+FROM pairs JOIN sizes a ON a.section = section_a JOIN sizes b ON b.section = section_b"""
+
+_ERASED = "('user_7', 'USER_7', ' user_7 ', 'user_10003')"
+
+ERASE_USERS = f"""
+SELECT 'activity_lake' AS table_name, event_date, count(*) FILTER (WHERE user_id IN {_ERASED}) AS erased_rows,
+       count(*) FILTER (WHERE user_id IS NULL OR user_id NOT IN {_ERASED}) AS kept_rows
+FROM activity_lake GROUP BY event_date
+UNION ALL
+SELECT 'stored_sessions', NULL, count(*) FILTER (WHERE user_id IN {_ERASED}), count(*) FILTER (WHERE user_id NOT IN {_ERASED})
+FROM stored_sessions"""
+
 BY_JOB = {
+    "erase_users": ERASE_USERS,
+    "events_with_session": EVENTS_WITH_SESSION,
+    "session_corrections": SESSION_CORRECTIONS,
+    "page_funnel": PAGE_FUNNEL,
+    "users_by_date_range": USERS_BY_DATE_RANGE,
+    "section_audience_overlap": SECTION_AUDIENCE_OVERLAP,
     "ingest_events": INGEST_EVENTS,
     "validate_events": VALIDATE_EVENTS,
     "rejects_per_minute": REJECTS_PER_MINUTE,

@@ -58,12 +58,14 @@ def upsert_active_users(spark: SparkSession, tables: str, out: str | None = None
     table.create_empty("window_start timestamp_ntz, window_end timestamp_ntz, active_user_count bigint")
     batch = _as_stored(
         windows.active_users_estimate(events(spark, tables)), ("window_start", "window_end", "active_user_count")
-    )
+    ).persist()
+
     def merge(t: DataFrame, b: DataFrame) -> DataFrame:
         return upsert.merge_replace(t, b, ACTIVE_USER_KEYS)
 
     table.merge(batch, merge)
     table.merge(batch, merge)
+    batch.unpersist()
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,14 @@ from eventide.plans.common import events, lake, stored_page_views, stored_sessio
 from eventide.session import scratch_path
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.lake import LAKE_COLUMNS, in_date_range, read_lake
+from eventide.sources.tables import stored
 
 RANGE_FIRST = "2024-02-27"
 RANGE_LAST = "2024-03-01"
 
+# Users who asked to be erased: an automated client, two spellings of its name, and a visitor.
+ERASED_USERS = ("user_7", "USER_7", " user_7 ", "user_10003")
+
 PAGE_VIEW_KEYS = ("window_start", "window_end", "page_url")
 ACTIVE_USER_KEYS = ("window_start", "window_end")
 SESSION_KEY = "user_id"
@@ -85,7 +90,9 @@ def compact(spark: SparkSession, path: str, target: str, small: int = 128 << 20,
     """Rewrite a lake's many small files as few large ones in the new folder ``target``.
 
     A date of up to ``small`` bytes gets one file; a larger one gets at most one
-    per started ``file_bytes`` and never more than it had. Each output file is
+    per started ``file_bytes`` and never more than it had. A date whose files are
+    large already keeps their number, so compacting again changes nothing even
+    though rewritten files come out smaller. Each output file is
     one task's work, so no date is held by a single task because it is large.
     The old lake stays as it is. An error is raised if the rows of any date
     differ afterwards; only after success should readers move to ``target``.
@@ -93,7 +100,8 @@ def compact(spark: SparkSession, path: str, target: str, small: int = 128 << 20,
     """
     source = read_lake(spark, path)
     # One row per calendar date, whatever the lake holds, so one task can number the files.
-    wanted = F.when(F.col("bytes") <= small, F.lit(1)).otherwise(
+    is_done = (F.col("bytes") > small / 4) & (F.col("bytes") / F.col("files") >= file_bytes / 4) & (F.col("files") <= F.ceil(4 * F.col("bytes") / file_bytes))
+    wanted = F.when(is_done, F.col("files")).when(F.col("bytes") <= small, F.lit(1)).otherwise(
         F.least("files", F.greatest(F.lit(1), F.floor(F.col("bytes") / file_bytes)))
     )
     before = _contents(source).withColumn("wanted", wanted.cast("int")).persist()
@@ -119,6 +127,43 @@ def compact(spark: SparkSession, path: str, target: str, small: int = 128 << 20,
     )
 
 
+def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of everyone but the given users; rows without a user stay.
+
+    ``users`` has one column ``user_id`` and may be of any size. Ids compare exactly.
+    """
+    return rows.join(users.select("user_id"), "user_id", "left_anti").select(*rows.columns)
+
+
+def erase_users(spark: SparkSession, tables: str, user_ids: Sequence[str] = ERASED_USERS, out: str | None = None) -> DataFrame:
+    """Copies of the lake and the session table that hold no row of the given users.
+
+    Both are written to ``out`` without the erased rows, so no data file there
+    holds one. The tables that were read stay as they are: their owner deletes
+    them once the copies are in use. Returns the rows erased and kept per table and
+    event date (null for sessions).
+    """
+    out = out or scratch_path(spark, "erased")
+    # A stored table has a known size, so a short list is broadcast and the lake stays where it is.
+    users = stored(spark.createDataFrame([(user,) for user in set(user_ids)], "user_id string"), "erased_ids")
+    archive, stored_sess = lake(spark, tables).select(*EVENT_COLUMNS), stored_sessions(spark, tables)
+    write_lake(without_users(archive, users), f"{out}/activity_lake")
+    without_users(stored_sess, users).write.parquet(f"{out}/stored_sessions")
+    no_date = F.lit(None).cast("date").alias("event_date")
+
+    def counted(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+        both = before.select("event_date", F.lit(0).alias("kept")).unionByName(after.select("event_date", F.lit(1).alias("kept")))
+        return both.groupBy("event_date").agg(F.count_if(F.col("kept") == 0).alias("rows"), F.count_if(F.col("kept") == 1).alias("kept_rows")).select(
+            F.lit(name).alias("table_name"), "event_date", (F.col("rows") - F.col("kept_rows")).alias("erased_rows"), "kept_rows"
+        )
+
+    kept_lake = spark.read.schema(archive.schema).parquet(f"{out}/activity_lake")
+    kept_sessions = spark.read.schema(stored_sess.schema).parquet(f"{out}/stored_sessions")
+    return counted("activity_lake", archive, kept_lake).unionByName(
+        counted("stored_sessions", stored_sess.select(no_date), kept_sessions.select(no_date))
+    )
+
+
 def page_views_from_lake(spark: SparkSession, tables: str) -> DataFrame:
     """Page views per URL per minute recomputed from the lake."""
     return windows.page_view_counts(lake(spark, tables), "1 minute")
@@ -163,8 +208,9 @@ def backfill_results_from_lake(
 
     The stored page-view and session tables seed the keyed tables; the
     active-user table starts empty. Page views replace stored counts per
-    key, sessions replace a user's row only when newer. Returns one row per
-    keyed table with its rows before and after the merge.
+    key, sessions replace a user's row only when newer. Counts without a URL are
+    written beside the page-view table, to its path plus ``-diverted``. Returns
+    one row per keyed table with its rows before and after the merge.
     """
     out = out or scratch_path(spark, "backfill")
     src = lake(spark, tables)
@@ -175,9 +221,11 @@ def backfill_results_from_lake(
     src = src.select(*EVENT_COLUMNS)
 
     stored_views, stored_sess = stored_page_views(spark, tables), stored_sessions(spark, tables)
-    views = KeyedTable(spark, f"{out}/page_view_counts", PAGE_VIEW_KEYS).create(
-        upsert.merge_replace(stored_views, page_view_batch(windows.page_view_counts(src)), PAGE_VIEW_KEYS)
-    )
+    recount = windows.page_view_counts(src).persist()
+    views = KeyedTable(spark, f"{out}/page_view_counts", PAGE_VIEW_KEYS)
+    upsert.divert_null_keys(recount, PAGE_VIEW_KEYS)[1].write.parquet(f"{views.path}-diverted")
+    views.create(upsert.merge_replace(stored_views, page_view_batch(recount), PAGE_VIEW_KEYS))
+    recount.unpersist()
     users = KeyedTable(spark, f"{out}/active_users", ACTIVE_USER_KEYS).create(
         _as_stored(windows.active_users_exact(src), ("window_start", "window_end", "active_user_count"))
     )

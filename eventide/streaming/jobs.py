@@ -47,7 +47,7 @@ FEED_METRICS_SCHEMA = (
 )
 
 
-def _start(
+def start_query(
     writer, checkpoint: str, trigger: dict | None, name: str | None,
     spark=None, state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -93,7 +93,7 @@ def start_lake(
         events.select(*EVENT_COLUMNS).writeStream.format("parquet").option("path", path)
         .partitionBy("event_date").outputMode("append")
     )
-    return _start(writer, checkpoint, trigger, name)
+    return start_query(writer, checkpoint, trigger, name)
 
 
 def enriched_records(events: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def start_feed(
             "event_time", "user_id", "page_url", "event_type", "processing_time",
         )
         writer = captured.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, trigger, name)
+    return start_query(writer, checkpoint, trigger, name)
 
 
 def start_validated(
@@ -145,7 +145,7 @@ def start_validated(
     Each record is parsed once and lands in exactly one of the two, also when
     a batch is replayed. ``eventide.plans.events.read_validated`` reads both.
     """
-    return _start(raw.writeStream.foreachBatch(validated_writer(path)), checkpoint, trigger, name)
+    return start_query(raw.writeStream.foreachBatch(validated_writer(path)), checkpoint, trigger, name)
 
 
 def start_file_sink(
@@ -161,7 +161,7 @@ def start_file_sink(
     ``state_partitions`` applies when ``df`` holds stateful operators.
     """
     writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, trigger, name, df.sparkSession, state_partitions)
+    return start_query(writer, checkpoint, trigger, name, df.sparkSession, state_partitions)
 
 
 def late_arrivals(events_with_arrival: DataFrame, threshold: str = "2 minutes") -> DataFrame:
@@ -205,7 +205,7 @@ def start_page_view_counts(
     if wrap is not None:
         writer_fn = wrap(writer_fn)
     writer = page_view_updates(events, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
+    return start_query(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
 def active_user_updates(
@@ -249,12 +249,14 @@ def start_active_users(
     that it already holds; it therefore needs a table and a checkpoint that
     were started together.
     """
+    if exact and not isinstance(table, KeyedTable):
+        raise ValueError("exact counts add up batch by batch, which a database table's own merge rule can't do")
     if exact:
         writer_fn = keyed_writer(table, lambda t, b: upsert.merge_add(t, b, WINDOW_KEYS), prepare=_new_users)
     else:
         writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     writer = active_user_updates(events, exact, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
+    return start_query(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
 # -- sessions ---------------------------------------------------------------
@@ -308,7 +310,7 @@ def start_user_sessions(
         prepare=prepare,
     )
     writer = closed_marker_sessions(events, gap, watermark).writeStream.outputMode("append").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
+    return start_query(writer, checkpoint, trigger, name, events.sparkSession, state_partitions)
 
 
 def closed_activity_sessions(events: DataFrame, gap: str = "15 minutes", watermark: str = "15 minutes") -> DataFrame:
@@ -352,7 +354,7 @@ def start_feed_metrics(
     """Keep per-minute feed metrics in a keyed table (update mode, upsert)."""
     writer_fn = keyed_writer(table, lambda t, b: upsert.merge_replace(t, b, WINDOW_KEYS), prepare=_stored_times)
     writer = feed_metric_updates(decoded, watermark).writeStream.outputMode("update").foreachBatch(writer_fn)
-    return _start(writer, checkpoint, trigger, name, decoded.sparkSession, state_partitions)
+    return start_query(writer, checkpoint, trigger, name, decoded.sparkSession, state_partitions)
 
 
 # -- progress -------------------------------------------------------------------

@@ -27,7 +27,8 @@ def test_matches_reference_sql(spark, sf01, name):
              "paired_sessions", "activity_sessions", "sessions_from_lake", "upsert_page_view_counts",
              "upsert_latest_sessions", "result_audit", "result_audit_sessions", "late_arrivals",
              "feed_metrics", "export_results_csv", "backfill_results_from_lake", "user_retention",
-             "page_transitions", "deduplicated_events", "watermark_lag", "reconcile_page_views"]
+             "page_transitions", "deduplicated_events", "watermark_lag", "reconcile_page_views",
+             "erase_users", "events_with_session", "session_corrections", "page_funnel", "users_by_date_range", "section_audience_overlap"]
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = canonical_rows(spark_rows(JOBS[name](spark, odd)))

@@ -7,7 +7,7 @@ import json
 
 from topic_rows import records
 
-from eventide.operators.ingest import REJECT_REASONS, classify_records, parse_events, validate
+from eventide.operators.ingest import REJECT_REASONS, classify_records, deduplicate, parse_events, validate
 
 UTC = dt.timezone.utc
 
@@ -71,6 +71,7 @@ def test_validation_reasons_first_match(spark):
         (None, "malformed_json"),
         ("", "malformed_json"),
         ("[1]", "malformed_json"),
+        ('{"user_id":"u"},{"_after":"1"}]', "malformed_json"),
         ("{}", "bad_time"),
         (json.dumps({**good, "event_time": "2024"}), "bad_time"),
         (json.dumps({**good, "user_id": ""}), "missing_user"),
@@ -112,3 +113,10 @@ def test_time_with_a_line_end_is_no_time(spark):
     payload = b'{"event_time":"2024-03-04T10:00:00Z\\n","user_id":"a","event_type":"click"}'
     raw = spark.createDataFrame([(bytearray(payload), 0, 0)], "value binary, partition int, offset long")
     assert classify_records(raw).first().reason == "bad_time"
+
+
+def test_resent_records_count_once(spark):
+    event = '{"event_time":"2024-03-04T12:00:00Z","user_id":"u"}'
+    sent = records(spark, [event, "{}", event, event + " ", "{}"])
+    found = deduplicate(parse_events(sent, carry=("value", "timestamp", "partition", "offset"))).collect()
+    assert sorted((r.offset, r.user_id, r.copies) for r in found) == [(0, "u", 2), (1, None, 1), (3, "u", 1), (4, None, 1)]

@@ -55,3 +55,24 @@ def test_late_per_minute(spark):
     row = quality.late_per_minute(df).first()
     assert (row.window_start, row.late_events, row.max_delay_seconds, row.users) == (T, 3, 300.0, 1)
     assert quality.late_per_minute(df).select(F.col("users")).dtypes == [("users", "bigint")]
+
+
+def test_watermark_trails_arrivals(spark):
+    T = lambda m, s=0: dt.datetime(2024, 3, 4, 12, m, s)
+    rows = [(T(0, 5), None), (T(1, 5), T(1)), (T(1, 50), T(1, 30)), (T(4, 0), T(0)), (T(4, 1), T(10)), (T(5, 0), T(8)), (T(5, 1), T(8, 1))]
+    found = quality.watermark_lag(spark.createDataFrame(rows, "timestamp timestamp, event_time timestamp")).collect()
+    at = lambda moment: moment and moment.replace(tzinfo=None)
+    assert [(at(r.window_start), r.events, at(r.watermark), r.lag_seconds, r.behind_events) for r in sorted(found)] == [
+        (T(0), 0, None, None, 0),
+        (T(1), 2, dt.datetime(2024, 3, 4, 11, 59, 30), 150.0, 0),
+        (T(4), 2, T(8), -180.0, 0),
+        (T(5), 2, T(8), -120.0, 1),
+    ]
+
+
+def test_counts_are_reconciled(spark):
+    ddl = "k string, n long"
+    stored = spark.createDataFrame([("same", 1), ("other", 2), ("unknown", None), ("old", 4), ("empty", None)], ddl)
+    recount = spark.createDataFrame([("same", 1), ("other", 3), ("unknown", 5), ("new", 6)], ddl)
+    found = {tuple(r) for r in quality.reconcile_counts(stored, recount, ["k"], "n").collect()}
+    assert found == {("other", "different", 2, 3), ("unknown", "different", None, 5), ("old", "unexpected", 4, None), ("empty", "unexpected", None, None), ("new", "missing", None, 6)}

@@ -13,6 +13,7 @@ from topic_rows import records
 from pyspark.sql import functions as F
 
 from eventide.operators import sessions, windows
+from eventide.operators.behaviour import attribute_clicks
 from eventide.operators.feed import decode_feed
 from eventide.operators.ingest import parse_events
 from eventide.plans.common import events, raw_records
@@ -20,7 +21,7 @@ from eventide.plans.events import ingest_events, read_validated, validate_events
 from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.topic import read_topic, read_topic_stream
 from eventide.streaming import app, jobs
-from eventide.streaming.paired import paired_session_stream
+from eventide.streaming.carried import read_decided, start_click_attribution, start_paired_sessions
 
 ONCE = {"availableNow": True}
 UTC = dt.timezone.utc
@@ -109,9 +110,8 @@ def test_paired_stream_matches_batch(spark, scratch):
     noon = [e for e in evs if e[0] == at(12, 0)]
     later = [e for e in evs if e[0] != at(12, 0)]
     write_batches(spark, f"{scratch}/in", [noon, later[::-1], closer])
-    out = paired_session_stream(stream_events(spark, f"{scratch}/in"))
-    run(jobs.start_file_sink(out, f"{scratch}/out", f"{scratch}/cp", ONCE))
-    got = spark.read.parquet(f"{scratch}/out")
+    run(start_paired_sessions(stream_events(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", trigger=ONCE))
+    got = read_decided(spark, f"{scratch}/out")
     batch_df = spark.createDataFrame(
         [(t.replace(tzinfo=None), u, p, k) for t, u, p, k in evs + closer],
         "event_time timestamp, user_id string, page_url string, event_type string",
@@ -202,3 +202,37 @@ def test_validated_stream_keeps_clean_events_and_quarantine_apart(spark, odd, sc
     assert quarantine.count() == 2 * rejected.count() > 0
     assert clean.columns == ingest_events(spark, odd).columns
     assert clean.count() + quarantine.count() == 2 * raw_records(spark, odd).count()
+
+
+def test_a_busy_user_of_a_paired_stream(spark, scratch):
+    """One user sends most markers; late ones inside the delay still count."""
+    times = [at(12, 0) + dt.timedelta(seconds=40 * i) for i in range(240)]
+    marks = [(t, "busy" if i % 4 else f"u{i % 5}", "/", "session_start" if i % 3 else "session_end") for i, t in enumerate(times)]
+    batches = [marks[0:20:2], marks[1:20:2], *(marks[i : i + 55] for i in range(20, 240, 55))]
+    sent = [mark for batch in batches for mark in batch]
+    write_batches(spark, f"{scratch}/in", batches)
+    run(start_paired_sessions(stream_events(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", trigger=ONCE))
+    batch = sessions.paired_sessions(events_frame(spark, sent))
+    got, wanted = read_decided(spark, f"{scratch}/out"), batch.where(F.col("start_time") < F.lit(max(times).replace(tzinfo=None)) - F.expr("INTERVAL 30 MINUTES"))
+    assert got.exceptAll(wanted).count() == 0 and wanted.exceptAll(got).count() == 0
+
+
+def events_frame(spark, rows):
+    return spark.createDataFrame(
+        [(t.replace(tzinfo=None), u, p, k) for t, u, p, k in rows],
+        "event_time timestamp, user_id string, page_url string, event_type string",
+    )
+
+
+def test_clicks_on_a_stream_equal_the_batch(spark, scratch):
+    kinds = ["page_view", "click", "click", "page_view", "scroll"]
+    rows = [(at(12, 0) + dt.timedelta(seconds=37 * i), f"u{i % 3}", f"/{i}", kinds[i % 5]) for i in range(300)]
+    batches = [rows[i * 60 : i * 60 + 60][::-1] for i in range(5)]
+    write_batches(spark, f"{scratch}/in", batches)
+    carry = ("partition", "offset")
+    stream = parse_events(read_topic_stream(spark, f"{scratch}/in", max_files_per_trigger=1), carry=carry)
+    run(start_click_attribution(stream, f"{scratch}/out", f"{scratch}/cp", trigger=ONCE))
+    got = read_decided(spark, f"{scratch}/out")
+    batch = attribute_clicks(parse_events(read_topic(spark, f"{scratch}/in"), carry=carry))
+    wanted = batch.where(F.col("click_time") <= F.lit(rows[-2][0].replace(tzinfo=None)) - F.expr("INTERVAL 15 MINUTES"))
+    assert got.count() > 50 and got.exceptAll(wanted).count() == 0 and wanted.exceptAll(got).count() == 0

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from eventide.operators import upsert
 from eventide.sources.keyed_table import KeyedTable
-from eventide.streaming.sinks import broadcast_limit
+from eventide.streaming.sinks import MOST_LIVE_COMMITS, broadcast_limit, keyed_writer
 
 KV = "k string, v bigint"
 
@@ -98,3 +100,30 @@ def test_forbidden_broadcasts_stay_forbidden(spark):
         assert broadcast_limit(spark) == -1
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_merge_reads_only_the_keys_of_its_batch(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.range(1000).selectExpr("cast(id as string) k", "id v"))
+    for value in range(3):
+        table.merge(spark.createDataFrame([("7", value)], "k string, v bigint"), _replace)
+    batch = F.broadcast(spark.createDataFrame([("7", 70)], KV))
+    plan = table.read().join(batch.select("k"), ["k"], "left_semi")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi") and plan.count("LeftSemi") == len(table.live_commits())
+
+
+def test_a_long_stream_compacts_its_table(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create_empty(KV)
+    write = keyed_writer(table, _replace)
+    for batch_id in range(50):
+        write(spark.createDataFrame([("a", batch_id), (str(batch_id), 1)], KV), batch_id)
+        assert len(table.live_commits()) <= MOST_LIVE_COMMITS
+    assert rows(table.read()) == sorted([("a", 49)] + [(str(i), 1) for i in range(50)])
+
+
+def test_changes_committed_during_a_compaction_stay(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"]).create(spark.createDataFrame([("a", 1)], KV))
+    table.merge(spark.createDataFrame([("a", 2)], KV), _replace)
+    before = table.live_commits()
+    table.merge(spark.createDataFrame([("a", 3)], KV), _replace)
+    table._write(table._newest(before), "table", number=before[-1].number)
+    assert rows(table.read()) == [("a", 3)]
