@@ -4,37 +4,26 @@ Every window of 13 words has a minimiser, its least run of three words by hash.
 Consecutive windows with the same minimiser travel as one packed string to the
 minimiser's bucket, where the windows are sorted and equal ones meet. A window
 is a repeat if a document with a smaller id has it too.
-
-Documents are handled in batches of bounded size. A batch sends each distinct
-string once, with the least document id that has it, and gets back which of the
-string's windows are found earlier elsewhere. So the inside of a passage that
-fills a third of the corpus costs its bucket one entry per batch. At the edges
-of such a passage every document's string is distinct. Buckets that become too
-large by that are dealt anew, window by window, and a batch then sends each
-window only for the least document that has it. So no task holds more than a
-batch or a bucket of bounded size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text import stored, words
+from eventide.llm import stretches
+from eventide.llm.stretches import Packed, Stretches, least_in_reach, merged, rows_of, send, with_repeated_spans
 from eventide.sources.tables import read_table
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
-#: Bytes of text in a batch, and about the words of a bucket's strings.
-BATCH_BYTES = 8 << 20
-#: A bucket with more bytes of strings than this many batches of text is dealt anew.
-MOST_BATCHES = 6
+
+CLEAN = "doc_id long, n_words long, n_removed long, kept binary"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes hashed at a time.
@@ -74,51 +63,6 @@ def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return runs
 
 
-class _Batch:
-    """The words of some documents, and the super-k-mers of their windows."""
-
-    def __init__(self, table: pa.Table, window: int) -> None:
-        order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
-        self.ids = table["doc_id"].to_numpy()[order]
-        texts = [b" ".join((table["text"][i].as_py() or b"").split()) for i in order.tolist()]
-        self.sizes = np.array([text.count(b" ") + 1 if text else 0 for text in texts], np.int64)
-        self.joined = b" ".join([text for text in texts if text])
-        self.starts, self.ends = _word_bounds(self.joined)
-        self.doc_of = np.repeat(np.arange(len(texts)), self.sizes)
-        self.window = window
-        self._cut(_word_hashes(self.joined, self.starts, self.ends))
-
-    def _cut(self, hashes: np.ndarray) -> None:
-        """Find where super-k-mers start (``first``), how many windows each has (``count``) and its minimiser."""
-        none = np.zeros(0, np.int64)
-        self.first, self.count, self.minimiser = none, none, none.astype(np.uint64)
-        windows = len(hashes) - self.window + 1
-        if windows <= 0:
-            return
-        runs = _run_hashes(hashes, MINIMISER_WORDS)
-        seen = np.lib.stride_tricks.sliding_window_view(runs, self.window - MINIMISER_WORDS + 1)
-        places = np.concatenate([seen[at : at + (1 << 16)].argmin(1) for at in range(0, windows, 1 << 16)]) + np.arange(windows)
-        whole = self.doc_of[:windows] == self.doc_of[self.window - 1 :]
-        new = whole.copy()
-        new[1:] &= (places[1:] != places[:-1]) | ~whole[:-1]
-        self.first = np.flatnonzero(new)
-        self.count = np.diff(np.append(np.cumsum(whole)[self.first] - 1, whole.sum()))
-        self.minimiser = runs[places[self.first]]
-
-    def strings(self) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-        """Each super-k-mer's number among the distinct strings, the strings, and where each is first seen.
-
-        Documents are in order of their ids, so that is the least id with the string.
-        """
-        last = self.first + self.count + self.window - 2
-        numbers: dict[bytes, int] = {}
-        joined = self.joined
-        bounds = zip(self.starts[self.first].tolist(), self.ends[last].tolist())
-        each = np.fromiter((numbers.setdefault(joined[s:e], len(numbers)) for s, e in bounds), np.int64, len(self.first))
-        _, seen_at = np.unique(each, return_index=True)
-        return each, list(numbers), seen_at
-
-
 def _word_bounds(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a text begin and end that has one space or line end between them."""
     if not joined:
@@ -128,171 +72,89 @@ def _word_bounds(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], ends[:-1] + 1]), ends
 
 
-def _send(table: pa.Table, buckets: int, window: int) -> pa.Table:
-    """A batch's distinct strings, packed together for each bucket."""
-    batch = _Batch(table, window)
-    _, strings, seen_at = batch.strings()
-    bucket = (batch.minimiser[seen_at] % np.uint64(buckets)).astype(np.int64)
-    least = batch.ids[batch.doc_of[batch.first[seen_at]]]
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    rows = []
-    for members in np.split(order, cuts) if len(order) else []:
-        packed = b"\n".join([strings[i] for i in members.tolist()])
-        rows.append(
-            {
-                "bucket": int(bucket[members[0]]),
-                "batch": table["batch"][0].as_py(),
-                "bytes": len(packed),
-                "strings": pa.compress(packed, "zstd", asbytes=True),
-                "numbers": members.astype("<i4").tobytes(),
-                "least": least[members].astype("<i8").tobytes(),
-            }
-        )
-    return pa.Table.from_pylist(rows, _arrow(SENT))
-
-
-def _deal_windows(batches: Iterator[pa.RecordBatch], first: int, buckets: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Send the windows of packed strings on, each to a bucket by its own words.
-
-    Windows that an earlier document of the batch has are repeats already, and
-    stay behind as ``masks``. ``places`` tells where in its string a window is.
+def _cut_portion(portion: list[tuple], buckets: int, window: int) -> Iterator[pa.RecordBatch]:
+    """Super-k-mers of some texts, packed by bucket.
+
+    ``portion`` holds (words joined by spaces, their number, doc_id, twin, place of
+    the first word in its document), each with at least ``window`` words.
     """
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        joined = pa.decompress(row["strings"], row["bytes"], "zstd", asbytes=True)
-        starts, ends = _word_bounds(joined)
-        string_of = np.concatenate([[0], np.cumsum(np.frombuffer(joined + b"\n", np.uint8)[ends] == 10)[:-1]])
-        whole = np.flatnonzero(string_of[: len(ends) - window + 1] == string_of[window - 1 :])
-        hashes = _run_hashes(_word_hashes(joined, starts, ends), window)[whole]
-        owner = string_of[whole]
-        place = whole - np.searchsorted(string_of, owner)
-        least = np.frombuffer(row["least"], "<i8")[owner]
-        numbers = np.frombuffer(row["numbers"], "<i4")[owner]
-        texts = [joined[s:e] for s, e in zip(starts[whole].tolist(), ends[whole + window - 1].tolist())]
-        first_doc: dict[bytes, int] = {}
-        for text, doc in zip(texts, least.tolist()):
-            first_doc[text] = min(first_doc.get(text, doc), doc)
-        later = np.array([first_doc[text] for text in texts], np.int64) < least
-        rows = [{"batch": row["batch"], "numbers": numbers[later].tobytes(), "masks": (1 << place[later]).astype("<i4").tobytes()}]
-        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = np.flatnonzero(~later)
-        order = order[np.argsort(bucket[order], kind="stable")]
-        for members in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            packed = b"\n".join([texts[i] for i in members.tolist()])
-            rows.append(
-                {
-                    "bucket": first + int(bucket[members[0]]),
-                    "batch": row["batch"],
-                    "bytes": len(packed),
-                    "strings": pa.compress(packed, "zstd", asbytes=True),
-                    "numbers": numbers[members].tobytes(),
-                    "least": least[members].tobytes(),
-                    "places": place[members].astype("<i4").tobytes(),
-                }
-            )
-        yield from pa.Table.from_pylist(rows, _arrow(DEALT)).to_batches()
-
-
-def _meet(table: pa.Table, window: int) -> pa.Table:
-    """Tell each batch which windows of its strings an earlier document has.
+    texts, *numbers = zip(*portion)
+    sizes, docs, twins, shifts = (np.array(column, np.int64) for column in numbers)
+    joined = b" ".join(texts)
+    starts, ends = _word_bounds(joined)
+    least = least_in_reach(_run_hashes(_word_hashes(joined, starts, ends), MINIMISER_WORDS), window - MINIMISER_WORDS + 1)
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+    # Windows that would run into the next text don't count.
+    whole = text_of[: len(least)] == text_of[window - 1 :]
+    opens = np.concatenate([[True], (least[1:] != least[:-1]) | (whole[1:] != whole[:-1])])
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(least)) + window - 2
+    first, last = first[whole[first]], last[whole[first]]
+    cut = [joined[s:e] for s, e in zip(starts[first].tolist(), ends[last].tolist())]
+    own = text_of[first]
+    place = first - (np.cumsum(sizes) - sizes)[own] + shifts[own]
+    bucket = (least[first] % np.uint64(buckets)).astype(np.int64)
+    yield from send(cut, bucket, docs[own], twins[own], place, place + last + 1 - first)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], buckets: int, window: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Super-k-mers of all texts of a task, portion by portion; a long text is dealt over several."""
+    portion, size, step = [], 0, max(1, most // 8)
+    for batch in batches:
+        for doc, twin, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "twin", "text"))):
+            words = text.split()
+            for start in range(0, len(words) - window + 1, step):
+                piece = words[start : start + step + window - 1]
+                portion.append((b" ".join(piece), len(piece), doc, twin, start))
+                size += len(portion[-1][0])
+                if size >= most:
+                    yield from _cut_portion(portion, buckets, window)
+                    portion, size = [], 0
+    if portion:
+        yield from _cut_portion(portion, buckets, window)
+
+
+def _repeats(packed: Packed, settle: bool, window: int) -> Iterator[pa.RecordBatch]:
+    """Spans of a bucket's strings whose windows an earlier document has.
 
     Windows are sorted by hash; those with equal hashes are compared word for word.
     """
-    packed = [
-        pa.decompress(blob.as_py(), size.as_py(), "zstd", asbytes=True) for blob, size in zip(table["strings"], table["bytes"])
-    ]
-    joined = b"\n".join(packed)
+    held = Stretches(packed)
+    upto = np.cumsum(held.sizes)
+    joined = b" ".join([held.text[s:e] for s, e in zip((upto - held.sizes).tolist(), upto.tolist())])
     starts, ends = _word_bounds(joined)
-    closing = np.frombuffer(joined + b"\n", np.uint8)[ends] == 10
-    string_of = np.concatenate([[0], np.cumsum(closing)[:-1]])
-    whole = np.flatnonzero(string_of[: len(ends) - window + 1] == string_of[window - 1 :])
-    hashes = _run_hashes(_word_hashes(joined, starts, ends), window)[whole]
-    starts, ends = starts[whole], ends[whole + window - 1]
-    least = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in table["least"]])[string_of[whole]]
-
-    order = np.lexsort((least, hashes))
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    earlier = np.zeros(len(whole), bool)
-    alike = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+    string_of = np.searchsorted(upto + np.arange(len(upto)), starts, "right")
+    at = np.flatnonzero(string_of[: len(starts) - window + 1] == string_of[window - 1 :])
+    hashes = _run_hashes(_word_hashes(joined, starts, ends), window)[at]
+    owner, starts, ends = string_of[at], starts[at], ends[at + window - 1]
+    docs = held.docs[owner]
+
+    def text(i: int) -> bytes:
+        return joined[starts[i] : ends[i]]
+
+    order = np.lexsort((docs, hashes))
+    same = np.diff(hashes[order]) == 0
+    alike = order[np.append(same, False) | np.insert(same, 0, False)]
     first: dict[bytes, int] = {}
-    own = zip(alike.tolist(), starts[alike].tolist(), ends[alike].tolist(), least[alike].tolist())
-    earlier[[i for i, s, e, doc in own if first.setdefault(joined[s:e], doc) < doc]] = True
-
-    opening = np.searchsorted(string_of, np.arange(string_of[-1] + 1))
-    bits = np.where(earlier, 1 << (whole - opening[string_of[whole]]), 0)
-    masks = np.zeros(string_of[-1] + 1, np.int64)
-    np.add.at(masks, string_of[whole], bits)
-    rows, at = [], 0
-    for batch, numbers, places in zip(*(table[name].to_pylist() for name in ("batch", "numbers", "places"))):
-        own = np.frombuffer(numbers, "<i4")
-        found = masks[at : at + len(own)]
-        if places is not None:
-            found = found << np.frombuffer(places, "<i4")
-        at += len(own)
-        if found.any():
-            hit = found != 0
-            rows.append({"batch": batch, "numbers": own[hit].tobytes(), "masks": found[hit].astype("<i4").tobytes()})
-    return pa.Table.from_pylist(rows, _arrow(FOUND))
-
-
-def _clean(table: pa.Table, found: pa.Table, window: int) -> pa.Table:
-    """The batch's documents without the words of repeated windows."""
-    batch = _Batch(table, window)
-    each, strings, seen_at = batch.strings()
-    masks = np.zeros(len(strings), np.int64)
-    for numbers, bits in zip(found["numbers"].to_pylist(), found["masks"].to_pylist()):
-        np.bitwise_or.at(masks, np.frombuffer(numbers, "<i4"), np.frombuffer(bits, "<i4").astype(np.int64))
-    least = batch.ids[batch.doc_of[batch.first[seen_at]]]
-    later = batch.ids[batch.doc_of[batch.first]] > least[each]
-    flags = np.where(later, (1 << batch.count) - 1, masks[each])
-    change = np.zeros(len(batch.starts) + 1, np.int64)
-    for k in range(window):
-        repeated = batch.first[(flags >> k) & 1 == 1] + k
-        change[repeated] += 1
-        change[repeated + window] -= 1
-    removed = np.cumsum(change)[:-1] > 0
-    texts, taken, at = [], [], 0
-    for size in batch.sizes.tolist():
-        gone = removed[at : at + size]
-        taken.append(int(gone.sum()))
-        if not size:
-            texts.append(b"")
-        elif not taken[-1]:
-            texts.append(batch.joined[batch.starts[at] : batch.ends[at + size - 1]])
-        else:
-            kept = np.flatnonzero(~gone) + at
-            texts.append(b" ".join([batch.joined[s:e] for s, e in zip(batch.starts[kept].tolist(), batch.ends[kept].tolist())]))
-        at += size
-    return pa.table([pa.array(batch.ids), pa.array(batch.sizes), pa.array(taken, pa.int64()), pa.array(texts, pa.binary())], _arrow(CLEAN))
-
-
-SENT = "bucket long, batch long, bytes long, strings binary, numbers binary, least binary"
-DEALT = f"{SENT}, places binary, masks binary"
-FOUND = "batch long, numbers binary, masks binary"
-CLEAN = "doc_id long, n_words long, n_removed long, kept binary"
-
-
-def _arrow(schema: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "binary": pa.binary()}
-    return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))])
-
-
-def deal_large_buckets(sent: DataFrame, buckets: int, window: int, most_bytes: int) -> DataFrame:
-    """The strings of each bucket, with those of buckets above ``most_bytes`` dealt anew by window.
-
-    Rows with ``masks`` are repeats found on the way and have no bucket.
-    """
-    sizes = sent.groupBy("bucket").agg(F.sum("bytes").alias("bytes")).filter(F.col("bytes") > most_bytes)
-    # At most one row for each ``most_bytes`` of strings.
-    large = {r.bucket: r.bytes for r in sizes.collect()}
-    kept = sent.withColumns({name: F.lit(None).cast("binary") for name in ("places", "masks")})
-    if not large:
-        return kept
-    # A window's words are in up to as many strings' worth of text as a string has windows.
-    parts = math.ceil(sum(large.values()) * (window - MINIMISER_WORDS + 1) / most_bytes)
-    is_large = F.col("bucket").isin(list(large))
-    dealt = sent.filter(is_large).mapInArrow(lambda batches: _deal_windows(batches, buckets, parts, window), DEALT)
-    return kept.filter(~is_large).unionByName(stored(dealt, "windows"))
+    found = zip(alike.tolist(), starts[alike].tolist(), ends[alike].tolist(), docs[alike].tolist())
+    repeated = np.zeros(len(at), bool)
+    repeated[[i for i, s, e, doc in found if first.setdefault(joined[s:e], doc) < doc]] = True
+    opening = np.searchsorted(string_of, np.arange(len(upto)))
+    yield from held.report(repeated, owner, at - opening[owner], window, None if settle else text)
+
+
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of texts without their spans."""
+    for batch in batches:
+        columns = [[], [], []]
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"]):
+            words = (text or b"").split()
+            size = len(words)
+            for start, stop in reversed(merged(spans)):
+                del words[start:stop]
+            for column, value in zip(columns, (size, size - len(words), b" ".join(words))):
+                column.append(value)
+        yield rows_of(CLEAN, doc_id=batch["doc_id"], **dict(zip(("n_words", "n_removed", "kept"), columns)))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -301,21 +163,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     ``kept`` holds the words left, joined by single spaces. Null and empty
     texts have no words. Rows of one ``doc_id`` don't remove each other's
     words; rows without an id neither lose words nor cost others any. Windows
-    must have 4 to 31 words.
+    must have 4 words or more.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = max(1, math.ceil(size / BATCH_BYTES))
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    known = rows.filter("doc_id IS NOT NULL").withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
-    sent = stored(known.groupBy("batch").applyInArrow(lambda table: _send(table, batches, window), SENT), "strings")
-    dealt = deal_large_buckets(sent, batches, window, MOST_BATCHES * BATCH_BYTES)
-    found = dealt.filter("masks IS NULL").groupBy("bucket").applyInArrow(lambda table: _meet(table, window), FOUND)
-    found = found.unionByName(dealt.filter("masks IS NOT NULL").select("batch", "numbers", "masks"))
-    clean = known.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(lambda a, b: _clean(a, b, window), CLEAN)
-    unnamed = docs.filter("doc_id IS NULL").select("doc_id", words("text").alias("words"))
-    return clean.withColumn("kept", F.col("kept").cast("string")).unionByName(
-        unnamed.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.array_join("words", " ").alias("kept"))
-    )
+    cut = partial(_cut, window=window, most=stretches.PORTION_BYTES)
+    clean = with_repeated_spans(docs, cut, partial(_repeats, window=window)).mapInArrow(_clean, CLEAN)
+    return clean.withColumn("kept", F.col("kept").cast("string"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

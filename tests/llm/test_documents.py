@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from rows import DOCS, clashing, odd_documents, sentence
 
-from eventide.llm import substrings
+from eventide.llm import stretches
 from eventide.llm.components import components
 from eventide.llm.decontamination import contaminated, without_items
 from eventide.llm.mixing import mix, source_targets, take_copies
@@ -92,21 +92,23 @@ def test_repeated_windows_go_from_later_documents(spark):
 def test_edges_of_a_common_passage_are_spread(spark, monkeypatch):
     passage = sentence(20, 40)
     docs = spark.createDataFrame([(i, f"{sentence(100 + i, 30)} before{i} {passage} after{i} {sentence(900 + i, 30)}") for i in range(300)], "doc_id long, text string")
-    monkeypatch.setattr(substrings, "BATCH_BYTES", 6000)
-    sizes, deal = [], substrings.deal_large_buckets
-
-    def watched(*given):
-        dealt = deal(*given)
-        sizes.extend(r.bytes for r in dealt.filter("masks IS NULL").groupBy("bucket").agg(F.sum("bytes").alias("bytes")).collect())
-        return dealt
-
-    for most, spread in ((1, True), (10**6, False)):
-        monkeypatch.setattr(substrings, "MOST_BATCHES", most)
-        monkeypatch.setattr(substrings, "deal_large_buckets", watched)
-        sizes.clear()
+    sent, spans = [], stretches.stored
+
+    def watched(frame, name):
+        table = spans(frame, name)
+        sent.extend([table.filter("string IS NOT NULL").count()] if name == "spans" else [])
+        return table
+
+    monkeypatch.setattr(stretches, "stored", watched)
+    monkeypatch.setattr(stretches, "PORTION_BYTES", 6000)
+    monkeypatch.setattr(stretches, "BUCKET_BYTES", 6000)
+    for most, spread in ((6000, True), (10**9, False)):
+        monkeypatch.setattr(stretches, "MOST_BYTES", most)
+        sent.clear()
         found = {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()}
         assert found == {i: 40 if i else 0 for i in range(300)}
-        assert (max(sizes) <= 2 * 6000) == spread
+        # Only a bucket too large for one task sends its windows on one by one.
+        assert (sent[0] > 0) == spread
 
 
 def test_ledger_measures_and_ablates(spark):
