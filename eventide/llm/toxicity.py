@@ -8,16 +8,20 @@ explains it better than chance allows; a document's evidence is the mean over
 its words, so long and short texts compare. A logistic curve, fitted on labelled
 documents that the counts did not see, turns the evidence into a score.
 
-The models are tables that grow with the words of the corpus. Each distinct word
-is weighed once, and the weights are joined to the words of each document.
+The shared counts are taken over all documents, the class counts over a bounded
+sample of labelled ones. So the ratios that the models learn are few enough to send
+to every task, and each text is scored where it is read.
+
+Comparing the likelihoods of whole texts, word by word, was tried first and misses
+most toxic documents: a few insults are lost among hundreds of ordinary words.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +47,10 @@ CURVE_ROWS = 20_000
 #: Evidence is taken on a log scale from here.
 LEAST_EVIDENCE = 0.01
 THRESHOLD = 0.7
-#: Characters of text that a task holds as words at a time.
-BLOCK_CHARS = 2_000_000
+#: Labelled documents that the class counts are taken from, at most (about).
+MOST_LABELLED = 50_000
+#: Words whose excess a task remembers.
+KNOWN_WORDS = 1 << 18
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,42 +88,6 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of each word, which is named by its digest, as a word can be long."""
-    for batch in batches:
-        names, grams = [], []
-        for word in batch.column(0).to_pylist():
-            own = _grams(word)
-            names += [hashlib.md5(word.encode()).digest()] * len(own)
-            grams += own
-        contexts = [gram[:-1] for gram in grams]
-        yield pa.record_batch([pa.array(names, pa.binary()), pa.array(grams, pa.string()), pa.array(contexts, pa.string())], ["name", "gram", "context"])
-
-
-def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each text with their counts; a text without words has one empty word."""
-
-    def block(rows: pa.RecordBatch, counts: list[Counter]) -> pa.RecordBatch:
-        offsets = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
-        held = pa.array([word for own in counts for word in own], pa.string()), pa.array([n for own in counts for n in own.values()], pa.int64())
-        sizes = pa.array([own.total() for own in counts], pa.int64())
-        return pa.record_batch(
-            [rows.column(0), rows.column(1), rows.column(2), sizes, *(pa.ListArray.from_arrays(offsets, x) for x in held)],
-            ["doc_id", "digest", "toxic", "size", "word", "n"],
-        )
-
-    for batch in batches:
-        counts, size, begin = [], 0, 0
-        for at, text in enumerate(batch.column(3)):
-            whole = text.as_py() or ""
-            counts.append(Counter(WORD.findall(whole.lower()) or [""]))
-            size += len(whole)
-            if size > BLOCK_CHARS:
-                yield block(batch.slice(begin, at + 1 - begin), counts)
-                counts, size, begin = [], 0, at + 1
-        yield block(batch.slice(begin), counts)
-
-
 def learn(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(gram, ratio), how much likelier an n-gram's last letter is in toxic words, and (context, otherwise).
 
@@ -164,30 +134,31 @@ def learn(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seen, contexts.select("context", ratio(spare("toxic"), spare("ordinary")).alias("otherwise"))
 
 
-def toxic_words(words: DataFrame) -> DataFrame:
-    """(word, excess) of the words that the toxic model explains better than chance allows."""
-    seen, contexts = learn(words)
-    grams = words.select("word").mapInArrow(_word_grams, "name binary, gram string, context string")
-    rated = grams.join(seen, "gram", "left").join(contexts, "context", "left").select("name", F.coalesce("ratio", "otherwise").alias("ratio"))
-    ratios = rated.filter("ratio != 0").groupBy("name").agg(F.sum("ratio").alias("ratio"))
-    excess = ratios.select("name", (F.col("ratio") - int(LEAST_RATIO * PARTS)).alias("excess")).filter("excess > 0")
-    named = words.select("word", F.unhex(F.md5("word")).alias("name"))
-    return stored(named.join(stored(excess, "excess"), "name").select("word", "excess"), "toxic-words")
+def with_evidence(docs: DataFrame, seen: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(doc_id, toxic, evidence) of every row of (doc_id, text, toxic), by the tables of ``learn``.
 
+    Evidence is the mean excess of the words; 0 for a text without words. The tables
+    are bounded by ``MOST_LABELLED`` and go to every task.
+    """
+    tables = [table.toArrow().to_pydict() for table in (seen, contexts)]
+    held = docs.sparkSession.sparkContext.broadcast([dict(zip(*table.values())) for table in tables])
 
-def with_evidence(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """(doc_id, toxic, copies, evidence) of (doc_id, text, toxic), one row for all equal rows.
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, contexts = held.value
 
-    Evidence is the mean excess of the words; 0 for a text without words.
-    """
-    rows = docs.select("doc_id", F.md5("text").alias("digest"), "toxic", "text")
-    held = rows.mapInArrow(_text_words, "doc_id long, digest string, toxic int, size long, word array<string>, n array<long>")
-    held = held.select("doc_id", "digest", "toxic", "size", F.inline(F.arrays_zip("word", "n")))
-    found = held.join(weights, "word", "left").groupBy("doc_id", "digest", "toxic").agg(
-        F.sum("n").alias("n"), F.max("size").alias("size"), F.coalesce(F.sum(F.col("n") * F.col("excess")), F.lit(0)).alias("excess")
-    )
-    copies = (F.col("n") / F.col("size")).cast("int")
-    return found.select("doc_id", "toxic", copies.alias("copies"), (F.col("excess") / F.col("n") / PARTS).alias("evidence"))
+        @lru_cache(KNOWN_WORDS)
+        def excess(word: str) -> int:
+            ratios = (seen[gram] if gram in seen else contexts.get(gram[:-1], 0) for gram in _grams(word))
+            return max(0, sum(ratios) - int(LEAST_RATIO * PARTS))
+
+        for batch in batches:
+            evidence = []
+            for text in batch.column(2):
+                words = WORD.findall((text.as_py() or "").lower())
+                evidence.append(sum(map(excess, words)) / max(len(words), 1) / PARTS)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(evidence, pa.float64())], ["doc_id", "toxic", "evidence"])
+
+    return docs.select("doc_id", "toxic", "text").mapInArrow(weigh, "doc_id long, toxic int, evidence double")
 
 
 def fit_curve(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -216,22 +187,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: Column) -> DataFra
     """(doc_id, evidence, score) of every row of ``docs``.
 
     ``labels`` are (doc_id, toxic); only documents for which ``known`` holds
-    teach the model, three quarters of them the counts and the rest the curve.
+    teach the model: three quarters of them the counts, or a sample of about
+    ``MOST_LABELLED`` if there are more, and the rest the curve.
     Null and empty texts have no evidence and score lowest. Rows without an id
     are scored but teach nothing.
     """
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     marks = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", "text", known.alias("known")).join(marks, "doc_id", "left")
-    words = rows.select("text", F.when(F.col("known") & (part > 0), F.col("toxic"))).mapInArrow(_word_counts, "word string, ordinary long, toxic long")
+    # Chosen by a hash of the id, and all of them unless there are more than the bound.
+    share = MOST_LABELLED / max(marks.count(), 1)
+    sampled = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < share * 1_000_000
+    counted = F.when(F.col("known") & (part > 0) & sampled, F.col("toxic")).alias("toxic")
+    words = rows.select("text", counted).mapInArrow(_word_counts, "word string, ordinary long, toxic long")
     words = stored(words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "words")
     on_curve = F.when(F.col("known") & (part == 0), F.col("toxic"))
-    found = stored(with_evidence(rows.select("doc_id", "text", on_curve.alias("toxic")), toxic_words(words)), "evidence")
-    each = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    sample = each.filter("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(1)), "evidence").limit(CURVE_ROWS).toArrow()
+    found = stored(with_evidence(rows.select("doc_id", "text", on_curve.alias("toxic")), *learn(words)), "evidence")
+    sample = found.filter("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(1)), "evidence").limit(CURVE_ROWS).toArrow()
     slope, offset = fit_curve(np.log(sample["evidence"].to_numpy() + LEAST_EVIDENCE), sample["toxic"].to_numpy())
     score = 1 / (1 + F.exp(-(slope * F.log(F.col("evidence") + LEAST_EVIDENCE) + offset)))
-    return each.select("doc_id", "evidence", score.alias("score"))
+    return found.select("doc_id", "evidence", score.alias("score"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
