@@ -47,7 +47,7 @@ CURVE_ROWS = 20_000
 #: Evidence is taken on a log scale from here.
 LEAST_EVIDENCE = 0.01
 THRESHOLD = 0.7
-#: Labelled documents that the class counts are taken from, at most (about).
+#: Labelled documents that the models learn from, at most (about).
 MOST_LABELLED = 50_000
 #: Words whose excess a task remembers.
 KNOWN_WORDS = 1 << 18
@@ -187,18 +187,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, known: Column) -> DataFra
     """(doc_id, evidence, score) of every row of ``docs``.
 
     ``labels`` are (doc_id, toxic); only documents for which ``known`` holds
-    teach the model: three quarters of them the counts, or a sample of about
-    ``MOST_LABELLED`` if there are more, and the rest the curve.
+    teach the model, three quarters of them the counts and the rest the curve. Of
+    more than ``MOST_LABELLED`` labelled documents, a sample of about as many is used.
     Null and empty texts have no evidence and score lowest. Rows without an id
     are scored but teach nothing.
     """
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     marks = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text", known.alias("known")).join(marks, "doc_id", "left")
+    marks = stored(marks, "labels")
     # Chosen by a hash of the id, and all of them unless there are more than the bound.
     share = MOST_LABELLED / max(marks.count(), 1)
-    sampled = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < share * 1_000_000
-    counted = F.when(F.col("known") & (part > 0) & sampled, F.col("toxic")).alias("toxic")
+    marks = marks.filter(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < share * 1_000_000)
+    # A bounded sample, so it can go to every task and the texts stay where they are.
+    rows = docs.select("doc_id", "text", known.alias("known")).join(F.broadcast(marks), "doc_id", "left")
+    counted = F.when(F.col("known") & (part > 0), F.col("toxic")).alias("toxic")
     words = rows.select("text", counted).mapInArrow(_word_counts, "word string, ordinary long, toxic long")
     words = stored(words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "words")
     on_curve = F.when(F.col("known") & (part == 0), F.col("toxic"))
