@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text import stored
+from eventide.llm.text import looked_up, stored
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
@@ -288,7 +288,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "warc")
     write_warc(mark_revisits(records, page_id), path)
     found = stored(read_warc(spark, path, payloads=False).withColumn("page_id", page_id), "warc-records")
-    responses = found.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("response"))
-    return found.join(responses, "refers_to", "left").select(
+    is_revisit = F.col("refers_to").isNotNull()
+    responses = found.filter(~is_revisit).select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("response"))
+    revisits = looked_up(found.filter(is_revisit), responses, "refers_to")
+    return found.filter(~is_revisit).withColumn("response", F.lit(None).cast("long")).unionByName(revisits).select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("response").alias("refers_to"), "record_id", "uri", "date"
     )

@@ -43,55 +43,60 @@ def shingle_hashes(tokens: Column, length: int = SHINGLE_WORDS) -> Column:
     return F.transform(_starts(tokens, length), lambda i: F.xxhash64(*(F.get(tokens, i + k - 1) for k in range(length))))
 
 
-def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE, least_words: int = 1) -> DataFrame:
     """Pairs (doc_id, item_id, n_shingles, n_found, share) where the document holds the item.
 
     ``share`` is the part of the item's distinct five-word shingles that the
-    document also has. Null and empty texts hold nothing, and items of fewer
-    than five words are no evidence and are never found. Rows without an id
-    are left out. Repeated rows give one pair. Items of the same words are
-    searched once, and each of them is found.
+    document also has. An item of fewer than five words is a single shingle,
+    which the document must hold whole; items under ``least_words`` words are
+    not searched. Null and empty texts hold nothing. Rows without an id are
+    left out. Repeated rows give one pair. Items of the same words are searched
+    once, and each of them is found.
     """
     named = items.filter("item_id IS NOT NULL").select("item_id", plain_words("text").alias("words"))
-    sized = (
-        named.select("words")
-        .distinct()
-        .select("words", F.monotonically_increasing_id().alias("passage"), shingles(F.col("words")).alias("wanted"), F.array_distinct(shingle_hashes(F.col("words"))).alias("hashes"))
-        .filter("size(wanted) > 0")
+    named = named.filter(F.size("words") >= max(1, least_words))
+    cut = lambda of: F.coalesce(*(F.when(F.size("words") == n, of(F.col("words"), n)) for n in range(1, SHINGLE_WORDS)), of(F.col("words")))
+    sized = named.select("words").distinct().select(
+        "words", F.monotonically_increasing_id().alias("passage"), cut(shingles).alias("wanted"), F.array_distinct(cut(shingle_hashes)).alias("hashes")
     )
     sized = stored(sized, "items")
     members = named.join(sized.select("words", "passage"), "words").select("passage", "item_id").distinct()
     most_missing = F.size("hashes") - F.ceil(F.size("hashes") * least_share - 1e-9)
     sketch = F.slice(F.array_sort("hashes"), 1, most_missing.cast("int") + 1)
     index = sized.select(F.explode(sketch).alias("hash"), "passage")
+    # Documents are cut into short shingles only for items of that length.
+    lengths = [row[0] for row in sized.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect()] or [SHINGLE_WORDS]
+    each = lambda of: F.concat(*(of(F.col("words"), n) for n in sorted(lengths)))
 
-    known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    row = ["doc_id", "text_key"]
+    known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     # The words are a column of their own, else each shingle would split the text again.
-    looked_up = known.select("doc_id", plain_words("text").alias("words")).select(
-        "doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash")
-    )
-    found = looked_up.join(index, "hash").select("doc_id", "passage").distinct()
-    by_doc = stored(found.groupBy("doc_id").agg(F.collect_set("passage").alias("passages")), "candidates")
-
-    held = known.join(by_doc, "doc_id").select("doc_id", "passages", plain_words("text").alias("words"))
-    held = held.select("doc_id", "passages", shingles(F.col("words")).alias("held"))
-    pairs = held.select("doc_id", "held", F.explode("passages").alias("passage")).join(sized.select("passage", "wanted"), "passage")
-    counted = pairs.select(
-        "doc_id",
-        "passage",
-        F.size("wanted").alias("n_shingles"),
-        F.size(F.array_intersect("wanted", "held")).alias("n_found"),
-    )
-    shared = counted.withColumn("share", F.col("n_found") / F.col("n_shingles"))
+    in_words = lambda rows: rows.select(*row, plain_words("text").alias("words"))
+    hashed = in_words(known).select(*row, F.explode(each(shingle_hashes)).alias("hash"))
+    found = stored(hashed.join(index, "hash").select(*row, "passage").distinct(), "candidates")
+
+    # A document's shingles are listed once, however many items it may hold.
+    suspects = known.join(found.select(*row).distinct(), row, "left_semi")
+    wanted = sized.select("passage", F.size("wanted").alias("n_shingles"), F.explode("wanted").alias("shingle"))
+    held = in_words(suspects).select(*row, F.explode(each(shingles)).alias("shingle"))
+    held = held.join(wanted.select("shingle").distinct(), "shingle", "left_semi").distinct()
+    counted = found.join(wanted, "passage").join(held, [*row, "shingle"]).groupBy(*row, "passage", "n_shingles")
+    shared = counted.agg(F.count("*").cast("int").alias("n_found")).withColumn("share", F.col("n_found") / F.col("n_shingles"))
     return shared.filter(F.col("share") >= least_share).join(members, "passage").groupBy("doc_id", "item_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"), F.max("share").alias("share")
     )
 
 
-def without_items(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The documents that hold no item; those without an id are kept."""
-    found = stored(contaminated(docs, items, least_share).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+def without_items(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE, least_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The documents that hold no item, judged by their text alone, with or without an id.
+
+    Items of fewer than five words are passed over unless ``least_words`` says
+    otherwise: a benchmark's "yes" would take most clean documents along.
+    """
+    key = F.xxhash64("text")
+    texts = docs.select(key.alias("doc_id"), "text")
+    found = stored(contaminated(texts, items, least_share, least_words).select(F.col("doc_id").alias("__text")).distinct(), "contaminated")
+    return docs.withColumn("__text", key).join(found, "__text", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

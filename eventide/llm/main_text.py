@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +24,10 @@ from eventide.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
 UNSEEN = "script|style|title|noscript|template|svg|iframe|object|textarea|select"
+#: A comment, an unseen element, or a tag. What is never closed runs to the end of the page, as in browsers.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|"
-    r"<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/a-z][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*+(?:>|\Z).*?(?:</\1\s*+>|\Z)|"
+    r"<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+\"[^\"]*+(?:\"|\Z)|=\s*+'[^']*+(?:'|\Z)|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements that stay within a block.
@@ -43,25 +44,31 @@ BOILERPLATE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split()
 )
 #: Words in a class or id that tell boilerplate from content.
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disclaimer footer header login masthead menu modal nav navbar navigation newsletter notice notification pager "
-    "pagination popup promo promotion related reply replies respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar widget".split()
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
+BOILERPLATE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer footer header login masthead "
+    "menu modal nav navbar navigation newsletter notice notification pager pagination popup related reply replies respond "
+    "share sharing sidebar signup social subscribe tags toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: First words of classes that describe the layout or subject of an element, not what it is: no-sidebar, tag-social.
+DESCRIBING = frozenset("no without with has hide show tag category format status type".split())
+ATTRIBUTE = re.compile(r"\b(class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++))", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Costs, as log odds for content: the nearest telling element, words, links and headings.
-MARKED = 6.0
+#: Costs, as log odds for content: elements that surely tell, words (up to a limit), links and headings.
+MARKED = 5.0
+CONTENT_NAME = 0.6
 LONG_TEXT = 0.8
-LINKS = 4.0
+LONGEST = 4.0
+LINKS = 3.0
 HEADING = 0.5
-PRIOR = -1.5
+PRIOR = -1.2
 #: Price of cutting between blocks that follow each other, and that share a parent.
-ADJACENT = 0.6
-SIBLINGS = 0.6
+ADJACENT = 0.8
+SIBLINGS = 1.4
+#: Capacities below this are rounding errors.
+LEAST_FLOW = 1e-9
 
 
 @dataclass
@@ -73,44 +80,85 @@ class Block:
     score: float
 
 
-def _mark(tag: str, attributes: str, inside: int) -> int:
-    """1 for content, -1 for boilerplate, and what holds for the parent if the element doesn't say."""
-    if tag in ("html", "body"):
-        return inside
-    names: set[str] = set()
+def _named(value: str) -> float:
+    """What one class or id tells, from -1 for boilerplate to 1 for content.
+
+    Words that say nothing weaken those that do, so neighbours and text can outweigh them.
+    """
+    names = [word.lower() for word in NAME.findall(value)]
+    if not names or names[0] in DESCRIBING:
+        return 0.0
+    content = sum(name in CONTENT_NAMES for name in names)
+    against = sum(name in BOILERPLATE_NAMES for name in names)
+    if against:
+        return -1.0 if against + content == len(names) else -against / len(names)
+    return CONTENT_NAME * content / len(names)
+
+
+def _evidence(tag: str, attributes: str, inside: float) -> float:
+    """What an element itself tells, from -1 for boilerplate to 1 for content."""
+    # An article within an article may be a comment.
+    told = 1.0 if tag in CONTENT and inside <= 0 else 0.0
+    # An article's own header holds its title.
+    if tag in BOILERPLATE and not (tag == "header" and inside > 0):
+        told = -1.0
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
         if name.lower() == "role":
-            if value.lower() in BOILERPLATE_ROLES:
-                return -1
-            if value.lower() in CONTENT_ROLES:
-                return 1
+            told += (value.lower() in CONTENT_ROLES) - (value.lower() in BOILERPLATE_ROLES)
         else:
-            names.update(word.lower() for word in NAME.findall(value))
-    if names & BOILERPLATE_NAMES:
-        return -1
-    if tag in BOILERPLATE:
-        # An article's own header holds its title.
-        return inside if tag == "header" and inside == 1 else -1
-    return 1 if tag in CONTENT or names & CONTENT_NAMES and inside >= 0 else inside
+            told += sum(map(_named, value.split()))
+    return max(-1.0, min(1.0, told))
+
+
+def _mark(tag: str, attributes: str, inside: float) -> float:
+    """What an element and those around it tell together, from -1 to 1.
+
+    The surer an element is, the less its surroundings count. But boilerplate
+    has contents too: a comment's text stays a comment.
+    """
+    if tag in ("html", "body"):
+        return inside
+    told = _evidence(tag, attributes, inside)
+    return inside + told / 2 if told > 0 > inside else told + inside * (1 - abs(told))
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, with white space and character references resolved."""
+    """The page's blocks of text in order, with white space and character references resolved.
+
+    An advert within a line is a block of its own, and the line around it stays one block.
+    """
     found: list[Block] = []
-    stack = [("", 0, 0)]  # tag, number and mark of every open element
+    stack = [("", 0, 0.0)]  # tag, number and mark of every open element
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
+    around: tuple[list[str], int] | None = None  # the line around an advert
+    advert, depth = "", 0
     number = linked = links = heading = at = 0
 
-    def close() -> None:
-        nonlocal linked
+    def emit(parent: int, mark: float) -> None:
         text = " ".join("".join(pieces).split())
         if text:
-            mark = stack[-1][2]
-            score = PRIOR + MARKED * mark + LONG_TEXT * math.log1p(text.count(" ") + 1) + HEADING * heading
-            found.append(Block(text, stack[-1][1], score - LINKS * min(1.0, linked / len(text))))
-        pieces.clear()
-        linked = 0
+            score = PRIOR + MARKED * mark + min(LONGEST, LONG_TEXT * math.log1p(text.count(" ") + 1)) + HEADING * heading
+            found.append(Block(text, parent, round(score - LINKS * min(1.0, linked / len(text)), 2)))
+
+    def end_advert() -> None:
+        nonlocal pieces, linked, around, number
+        number += 1
+        emit(number, -1.0)
+        (pieces, linked), around = around, None
+
+    def close() -> None:
+        nonlocal pieces, linked
+        if around:
+            end_advert()
+        emit(*stack[-1][1:])
+        pieces, linked = [], 0
+
+    def leave() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
 
     def add(text: str) -> None:
         nonlocal linked
@@ -121,41 +169,62 @@ def blocks(page: str) -> list[Block]:
     for token in TOKEN.finditer(page):
         add(page[at : token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag, ends, attributes = (token[3] or "").lower(), token[2], token[4]
         if not tag:
             continue
         if tag in INLINE:
             if tag == "a":
-                links = 0 if token[2] else 1
+                links = 0 if ends else 1
             elif tag == "br":
                 pieces.append(" ")
+            if around:
+                depth += (tag == advert) * (-1 if ends else 1)
+                if not depth:
+                    end_advert()
+            elif attributes and not ends and tag not in EMPTY and _is_advert(attributes):
+                around, advert, depth = (pieces, linked), tag, 1
+                pieces, linked = [], 0
             continue
         close()
         links = 0
         if tag in HEADINGS:
-            heading = 0 if token[2] else 1
-        elif tag == "p" or tag in EMPTY:
+            heading = 0 if ends else 1
+        if ends:
+            while opened[tag] and leave() != tag:
+                pass
             continue
-        elif token[2]:
-            if any(tag == name for name, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-        else:
-            if tag in ("li", "tr", "td", "th", "dd", "dt", "option") and stack[-1][0] == tag:
-                stack.pop()
+        if stack[-1][0] == "p":
+            leave()
+        if tag in EMPTY:
+            continue
+        if tag in ("li", "tr", "td", "th", "dd", "dt", "option") and stack[-1][0] == tag:
+            leave()
+        _, parent, inside = stack[-1]
+        mark = _mark(tag, attributes, inside)
+        # Plain paragraphs and headings belong to the element around them.
+        if tag != "p" and tag not in HEADINGS or mark != inside:
             number += 1
-            stack.append((tag, number, _mark(tag, token[4], stack[-1][2])))
+            parent = number
+        stack.append((tag, parent, mark))
+        opened[tag] += 1
     add(page[at:])
     close()
     return found
 
 
+def _is_advert(attributes: str) -> bool:
+    """Whether a class or id of an element within a line names an advert."""
+    values = ("".join(values) for name, *values in ATTRIBUTE.findall(attributes) if name.lower() != "role")
+    return any(_named(one) < 0 and ADVERT_NAMES.intersection(map(str.lower, NAME.findall(one))) for value in values for one in value.split())
+
+
 def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the content terminal in the minimum cut.
 
     A positive score is the capacity from that terminal, a negative one the
-    capacity to the other. Flow follows shortest augmenting paths; what the
-    source still reaches when none is left is content.
+    capacity to the other. Each pass finds every node's distance from the
+    content terminal and fills all shortest paths at once; what that terminal
+    still reaches when none is left is content.
     """
     near: list[dict[int, float]] = [{} for _ in scores]
     for a, b, price in edges:
@@ -163,32 +232,57 @@ def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> li
         near[b][a] = near[b].get(a, 0.0) + price
     left = list(scores)
     while True:
-        came = {i: i for i, rest in enumerate(left) if rest > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        sources = [i for i, rest in enumerate(left) if rest > LEAST_FLOW]
+        far = dict.fromkeys(sources, 0)
+        queue, open_end = deque(sources), False
+        while queue:
             node = queue.popleft()
             for other, room in near[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[end], left[path[-1]], *(near[a][b] for b, a in zip(path, path[1:])))
-        left[end] += flow
-        left[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+                if room > LEAST_FLOW and other not in far:
+                    far[other] = far[node] + 1
+                    if left[other] < -LEAST_FLOW:
+                        open_end = True
+                    else:
+                        queue.append(other)
+        if not open_end:
+            return [i in far for i in range(len(scores))]
+        untried = {node: list(near[node]) for node in far}
+        for source in sources:
+            _fill(source, near, left, far, untried)
+
+
+def _fill(source: int, near: list[dict[int, float]], left: list[float], far: dict[int, int], untried: dict[int, list[int]]) -> None:
+    """Send what a node has left along shortest paths; ways found closed are not tried again."""
+    path = [source]
+    while path and left[source] > LEAST_FLOW:
+        node = path[-1]
+        if left[node] < -LEAST_FLOW:
+            steps = list(zip(path, path[1:]))
+            flow = min(left[source], -left[node], *(near[a][b] for a, b in steps))
+            left[source] -= flow
+            left[node] += flow
+            for a, b in steps:
+                near[a][b] -= flow
+                near[b][a] += flow
+            path = [source]
+            continue
+        while untried[node]:
+            other = untried[node][-1]
+            if far.get(other) == far[node] + 1 and near[node][other] > LEAST_FLOW:
+                path.append(other)
+                break
+            untried[node].pop()
+        else:
+            path.pop()
+            if path:
+                untried[path[-1]].pop()
 
 
 def main_text(page: str | None) -> str:
-    """The page's content blocks, one to a line."""
+    """The page's content blocks, one to a line.
+
+    Takes whole pages of any length, in time that grows with the length.
+    """
     found = blocks(page or "")
     edges = [(i, i + 1, ADJACENT) for i in range(len(found) - 1)]
     last: dict[int, int] = {}

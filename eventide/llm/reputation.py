@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text import stored
+from eventide.llm.text import looked_up, stored
 from eventide.sources.tables import read_table
 
 #: Host and path prefixes judged by hand; the longest that fits wins.
@@ -38,7 +38,7 @@ LEVELS = ("suffix", "domain", "host")
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host, with A-Z in lower case, and path; both empty without a ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)"))
+    rest = F.when(F.instr(url, "://") > 0, F.substring(url, F.instr(url, "://") + 3, F.length(url)))
     host = F.regexp_extract(rest, "^[^/?#]*", 0)
     path = F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
     lower = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -142,7 +142,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     host, path = url_parts(F.col("url"))
     known = host_reputation(outcomes.select(host.alias("host"), "bad"), pages.select(host.alias("host")).distinct())
     parts = pages.drop("rule", "rate", "lower_bound", "verdict", "outcomes").withColumns({"host": host, "path": path})
-    judged = parts.join(known, "host", "left").withColumn("__rule", ruled(F.col("host"), F.col("path")))
+    judged = looked_up(parts, stored(known, "host-reputation"), "host").withColumn("__rule", ruled(F.col("host"), F.col("path")))
     own = F.when(F.col("lower_bound") > WORST_RATE, "block").otherwise("allow")
     return judged.select(
         *parts.columns,

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
-from eventide.llm.text import stored
+from eventide.llm.text import looked_up, stored
 from eventide.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -30,6 +30,8 @@ SEED = 42
 SEGMENTS = (21, 21, 22)
 #: Shingles whose bits are counted at a time, which bounds memory for long texts.
 BLOCK = 1 << 16
+#: Nodes whose connections a task remembers. Beyond that it starts afresh and passes on some links too many.
+MOST_REMEMBERED = 1 << 20
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -73,7 +75,10 @@ def _radii(most_bits: int, segments: int) -> list[int]:
 
 
 def close_pairs(found: DataFrame, most_bits: int = MOST_BITS, segments: tuple[int, ...] = SEGMENTS) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``most_bits`` bits."""
+    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``most_bits`` bits.
+
+    A pair that agrees in several segments comes once for each.
+    """
     low, stores, probes = 0, [], []
     for place, (width, radius) in enumerate(zip(segments, _radii(most_bits, len(segments)), strict=True)):
         value = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
@@ -89,7 +94,36 @@ def close_pairs(found: DataFrame, most_bits: int = MOST_BITS, segments: tuple[in
     flat = lambda side, name: side.select(name, "at.segment", "at.value")
     return flat(lookups, "a").alias("l").join(
         flat(table, "b").alias("t"), (F.col("l.segment") == F.col("t.segment")) & (F.col("l.value") == F.col("t.value")) & near
-    ).select("a", "b").distinct()
+    ).select("a", "b")
+
+
+def spanning_links(pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that keep connected what the pairs connect.
+
+    Each task remembers which nodes its pairs have connected so far and passes
+    on only pairs that connect more. So a group of near-copies leaves a task
+    with fewer links than it has members, not with all of its pairs.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (higher := above.get(node, node)) != node:
+                above[node] = node = above.get(higher, higher)
+            return node
+
+        for batch in batches:
+            if len(above) > MOST_REMEMBERED:
+                above.clear()
+            kept = []
+            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                if above.get(a, a) != above.get(b, b) and (first := top(a)) != (second := top(b)):
+                    above[max(first, second)] = min(first, second)
+                    kept.append((a, b))
+            yield pa.record_batch([pa.array([pair[k] for pair in kept], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return pairs.mapInArrow(links, "a long, b long")
 
 
 def _ball(place: int, value: Column, masks: list[int]) -> Column:
@@ -110,13 +144,14 @@ def near_duplicates(
     """
     found = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = components(close_pairs(distinct.select("fingerprint"), most_bits, segments))
+    roots = components(spanning_links(close_pairs(distinct.select("fingerprint"), most_bits, segments)))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
-    # Few fingerprints have links, so most roots stand alone.
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return found.join(named.select("fingerprint", "root", "component_id"), "fingerprint").select(
+    rooted = stored(rooted, "rooted")
+    named = looked_up(rooted, rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+    named = stored(named.select("fingerprint", "root", "component_id"), "groups")
+    return looked_up(found, named, "fingerprint").select(
         "doc_id", "text_key", "fingerprint", "root", "component_id"
     )
 

@@ -32,3 +32,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+#: Keys with more than this part of all rows are looked up in every task; there can be no more than 1000 of them.
+OFTEN = 0.001
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with a ``table`` that has each key once, however many rows share a key.
+
+    Both are read more than once, so they should be stored or cheap. Rows
+    without a key should be left out, since nothing spreads them.
+    """
+    least = rows.count() * OFTEN
+    often = rows.groupBy(key).count().filter(F.col("count") > least).select(key)
+    known = stored(table.join(F.broadcast(often), key, "left_semi"), "frequent-keys")
+    rare = rows.join(F.broadcast(known.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(known), key).unionByName(rare.join(table, key, "left"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -16,9 +17,9 @@ from eventide.llm.decontamination import contaminated, without_items
 from eventide.llm.mixing import mix, source_targets, take_copies
 from eventide.llm.quality import LATEST_POLICY, ablation, passes, quality_ledger
 from eventide.llm.sharding import assign_shards, shard_keys
-from eventide.llm.simhash import close_pairs, fingerprint, keep_one_per_group, near_duplicates
+from eventide.llm.simhash import close_pairs, fingerprint, keep_one_per_group, near_duplicates, spanning_links
 from eventide.llm.substrings import remove_repeats
-from eventide.llm.text import words
+from eventide.llm.text import looked_up, words
 from eventide.llm.toxicity import score_toxicity
 
 ITEMS = "item_id long, text string"
@@ -50,6 +51,30 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 10 for i in range(10, 31)} | {40: 40} | {50 + i: 40 for i in range(5)}
 
 
+def test_near_copies_leave_few_links(spark):
+    draw = random.Random(3)
+    bases = [draw.getrandbits(64) for _ in range(5)]
+    values = {base ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 3))) for base in bases for _ in range(60)}
+    signed = sorted(v - (v >> 63 << 64) for v in values)
+    pairs = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4]
+    links = spanning_links(close_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).coalesce(2))
+    assert links.count() < 2 * len(signed) < len(pairs)
+    root = {v: v for v in signed}
+    while moved := [(a, b) for a, b in pairs if root[a] != root[b]]:
+        for a, b in moved:
+            root[a] = root[b] = min(root[a], root[b])
+    linked = {v for pair in pairs for v in pair}
+    assert {r.node: r.root for r in components(links).collect()} == {v: root[v] for v in linked}
+
+
+def test_frequent_keys_are_looked_up_like_others(spark, scratch):
+    spark.range(6000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS key").write.parquet(f"{scratch}/rows")
+    table = spark.range(0, 4000).selectExpr("id AS key", "id * 2 AS value")
+    found = looked_up(spark.read.parquet(f"{scratch}/rows"), table, "key").collect()
+    assert len(found) == 6000
+    assert all(r.value == (14 if r.id % 2 == 0 else 2 * r.id if r.id < 4000 else None) for r in found)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = odd_documents(spark)
     groups = near_duplicates(docs).collect()
@@ -72,6 +97,34 @@ def test_items_are_found_whole_changed_and_not_by_chance(spark):
     assert contaminated(odd_documents(spark), items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "It is, THE answer now"), (2, "the answer is"), (3, "answer the"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The answer!"), (2, "is the answer now"), (3, "?"), (4, "answer")], ITEMS)
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (1, 2), (1, 4), (2, 4), (3, 4)}
+    assert without_items(docs, items).count() == 4
+    assert {r.doc_id for r in without_items(docs, items, least_words=2).collect()} == {3, 4}
+
+
+def test_items_are_counted_as_a_plain_search_counts_them(spark):
+    items = {i: sentence(100 + i, 8 + i) for i in range(12)}
+    texts = [(i, f"{sentence(i, 30)} {' '.join(items[i % 12].split()[i % 4 :])} {items[(i * 5) % 12]}") for i in range(40)]
+    # One id with two texts that hold half an item each, and a document that holds every item.
+    half = items[11].split()
+    texts += [(50, " ".join(half[:10])), (50, " ".join(half[9:])), (51, " ".join(items.values())), (None, items[3])]
+    cut = lambda text: {tuple(text.split()[j : j + 5]) for j in range(len(text.split()) - 4)}
+    wanted = {}
+    for doc_id, text in texts:
+        for item_id, item in items.items():
+            held = len(cut(item) & cut(text))
+            if doc_id is not None and held >= 0.8 * len(cut(item)):
+                wanted[doc_id, item_id] = (len(cut(item)), held)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    table = spark.createDataFrame(list(items.items()), ITEMS)
+    assert {(r.doc_id, r.item_id): (r.n_shingles, r.n_found) for r in contaminated(docs, table).collect()} == wanted
+    assert without_items(docs, table).filter("doc_id IS NULL").count() == 0
+
+
 def test_repeated_windows_go_from_later_documents(spark):
     passage = sentence(20, 40)
     texts = {i: f"{sentence(30 + i, 20)} {passage if i % 2 else ''} {sentence(60 + i, 20)}" for i in range(8)} | {9: passage, 10: "short", 11: None}
