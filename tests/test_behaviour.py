@@ -8,8 +8,9 @@ from collections import defaultdict
 
 import pytest
 
-from eventide.operators import behaviour, sessions
+from eventide.operators import behaviour, importance, sessions
 from eventide.operators.importance import page_importance
+from eventide.sources.tables import stored
 
 UTC = dt.timezone.utc
 START = dt.datetime(2024, 3, 4, 22, 30, tzinfo=UTC)
@@ -133,6 +134,15 @@ def test_importance_equals_a_plain_walk(spark):
     assert page_importance(spark.createDataFrame([], "from_page string, to_page string, transitions long")).count() == 0
 
 
+def test_steps_of_the_walk_move_no_urls(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(importance, "stored", lambda rows, name: kept.setdefault(name, []).append(rows.dtypes) or stored(rows, name))
+    ways = [("a", "b", 3), ("b", "c", 1), ("b", "a", 2)]
+    importance.page_importance(spark.createDataFrame(ways, "from_page string, to_page string, transitions long")).collect()
+    steps = kept["shares"] + kept["ways"]
+    assert len(steps) > 2 and not any(kind == "string" for columns in steps for _, kind in columns)
+
+
 def test_late_events_change_only_their_sessions(spark):
     rows = [row for row in random_events(8, 400) if row[2]]
     rows = [(p, o, START + (t - START) * 12, *rest) for p, o, t, *rest in rows]
