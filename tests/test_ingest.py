@@ -120,3 +120,11 @@ def test_resent_records_count_once(spark):
     sent = records(spark, [event, "{}", event, event + " ", "{}"])
     found = deduplicate(parse_events(sent, carry=("value", "timestamp", "partition", "offset"))).collect()
     assert sorted((r.offset, r.user_id, r.copies) for r in found) == [(0, "u", 2), (1, None, 1), (3, "u", 1), (4, None, 1)]
+
+
+def test_only_rejected_records_keep_their_text(spark):
+    # Made-up payloads: one good, one without a user.
+    good = '{"event_time":"2024-03-04T10:00:00Z","user_id":"a","event_type":"click"}'
+    bad = '{"event_time":"2024-03-04T10:00:00Z","event_type":"click"}'
+    found = {r.offset: (r.reason, r.payload) for r in classify_records(records(spark, [good, bad])).collect()}
+    assert found == {0: (None, None), 1: ("missing_user", bad)}
