op9_toxicity: cut words and letter n-grams with fewer Python steps

Symptom: Scoring documents spends most of its CPU time in Python, 623 of 716 seconds per input GB.
Evidence: At 0.51 GB three steps take nearly all task time: scoring 181 s, counting words 121 s and counting letter n-grams 42 s. They split every text by a Unicode pattern, keep a counter for unlabelled texts that nobody reads, and build n-grams one at a time.
Fix: Split plain ASCII texts without the pattern, only collect the words of unlabelled texts, and cut and count n-grams of many words at once with Arrow. Scores are unchanged.
Effect: at 0.6 GB of input CPU 591 -> 483 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3526 -> 2754 s, shuffle 0.97 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.32 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 138 -> 169 MB; with hot keys, at 0.6 GB of input CPU 304 -> 299 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -19,12 +19,13 @@ most toxic documents: a few insults are lost among hundreds of ordinary words.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,13 @@ from eventide.llm.text import stored
 from eventide.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Every ASCII character that is no letter, to be replaced by a blank.
+BLANKS = {code: " " for code in range(128) if not chr(code).isalpha()}
 START, END = "\x02", "\x03"
 #: Letters a model sees at once: five of context and the next one.
 ORDER = 6
+#: A word's first letters have these marks for the context that they lack.
+MARKS = START * (ORDER - 1)
 #: Counts taken off before smoothing, from a class's own counts and the shared ones.
 CLASS_DISCOUNT = 2.0
 SHARED_DISCOUNT = 0.75
@@ -49,43 +54,60 @@ LEAST_EVIDENCE = 0.01
 THRESHOLD = 0.7
 #: Labelled documents that the models learn from, at most (about).
 MOST_LABELLED = 50_000
+#: Letters of a word that are cut into n-grams at a time; longer words are cut in pieces.
+PIECE = 32
 #: Words whose excess a task remembers.
 KNOWN_WORDS = 1 << 18
 
 
+def _words(text: str | None) -> list[str]:
+    """The words of a text in lower case; none of a null text."""
+    text = (text or "").lower()
+    # Plain ASCII is split much faster without the pattern.
+    return text.translate(BLANKS).split() if text.isascii() else WORD.findall(text)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every word of a batch, with the documents of each class that hold it; rows without a class add none."""
     for batch in batches:
-        counts: dict[int | None, Counter] = {0: Counter(), 1: Counter(), None: Counter()}
+        held: set[str] = set()
+        counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            counts[toxic].update(set(WORD.findall((text.as_py() or "").lower())))
-        found = list(counts[0].keys() | counts[1].keys() | counts[None].keys())
+            words = _words(text.as_py())
+            held.update(words)
+            if toxic is not None:
+                counts[toxic].update(set(words))
+        found = list(held)
         yield pa.record_batch(
-            [pa.array(found, pa.string()), *(pa.array([counts[c][w] for w in found], pa.int64()) for c in (0, 1))],
+            [pa.array(found, pa.string()), *(pa.array([counts[c].get(w, 0) for w in found], pa.int64()) for c in (0, 1))],
             ["word", "ordinary", "toxic"],
         )
 
 
-def _grams(word: str) -> list[str]:
-    """Each letter of a word, and its end, after up to five letters of context."""
-    marked = f"{START}{word}{END}"
-    return [marked[max(0, end - ORDER) : end] for end in range(2, len(marked) + 1)]
+def _grams(words: Iterable[str]) -> tuple[pa.Array, pa.Array]:
+    """Each letter of the words, and each end, after five letters of context; and the number of its word."""
+    pieces, numbers = [], []
+    for number, word in enumerate(words):
+        marked = MARKS + word + END
+        for at in range(0, len(word) + 1, PIECE):
+            pieces.append(marked[at : at + PIECE + ORDER - 1])
+            numbers.append(number)
+    cut = pa.table({"gram": pa.array(pieces, pa.string()), "word": pa.array(numbers, pa.int64()), "length": pa.array(map(len, pieces), pa.int64())})
+    # With the shortest first, those that go on to the next letter are the rest of the table.
+    cut = cut.sort_by("length")
+    ended = np.searchsorted(cut["length"], np.arange(PIECE) + ORDER)
+    left = [cut.slice(int(rows)).select(["gram", "word"]) for rows in ended]
+    grams = pa.concat_tables(t.set_column(0, "gram", pc.utf8_slice_codeunits(t["gram"], at, at + ORDER)) for at, t in enumerate(left))
+    return grams["gram"].combine_chunks(), grams["word"].combine_chunks()
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of context and next letter, and how many different words have them."""
     for batch in batches:
-        counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-        for word, ordinary, toxic in zip(*(column.to_pylist() for column in batch.columns)):
-            for gram in _grams(word):
-                held = counts[gram]
-                held[0] += ordinary
-                held[1] += toxic
-                held[2] += 1
-        columns = zip(*counts.values()) if counts else ([], [], [])
-        yield pa.record_batch(
-            [pa.array(list(counts), pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["gram", "ordinary", "toxic", "words"]
-        )
+        grams, numbers = _grams(batch.column("word").to_pylist())
+        found = pa.table({"gram": grams, **{c: batch.column(c).take(numbers) for c in ("ordinary", "toxic")}})
+        counts = found.group_by("gram", use_threads=False).aggregate([("ordinary", "sum"), ("toxic", "sum"), ("gram", "count")])
+        yield from counts.rename_columns(["gram", "ordinary", "toxic", "words"]).to_batches()
 
 
 def learn(words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -148,13 +170,18 @@ def with_evidence(docs: DataFrame, seen: DataFrame, contexts: DataFrame) -> Data
 
         @lru_cache(KNOWN_WORDS)
         def excess(word: str) -> int:
-            ratios = (seen[gram] if gram in seen else contexts.get(gram[:-1], 0) for gram in _grams(word))
-            return max(0, sum(ratios) - int(LEAST_RATIO * PARTS))
+            marked = MARKS + word + END
+            total = -int(LEAST_RATIO * PARTS)
+            for at in range(len(word) + 1):
+                gram = marked[at : at + ORDER]
+                ratio = seen.get(gram)
+                total += contexts.get(gram[:-1], 0) if ratio is None else ratio
+            return max(0, total)
 
         for batch in batches:
             evidence = []
             for text in batch.column(2):
-                words = WORD.findall((text.as_py() or "").lower())
+                words = _words(text.as_py())
                 evidence.append(sum(map(excess, words)) / max(len(words), 1) / PARTS)
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(evidence, pa.float64())], ["doc_id", "toxic", "evidence"])
 

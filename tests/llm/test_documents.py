@@ -20,7 +20,7 @@ from eventide.llm.sharding import assign_shards, shard_keys
 from eventide.llm.simhash import close_pairs, fingerprint, keep_one_per_group, near_duplicates, spanning_links
 from eventide.llm.substrings import remove_repeats
 from eventide.llm.text import looked_up, words
-from eventide.llm.toxicity import score_toxicity
+from eventide.llm.toxicity import END, ORDER, PARTS, START, score_toxicity, with_evidence
 
 ITEMS = "item_id long, text string"
 
@@ -238,6 +238,29 @@ def test_unseen_words_are_no_evidence(spark):
     assert found[400].evidence == 0 and found[400].score < 0.5 < found[0].score
 
 
+def test_evidence_is_the_mean_excess_of_all_words(spark):
+    def windows(word):
+        marked = START * (ORDER - 1) + word + END
+        return [marked[i : i + ORDER] for i in range(len(word) + 1)]
+
+    def evidence(text):
+        found = re.findall(r"[^\W\d_]+", (text or "").lower())
+        ratios = [sum(seen.get(gram, contexts.get(gram[:-1], 0)) for gram in windows(word)) for word in found]
+        return sum(max(0, ratio - 2 * PARTS) for ratio in ratios) / max(len(found), 1) / PARTS
+
+    pick = random.Random(5)
+    long_words = ["".join(pick.choices("abé", k=k)) for k in (30, 31, 32, 33, 64, 65, 500)]
+    texts = [None, "", " \n", "ab_ba7AB-ba\x00ab\x1fba", "ÉAB²ab³ba٣ab’ba", "\u212aab", "İab ab", "ab ab ab", " ".join(long_words), *long_words]
+    grams = sorted({gram for word in [*long_words, "ab", "ba", "éab"] for gram in windows(word)})
+    contexts = {gram[:-1]: pick.randrange(-PARTS, PARTS) for gram in grams[::2]}
+    seen = {gram: pick.randrange(-PARTS, 3 * PARTS) for gram in grams[::3]}
+    docs = spark.createDataFrame([(i % 5 or None, text, None) for i, text in enumerate(texts)], "doc_id long, text string, toxic int")
+    tables = [spark.createDataFrame(list(table.items()), f"{key} string, {value} long") for table, key, value in ((seen, "gram", "ratio"), (contexts, "context", "otherwise"))]
+    found = with_evidence(docs, *tables).collect()
+    wanted = [evidence(text) for text in texts]
+    assert [row.evidence for row in found] == wanted and sum(value > 0 for value in wanted) > 5
+
+
 def test_odd_rows_and_empty_tables_pass_through_all(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, None), (None, 1)], "doc_id long, toxic int")
